@@ -13,10 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carlot.config import RunContext
+from carlot.operators import history as H
+from carlot.operators import quality as Q
+from carlot.plans import audits as A
+from carlot.plans import checks as C
+from carlot.plans import incremental as I
+from carlot.plans import marts as M
 from carlot.plans import reports as R
-from carlot.plans.layers import Layers
+from carlot.plans.fact import FACT_COLUMNS
+from carlot.plans.layers import DIMENSIONS, Layers
+from carlot.plans.marts import MART_GRAINS
+from carlot.plans.silver import SPECS
+from carlot.sources.bronze import ingest_bronze as ingest
+from carlot.sources.bronze import load_lookups as publish_lookups
 from carlot.sources.storage import Warehouse
-from carlot.sources.tables import read_source
+from carlot.sources.tables import CANONICAL_TABLES, LOOKUP_TABLES, read_source, typed_lookup
+
+# Price-band history: columns kept per version, and the ones whose change opens one.
+BAND_COLUMNS = ("segmento", "valor_minimo", "valor_maximo", "ordem_segmento", "descricao")
+BAND_TRACKED = ("valor_minimo", "valor_maximo")
 
 
 def extract_run_date(spark: SparkSession, source_dir: str) -> dt.date:
@@ -95,3 +110,234 @@ def unmapped_vehicle_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Vehicle types that fall back to the catch-all category."""
     lay = layers(spark, source_dir)
     return R.unmapped_vehicle_types(lay.silver("silver_vehicles"), lay.lookup("tipos_veiculos"))
+
+
+# -- audits -------------------------------------------------------------------
+
+def _orphan_job(name: str):
+    column, parent, key = A.ORPHAN_LINKS[name]
+
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        lay = layers(spark, source_dir, name, persist={"silver_sales"})
+        audit = A.orphan_sales(lay.silver("silver_sales"), lay.silver(parent), column, key)
+        return lay.warehouse.publish_view(name, audit)
+
+    job.__name__ = name
+    job.__doc__ = f"Clean sales whose {column} is NULL or unknown (a view, read on demand)."
+    return job
+
+
+orphan_sales_customer = _orphan_job("orphan_sales_customer")
+orphan_sales_dealership = _orphan_job("orphan_sales_dealership")
+orphan_sales_vehicle = _orphan_job("orphan_sales_vehicle")
+orphan_sales_seller = _orphan_job("orphan_sales_seller")
+
+
+def reconcile_customer_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose clean spend and the legacy spend report differ beyond the tolerance."""
+    lay = layers(spark, source_dir, "reconcile_customer_spend", persist={"silver_sales"})
+    audit = A.reconcile_customer_spend(lay.silver("silver_sales"), lay.raw("costumer"),
+                                       lay.run.settings.tolerance)
+    return lay.warehouse.publish_view("reconcile_customer_spend", audit)
+
+
+def reconcile_vehicle_max(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Model names whose highest paid amount is missing from, or differs from, the report."""
+    lay = layers(spark, source_dir, "reconcile_vehicle_max", persist={"silver_sales"})
+    audit = A.reconcile_vehicle_max(lay.silver("silver_vehicles"), lay.silver("silver_sales"),
+                                    lay.raw("veiculos_mais_caros"), lay.run.settings.tolerance)
+    return lay.warehouse.publish_view("reconcile_vehicle_max", audit)
+
+
+def reconcile_fact_to_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months where the fact's revenue and the monthly summary disagree."""
+    lay = layers(spark, source_dir, "mart_monthly_summary")
+    return A.reconcile_fact_to_mart(lay.fact(), lay.mart("mart_monthly_summary"),
+                                    lay.run.settings.tolerance)
+
+
+def silver_reference_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """References between clean geography and party tables that point at no parent."""
+    lay = layers(spark, source_dir, "silver_reference_checks", persist=set())
+    names = {t for link in A.REFERENCE_LINKS for t in (link[0], link[2])}
+    return A.dangling_references({t: lay.silver(t) for t in names})
+
+
+def mart_grain_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Marts holding a grain tuple in more than one row (empty when healthy)."""
+    lay = layers(spark, source_dir, "mart_grain_checks", persist={"fact_sales"})
+    return A.repeated_grains({m: lay.mart(m) for m in MART_GRAINS}, MART_GRAINS)
+
+
+# -- declared checks ------------------------------------------------------------
+
+def _silver_tables(lay: Layers) -> dict[str, DataFrame]:
+    return {name: lay.silver(name) for name in SPECS}
+
+
+def silver_sales_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declared checks on clean sales, one row per check."""
+    today = extract_run_date(spark, source_dir)
+    lay = layers(spark, source_dir, "silver_sales_checks", run=RunContext(today=today),
+                 persist={"silver_sales"})
+    silver = _silver_tables(lay)
+    return C.check_table(Q.run_checks(silver, C.silver_sales_checks(silver, today)))
+
+
+def fact_sales_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Declared checks on the sales fact, one row per check."""
+    lay = layers(spark, source_dir, "fact_sales_checks")
+    tables = {name: lay.dim(name) for name in DIMENSIONS} | {"fact_sales": lay.fact()}
+    return C.check_table(Q.run_checks(tables, C.fact_sales_checks(tables, lay.run.settings)))
+
+
+def bronze_check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every declared check on the raw extracts and lookups, one row per check."""
+    lay = layers(spark, source_dir, "bronze_check_suite", persist=set())
+    raw = {t: lay.raw(t) for t in CANONICAL_TABLES}
+    raw |= {t: typed_lookup(spark, source_dir, t) for t in LOOKUP_TABLES}
+    raw["segmentos_veiculos"] = lay.lookup("segmentos_veiculos")
+    return Q.run_checks(raw, C.bronze_checks(raw))
+
+
+def silver_check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every declared check on the seven silver tables, one row per check."""
+    today = extract_run_date(spark, source_dir)
+    lay = layers(spark, source_dir, "silver_check_suite", run=RunContext(today=today),
+                 persist={"silver_sales"})
+    silver = _silver_tables(lay)
+    lookups = {t: lay.lookup(t) for t in LOOKUP_TABLES}
+    return Q.run_checks(silver, C.silver_checks(silver, lookups, today))
+
+
+def gold_audits(lay: Layers, copies: dict[str, dict[str, DataFrame]] | None = None
+                ) -> dict[str, DataFrame]:
+    """Every audit over the layers; reconciliations with redundant copies use ``copies``."""
+    sales = lay.silver("silver_sales")
+    tol = lay.run.settings.tolerance
+    out = {name: A.orphan_sales(sales, lay.silver(parent), col, key)
+           for name, (col, parent, key) in A.ORPHAN_LINKS.items()}
+    out["reconcile_customer_spend"] = A.reconcile_customer_spend(sales, lay.raw("costumer"), tol)
+    out["reconcile_vehicle_max"] = A.reconcile_vehicle_max(
+        lay.silver("silver_vehicles"), sales, lay.raw("veiculos_mais_caros"), tol)
+    out["reconcile_fact_to_mart"] = A.reconcile_fact_to_mart(
+        lay.fact(), lay.mart("mart_monthly_summary"), tol)
+    copies = copies or {}
+    counts = copies.get("reconcile_customer_counts",
+                        {"costumer": A.row_count(lay.raw("costumer"))})
+    out["reconcile_customer_counts"] = A.reconcile_customer_counts(
+        lay.silver("silver_customers"), counts)
+    if "reconcile_sales_totals" in copies:
+        out["reconcile_sales_totals"] = A.reconcile_sales_totals(
+            sales, copies["reconcile_sales_totals"], tol)
+    return out
+
+
+def gold_check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every declared check on dimensions, fact and marts, plus the audits."""
+    lay = layers(spark, source_dir, "gold_check_suite",
+                 persist={"silver_sales", "fact_sales"} | set(MART_GRAINS))
+    tables = {name: lay.dim(name) for name in DIMENSIONS}
+    tables |= {"fact_sales": lay.fact()} | {m: lay.mart(m) for m in MART_GRAINS}
+    audits = gold_audits(lay)
+    tables |= audits
+    lookups = {t: lay.lookup(t) for t in LOOKUP_TABLES}
+    checks = C.gold_checks(tables, lookups, lay.run.settings)
+    checks += [c for c in C.audit_checks() if c.table in audits]
+    return Q.run_checks(tables, checks)
+
+
+def warning_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Warnings from checks outside the allowed reconciliations; non-empty fails a run."""
+    lay = layers(spark, source_dir, "warning_gate", persist={"silver_sales"})
+    raw = {"estados": lay.raw("estados")}
+    warn_checks = [c for c in C.bronze_checks({t: lay.raw(t) for t in CANONICAL_TABLES}
+                                              | {t: lay.lookup(t) for t in LOOKUP_TABLES})
+                   if c.severity == Q.WARN]
+    sales = lay.silver("silver_sales")
+    tol = lay.run.settings.tolerance
+    audits = {
+        "reconcile_customer_spend": A.reconcile_customer_spend(sales, lay.raw("costumer"), tol),
+        "reconcile_vehicle_max": A.reconcile_vehicle_max(
+            lay.silver("silver_vehicles"), sales, lay.raw("veiculos_mais_caros"), tol),
+    }
+    results = Q.run_checks(raw | audits, warn_checks
+                           + [Q.must_be_empty(a, Q.WARN) for a in audits])
+    return Q.unexpected_warnings(results, C.RECONCILIATION_AUDITS)
+
+
+# -- sources, lookups and history ---------------------------------------------
+
+def ingest_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Copy every source extract into bronze, stamped with the load time; row counts."""
+    run = RunContext()
+    return ingest(spark, source_dir, Warehouse.fresh(spark, "ingest_bronze"), run.started_at)
+
+
+def load_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the three lookups with explicit types and report their key health."""
+    _, report = publish_lookups(spark, source_dir, Warehouse.fresh(spark, "load_lookups"))
+    return report
+
+
+def price_band_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 history of the price-band list, every landed list replayed in load order."""
+    wh = Warehouse.fresh(spark, "price_band_history")
+    history = H.replay_snapshots(typed_lookup(spark, source_dir, "segmentos_veiculos"),
+                                 key="segmento", tracked=BAND_TRACKED, load_col="_loaded_at",
+                                 columns=BAND_COLUMNS)
+    return wh.write("snapshots", "price_band_history", history)
+
+
+# -- approximate distinct counts ------------------------------------------------
+
+def approx_region_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly per-region activity with approximate distinct dealerships, sellers, customers."""
+    lay = layers(spark, source_dir, "approx_region_activity")
+    return M.approx_region_activity(lay.fact(), lay.dim("dim_dealership"))
+
+
+def approx_seller_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct customers per seller and month."""
+    lay = layers(spark, source_dir, "approx_seller_customers")
+    return M.approx_seller_customers(lay.fact())
+
+
+# -- incremental maintenance ------------------------------------------------------
+
+def _replayed(spark: SparkSession, source_dir: str, label: str):
+    run = RunContext()
+    lay = layers(spark, source_dir, label, run=run, persist=set())
+    silver = I.replay_silver_sales(lay.raw("vendas"), run)
+    return lay, run, silver
+
+
+def silver_sales_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver sales kept by replaying every daily extract through the lookback filter."""
+    lay, run, silver = _replayed(spark, source_dir, "silver_sales_incremental")
+    last = silver.watermarks[-1][0] if silver.watermarks else None
+    stored = lay.warehouse.write(
+        "silver", "silver_sales", I.stamp_by_extract(silver.latest, run),
+        meta={"extract": last.isoformat() if last else None, "run_id": run.run_id})
+    return I.silver_rows(stored)
+
+
+def fact_sales_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact kept incrementally by its own watermark after each silver refresh."""
+    lay, run, silver = _replayed(spark, source_dir, "fact_sales_incremental")
+    picked = I.replay_fact_sales(silver, run)
+    rows = lay.enrich(I.silver_rows(picked.latest))
+    last = silver.watermarks[-1][0] if silver.watermarks else None
+    stored = lay.warehouse.write(
+        "gold", "fact_sales", rows.withColumns(
+            {"_run_id": F.lit(run.run_id),
+             "_processed_at": F.lit(run.started_at).cast("timestamp")}),
+        meta={"extract": last.isoformat() if last else None, "run_id": run.run_id})
+    return stored.select(*FACT_COLUMNS)
+
+
+def missed_late_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales where the incremental silver table disagrees with a full rebuild."""
+    lay, run, silver = _replayed(spark, source_dir, "missed_late_sales")
+    full = lay.silver("silver_sales")
+    return I.missed_late_sales(full, I.silver_rows(silver.latest))

@@ -180,3 +180,33 @@ MART_GRAINS: dict[str, tuple[str, ...]] = {
     "mart_product_mix": (MONTH, "segmento_veiculo", "tipo_padronizado"),
     "mart_monthly_summary": (MONTH,),
 }
+
+
+# Relative standard error of the approximate distinct counts: 1% keeps every
+# estimate well inside a 5% tolerance (five standard errors).
+APPROX_RSD = 0.01
+
+
+def approx_region_activity(fact: DataFrame, dealerships_dim: DataFrame,
+                           rsd: float = APPROX_RSD) -> DataFrame:
+    """:func:`mart_sales_by_region`'s counts with HyperLogLog++ distinct estimates.
+
+    Each group keeps a fixed-size sketch instead of its set of ids, so no
+    (group, id) pairs are shuffled however many sales there are.
+    """
+    region_of = F.broadcast(dealerships_dim.select("id_concessionarias",
+                                                   F.col("regiao").alias("_regiao_atual")))
+    base = (_monthly(fact).drop("regiao").join(region_of, "id_concessionarias", "left")
+            .withColumnRenamed("_regiao_atual", "regiao"))
+    return (base.groupBy(MONTH, "regiao")
+            .agg(_count_rows(), _revenue(),
+                 F.approx_count_distinct("id_concessionarias", rsd).alias("concessionarias_ativas"),
+                 F.approx_count_distinct("id_vendedores", rsd).alias("vendedores_ativos"),
+                 F.approx_count_distinct("id_clientes", rsd).alias("clientes_unicos")))
+
+
+def approx_seller_customers(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+    """Sales and an approximate distinct-customer count per month and seller."""
+    return (_monthly(fact).groupBy(MONTH, "id_vendedores")
+            .agg(_count_rows(),
+                 F.approx_count_distinct("id_clientes", rsd).alias("clientes_unicos")))

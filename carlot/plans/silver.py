@@ -41,7 +41,8 @@ class SilverSpec:
     key: str
     # Output column -> expression over the raw row, in output order.
     columns: tuple[tuple[str, Callable[[], Column]], ...]
-    # Columns (by output name) that break ties after the modification times.
+    # Columns (by output name) that break ties after the modification times;
+    # together with them they order every distinct output row.
     tiebreak: tuple[str, ...]
 
     @property
@@ -96,21 +97,25 @@ SPECS: dict[str, SilverSpec] = {
          ("data_venda", _as_is("data_venda")),
          ("ano_mes_venda", lambda: month_bucket("data_venda"))),
         ("id_veiculos", "id_vendedores", "valor_pago", "id_concessionarias", "id_clientes",
-         "data_venda")),
+         "data_venda", "data_inclusao")),
 }
 
 # Table name used by the source layer, per silver table.
 SOURCE_OF = {spec.name: spec.source for spec in SPECS.values()}
 
 
-def clean_rows(raw: DataFrame, spec: SilverSpec) -> DataFrame:
-    """Cleaned, typed rows with their modification time; rows without a key dropped."""
+def clean_rows(raw: DataFrame, spec: SilverSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned, typed rows with their modification time; rows without a key dropped.
+
+    ``keep`` names raw columns carried along unchanged (e.g. the extract time).
+    """
     return (raw
             .where(F.col(spec.key).isNotNull())
             .select(F.col(spec.key),
                     *[expr().alias(name) for name, expr in spec.columns],
                     F.col("data_inclusao"), F.col("data_atualizacao"),
-                    modified_at("data_inclusao", "data_atualizacao").alias(MODIFIED)))
+                    modified_at("data_inclusao", "data_atualizacao").alias(MODIFIED),
+                    *[F.col(c) for c in keep]))
 
 
 def latest_versions(cleaned: DataFrame, spec: SilverSpec) -> DataFrame:
