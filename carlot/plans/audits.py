@@ -182,3 +182,31 @@ def repeated_grains(marts: dict[str, DataFrame], grains: dict[str, tuple[str, ..
                 .select(F.lit(name).alias("mart"), "tuplas_repetidas", "linhas_envolvidas"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def all_audits(layers, copies: dict[str, dict[str, DataFrame]] | None = None
+               ) -> dict[str, DataFrame]:
+    """Every audit over a :class:`~carlot.plans.layers.Layers` build.
+
+    The count and total reconciliations compare with redundant copies; those
+    given in ``copies`` (audit name -> copy name -> one-row count or rows) are
+    used, and the customer count falls back to the legacy spend report.
+    """
+    sales = layers.silver("silver_sales")
+    tol = layers.run.settings.tolerance
+    out = {name: orphan_sales(sales, layers.silver(parent), col, key)
+           for name, (col, parent, key) in ORPHAN_LINKS.items()}
+    out["reconcile_customer_spend"] = reconcile_customer_spend(sales, layers.raw("costumer"), tol)
+    out["reconcile_vehicle_max"] = reconcile_vehicle_max(
+        layers.silver("silver_vehicles"), sales, layers.raw("veiculos_mais_caros"), tol)
+    out["reconcile_fact_to_mart"] = reconcile_fact_to_mart(
+        layers.fact(), layers.mart("mart_monthly_summary"), tol)
+    copies = copies or {}
+    counts = copies.get("reconcile_customer_counts",
+                        {"costumer": row_count(layers.raw("costumer"))})
+    out["reconcile_customer_counts"] = reconcile_customer_counts(
+        layers.silver("silver_customers"), counts)
+    if "reconcile_sales_totals" in copies:
+        out["reconcile_sales_totals"] = reconcile_sales_totals(
+            sales, copies["reconcile_sales_totals"], tol)
+    return out

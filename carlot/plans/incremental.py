@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carlot.config import RunContext
@@ -168,3 +168,32 @@ class IncrementalSales:
     def fact(self) -> DataFrame:
         return self.wh.read("gold", "fact_sales").select(*FACT_COLUMNS)
 
+
+
+def replay_summary(spark, silver: Replay, fact: Replay) -> DataFrame:
+    """Per extract: both lower bounds, sales accepted, and table sizes after it.
+
+    Sizes come from each id's first accepted extract, counted per extract and
+    summed in extract order over the summary (one row per extract, so small).
+    """
+    def per_extract(replay: Replay, name: str) -> DataFrame:
+        bounds = spark.createDataFrame(replay.watermarks,
+                                       f"{EXTRACT} timestamp_ntz, limite_{name} timestamp_ntz")
+        accepted = replay.accepted.groupBy(EXTRACT).agg(
+            F.count(F.lit(1)).alias(f"aceitas_{name}"))
+        first = (replay.accepted.groupBy(SALES.key).agg(F.min(EXTRACT).alias(EXTRACT))
+                 .groupBy(EXTRACT).agg(F.count(F.lit(1)).alias(f"novas_{name}")))
+        return bounds.join(accepted, EXTRACT, "left").join(first, EXTRACT, "left")
+
+    joined = (per_extract(silver, "silver").join(per_extract(fact, "fato"), EXTRACT, "left")
+              .fillna(0, subset=["aceitas_silver", "novas_silver", "aceitas_fato",
+                                 "novas_fato"]))
+    upto = Window.orderBy(EXTRACT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return joined.select(
+        F.col(EXTRACT).alias("extracao"), "limite_silver",
+        F.col("aceitas_silver").cast("bigint").alias("vendas_aceitas_silver"),
+        F.sum("novas_silver").over(upto).cast("bigint").alias("vendas_silver"),
+        "limite_fato",
+        F.col("aceitas_fato").cast("bigint").alias("vendas_aceitas_fato"),
+        F.sum("novas_fato").over(upto).cast("bigint").alias("vendas_fato"),
+    )

@@ -23,6 +23,7 @@ from carlot.plans import reports as R
 from carlot.plans.fact import FACT_COLUMNS
 from carlot.plans.layers import DIMENSIONS, Layers
 from carlot.plans.marts import MART_GRAINS
+from carlot.plans.runs import SALES_DOWNSTREAM, WarehouseRun, compare_tables
 from carlot.plans.silver import SPECS
 from carlot.sources.bronze import ingest_bronze as ingest
 from carlot.sources.bronze import load_lookups as publish_lookups
@@ -210,36 +211,13 @@ def silver_check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.run_checks(silver, C.silver_checks(silver, lookups, today))
 
 
-def gold_audits(lay: Layers, copies: dict[str, dict[str, DataFrame]] | None = None
-                ) -> dict[str, DataFrame]:
-    """Every audit over the layers; reconciliations with redundant copies use ``copies``."""
-    sales = lay.silver("silver_sales")
-    tol = lay.run.settings.tolerance
-    out = {name: A.orphan_sales(sales, lay.silver(parent), col, key)
-           for name, (col, parent, key) in A.ORPHAN_LINKS.items()}
-    out["reconcile_customer_spend"] = A.reconcile_customer_spend(sales, lay.raw("costumer"), tol)
-    out["reconcile_vehicle_max"] = A.reconcile_vehicle_max(
-        lay.silver("silver_vehicles"), sales, lay.raw("veiculos_mais_caros"), tol)
-    out["reconcile_fact_to_mart"] = A.reconcile_fact_to_mart(
-        lay.fact(), lay.mart("mart_monthly_summary"), tol)
-    copies = copies or {}
-    counts = copies.get("reconcile_customer_counts",
-                        {"costumer": A.row_count(lay.raw("costumer"))})
-    out["reconcile_customer_counts"] = A.reconcile_customer_counts(
-        lay.silver("silver_customers"), counts)
-    if "reconcile_sales_totals" in copies:
-        out["reconcile_sales_totals"] = A.reconcile_sales_totals(
-            sales, copies["reconcile_sales_totals"], tol)
-    return out
-
-
 def gold_check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every declared check on dimensions, fact and marts, plus the audits."""
     lay = layers(spark, source_dir, "gold_check_suite",
                  persist={"silver_sales", "fact_sales"} | set(MART_GRAINS))
     tables = {name: lay.dim(name) for name in DIMENSIONS}
     tables |= {"fact_sales": lay.fact()} | {m: lay.mart(m) for m in MART_GRAINS}
-    audits = gold_audits(lay)
+    audits = A.all_audits(lay)
     tables |= audits
     lookups = {t: lay.lookup(t) for t in LOOKUP_TABLES}
     checks = C.gold_checks(tables, lookups, lay.run.settings)
@@ -341,3 +319,62 @@ def missed_late_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     lay, run, silver = _replayed(spark, source_dir, "missed_late_sales")
     full = lay.silver("silver_sales")
     return I.missed_late_sales(full, I.silver_rows(silver.latest))
+
+
+# -- scheduled runs --------------------------------------------------------------
+
+def daily_warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scheduled daily job, step by step; a failing error check stops later layers."""
+    run = RunContext(today=extract_run_date(spark, source_dir))
+    wh = Warehouse.fresh(spark, "daily_warehouse_run")
+    return WarehouseRun(spark, source_dir, wh, run).execute()
+
+
+def full_refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forced rebuild of silver, fact and everything downstream over incremental state."""
+    today = extract_run_date(spark, source_dir)
+    wh = Warehouse.fresh(spark, "full_refresh_warehouse")
+    WarehouseRun(spark, source_dir, wh, RunContext(today=today), stop_on_error=False,
+                 steps=("ingest", "lookups", "silver", "dimensions", "fact")).execute()
+    return WarehouseRun(spark, source_dir, wh, RunContext(today=today), full_refresh=True,
+                        stop_on_error=False).execute()
+
+
+def refresh_sales_downstream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Incremental refresh of silver sales, the fact, marts and audits only."""
+    today = extract_run_date(spark, source_dir)
+    wh = Warehouse.fresh(spark, "refresh_sales_downstream")
+    WarehouseRun(spark, source_dir, wh, RunContext(today=today), stop_on_error=False,
+                 steps=("ingest", "lookups", "silver", "dimensions", "fact")).execute()
+    return WarehouseRun(spark, source_dir, wh, RunContext(today=today), stop_on_error=False,
+                        steps=SALES_DOWNSTREAM, silver_tables=("silver_sales",)).execute()
+
+
+def warehouse_restart_after_failure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stop a run after its silver checks, resume it, and compare with an uninterrupted run."""
+    today = extract_run_date(spark, source_dir)
+    run = RunContext(today=today)
+    resumed = Warehouse.fresh(spark, "restart-resumed")
+    WarehouseRun(spark, source_dir, resumed, run, stop_on_error=False).execute(
+        stop_after="silver_checks")
+    WarehouseRun(spark, source_dir, resumed, run, stop_on_error=False).execute()
+    straight = Warehouse.fresh(spark, "restart-straight")
+    WarehouseRun(spark, source_dir, straight, RunContext(today=today),
+                 stop_on_error=False).execute()
+    tables = ([("bronze", t) for t in CANONICAL_TABLES] + [("silver", t) for t in SPECS]
+              + [("gold", t) for t in (*DIMENSIONS, "fact_sales", *MART_GRAINS)]
+              + [("snapshots", "price_band_history")])
+    return compare_tables(resumed, straight, tables)
+
+
+def daily_run_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replay every landed extract as the daily schedule would have: per extract, the
+    silver and fact watermarks and how many sales each accepted and then held."""
+    run = RunContext()
+    lay = layers(spark, source_dir, "daily_run_replay", run=run, persist=set())
+    silver = I.replay_silver_sales(lay.raw("vendas"), run)
+    fact = I.replay_fact_sales(silver, run)
+    wh = lay.warehouse
+    wh.write("silver", "silver_sales_history", silver.accepted)
+    wh.write("gold", "fact_sales_history", fact.accepted)
+    return I.replay_summary(spark, silver, fact)

@@ -29,23 +29,34 @@ UNSTAMPED = {"dim_region", "dim_segment"}
 
 
 class Layers:
-    def __init__(self, spark: SparkSession, source_dir: str, run: RunContext | None = None,
-                 warehouse: Warehouse | None = None, persist: set[str] | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str | None, run: RunContext | None = None,
+                 warehouse: Warehouse | None = None, persist: set[str] | None = None,
+                 from_bronze: bool = False):
         self.spark = spark
         self.source_dir = source_dir
         self.run = run or RunContext()
         self.warehouse = warehouse
         self.persist = persist
+        # Read extracts and lookups from the warehouse's bronze and lookup layers
+        # (as a scheduled run does) instead of from the source folder.
+        self.from_bronze = from_bronze
         self._cache: dict[str, DataFrame] = {}
         self._lookups: dict[str, DataFrame] | None = None
 
     # -- inputs -------------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
+        if self.from_bronze:
+            return self.warehouse.read("bronze", name)
         return read_source(self.spark, self.source_dir, name)
 
     def lookup(self, name: str) -> DataFrame:
         if self._lookups is None:
-            self._lookups = load_lookups(self.spark, self.source_dir)
+            if self.from_bronze:
+                self._lookups = {t: self.warehouse.read("lookups", t)
+                                 for t in ("regioes_estados", "segmentos_veiculos",
+                                           "tipos_veiculos")}
+            else:
+                self._lookups = load_lookups(self.spark, self.source_dir)
         return self._lookups[name]
 
     # -- materialisation ----------------------------------------------------
@@ -59,6 +70,10 @@ class Layers:
         self._cache[name] = df
         return df
 
+    def forget(self, name: str) -> None:
+        """Drop ``name`` from this build, so the next request rebuilds it."""
+        self._cache.pop(name, None)
+
     def put(self, name: str, df: DataFrame) -> None:
         """Use ``df`` as table ``name`` for the rest of this build (e.g. an incremental result)."""
         self._cache[name] = df
