@@ -29,10 +29,11 @@ def stream_sales_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running monthly sale count and revenue, corrected when a sale's version changes."""
     wh = Warehouse.fresh(spark, "stream_monthly_revenue")
-    table = S.ChangeLog(wh, "monthly_revenue", ["ano_mes"])
-    S.run_monthly_revenue(S.read_sales_stream(spark, source_path(source_dir, "vendas")), table,
-                          f"{wh.root}/checkpoints/monthly_revenue")
-    return S.month_totals(table.current())
+    months = S.ChangeLog(wh, "monthly_revenue", ["ano_mes"])
+    versions = S.ChangeLog(wh, "monthly_revenue_versions", ["id_vendas"])
+    S.run_monthly_revenue(S.read_sales_stream(spark, source_path(source_dir, "vendas")), months,
+                          versions, f"{wh.root}/checkpoints/monthly_revenue")
+    return S.month_totals(months.current())
 
 
 def stream_orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:

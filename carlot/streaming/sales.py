@@ -8,10 +8,12 @@ input is split into micro-batches, and a late row is never lost.
 * :func:`run_latest_sales` uses Spark's stateful aggregation,
   ``max(struct(version key, row))`` per id in update mode; the state store
   holds one struct per sale and survives restarts through the checkpoint.
-* :func:`run_monthly_revenue` must retract a replaced version from its old
-  month, which one aggregation cannot express, so a grouped-state Pandas
-  function per id emits (month, -old) and (month, +new) deltas; each
-  micro-batch folds its deltas into the month totals.
+* :func:`run_monthly_revenue` must also retract a replaced version from its
+  old month, which one aggregation cannot express: each micro-batch looks up
+  the previous versions of its updated sales and folds (month, -old) and
+  (month, +new) differences into the month totals. (A grouped-state Pandas
+  function per sale did the same but called Python once per sale id, about
+  ten times slower.)
 * :func:`run_orphan_alerts` checks the references of every updated sale
   against the clean reference tables.
 
@@ -24,14 +26,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from carlot.operators.joins import sized_broadcast
 from carlot.plans.audits import ORPHAN_LINKS
@@ -142,50 +141,28 @@ def run_latest_sales(stream: DataFrame, table: ChangeLog, checkpoint: str) -> No
 
 # -- monthly revenue with retractions ---------------------------------------------
 
-DELTA_SCHEMA = T.StructType([
-    T.StructField("ano_mes", T.StringType()),
-    T.StructField("d_vendas", T.LongType()),
-    T.StructField("d_receita", T.DecimalType(20, 2)),
-    T.StructField("d_pagas", T.LongType()),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("key", T.StringType()),
-    T.StructField("ano_mes", T.StringType()),
-    T.StructField("valor_pago", T.StringType()),
-])
-
-
-def month_deltas_function():
-    """The grouped-state function for one sale id (built here so it ships by value).
-
-    When a better version arrives it retracts the previous best version from
-    its month and adds the new one. State is the current best version's key,
-    month and amount (amount as text, so it stays exact).
-    """
-    def month_deltas(key, batches, state):
-        best_key, best = None, None
-        for pdf in batches:
-            for row in pdf.to_dict("records"):
-                k = [int(x) for x in row["version_key"]]
-                if best_key is None or k > best_key:
-                    best_key, best = k, row
-        old = state.get if state.exists else None
-        if best is None or (old is not None and json.loads(old[0]) >= best_key):
-            return
-        rows = []
-        if old is not None:
-            amount = Decimal(0) if old[2] is None else -Decimal(old[2])
-            rows.append((old[1], -1, amount, 0 if old[2] is None else -1))
-        month = None if pd.isna(best["ano_mes_venda"]) else best["ano_mes_venda"]
-        paid = None if pd.isna(best["valor_pago"]) else Decimal(str(best["valor_pago"]))
-        rows.append((month, 1, Decimal(0) if paid is None else paid, 0 if paid is None else 1))
-        state.update((json.dumps(best_key), month, None if paid is None else str(paid)))
-        yield pd.DataFrame(rows, columns=["ano_mes", "d_vendas", "d_receita", "d_pagas"])
-
-    return month_deltas
+MONTH_COLUMNS = ["ano_mes", "quantidade_vendas", "receita_total"]
+ID_STATE = ["id_vendas", "ano_mes_venda", "valor_pago"]
 
 
-MONTH_COLUMNS = ["ano_mes", "quantidade_vendas", "receita_total"]
+def month_deltas(updated: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """(month, sales, revenue, paid sales) changes when ``updated`` versions replace ``previous``.
+
+    Each updated sale adds +1 and its amount to its new month; if it had a
+    previous version, that one's month gets -1 and minus its amount.
+    """
+    new = updated.select(F.col("ano_mes_venda").alias("ano_mes"), F.lit(1).alias("d_vendas"),
+                         F.coalesce("valor_pago", F.lit(0)).cast("decimal(20,2)").alias("d_receita"),
+                         F.col("valor_pago").isNotNull().cast("bigint").alias("d_pagas"))
+    if previous is None:
+        return new
+    ids = updated.select(F.col("id_vendas").alias("_id"))
+    old = previous.join(ids, previous["id_vendas"] == ids["_id"], "left_semi")
+    gone = old.select(F.col("ano_mes_venda").alias("ano_mes"), F.lit(-1).alias("d_vendas"),
+                      (-F.coalesce("valor_pago", F.lit(0))).cast("decimal(20,2)")
+                      .alias("d_receita"),
+                      (-F.col("valor_pago").isNotNull().cast("bigint")).alias("d_pagas"))
+    return new.unionByName(gone)
 
 
 def fold_month_deltas(deltas: DataFrame, current: DataFrame | None) -> DataFrame:
@@ -219,20 +196,26 @@ def month_totals(current: DataFrame | None) -> DataFrame | None:
                     .alias("receita_total")))
 
 
-def run_monthly_revenue(stream: DataFrame, table: ChangeLog, checkpoint: str) -> None:
-    """Keep per-month sale count and revenue current, correcting replaced versions."""
-    keyed = clean_rows(stream, SALES).select(SALES.key, version_key().alias("version_key"),
-                                             "ano_mes_venda", "valor_pago")
-    deltas = keyed.groupBy(SALES.key).applyInPandasWithState(
-        month_deltas_function(), DELTA_SCHEMA, STATE_SCHEMA, "update",
-        GroupStateTimeout.NoTimeout)
+def run_monthly_revenue(stream: DataFrame, months: ChangeLog, versions: ChangeLog,
+                        checkpoint: str) -> None:
+    """Keep per-month sale count and revenue current, correcting replaced versions.
+
+    The best version per sale comes from Spark's stateful aggregation; each
+    micro-batch looks up the previous version of just its updated sales in
+    ``versions`` (month and amount per id), folds the differences into
+    ``months``, then records the new versions. Months are committed first, so
+    a batch replayed after a failure between the two commits only redoes the
+    version record, which does not depend on earlier state.
+    """
+    best = best_versions(clean_rows(stream, SALES)).select(*ID_STATE)
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        if epoch in table.committed_epochs():
-            return
-        table.apply(fold_month_deltas(batch, table.current()), epoch)
+        if epoch not in months.committed_epochs():
+            deltas = month_deltas(batch, versions.current())
+            months.apply(fold_month_deltas(deltas, months.current()), epoch)
+        versions.apply(batch, epoch)
 
-    _finish(deltas.writeStream.outputMode("update").foreachBatch(sink)
+    _finish(best.writeStream.outputMode("update").foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

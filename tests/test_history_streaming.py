@@ -70,7 +70,9 @@ def test_streams_match_batch_over_several_micro_batches(spark, small_dir, tmp_pa
     assert got.exceptAll(silver).isEmpty() and silver.exceptAll(got).isEmpty()
 
     months = S.ChangeLog(wh, "months", ["ano_mes"])
-    S.run_monthly_revenue(S.read_sales_stream(spark, str(landing)), months, f"{wh.root}/cp-m")
+    versions = S.ChangeLog(wh, "versions", ["id_vendas"])
+    S.run_monthly_revenue(S.read_sales_stream(spark, str(landing)), months, versions,
+                          f"{wh.root}/cp-m")
     want = {(r[0], r[1], r[2]) for r in silver.groupBy("ano_mes_venda").agg(
         {"*": "count", "valor_pago": "sum"}).select(
         "ano_mes_venda", "count(1)", "sum(valor_pago)").collect()}
@@ -83,11 +85,12 @@ def test_stream_restart_neither_loses_nor_repeats(spark, small_dir, tmp_path):
     parts = _split_sales(small_dir, tmp_path, parts=2)
     wh = Warehouse.fresh(spark, "test-restart")
     table = S.ChangeLog(wh, "months", ["ano_mes"])
+    versions = S.ChangeLog(wh, "versions", ["id_vendas"])
     checkpoint = f"{wh.root}/cp"
     (landing / "a.parquet").write_bytes(open(parts[0], "rb").read())
-    S.run_monthly_revenue(S.read_sales_stream(spark, str(landing)), table, checkpoint)
+    S.run_monthly_revenue(S.read_sales_stream(spark, str(landing)), table, versions, checkpoint)
     (landing / "b.parquet").write_bytes(open(parts[1], "rb").read())
-    S.run_monthly_revenue(S.read_sales_stream(spark, str(landing)), table, checkpoint)
+    S.run_monthly_revenue(S.read_sales_stream(spark, str(landing)), table, versions, checkpoint)
     silver = build_silver(spark.read.parquet(f"{small_dir}/vendas.parquet"), SPECS["silver_sales"])
     want = silver.groupBy("ano_mes_venda").count().collect()
     got = {r.ano_mes: r.quantidade_vendas for r in S.month_totals(table.current()).collect()}
