@@ -76,8 +76,17 @@ def modified_since(bound: dt.datetime, created: ColumnOrName = "data_inclusao",
 
 
 def money_cast(c: ColumnOrName) -> Column:
-    """Cast to decimal(10,2), rounding half away from zero; overflow raises (ANSI)."""
-    return _col(c).cast(MONEY)
+    """Cast to decimal(10,2), rounding half away from zero; a value that does not fit raises.
+
+    Under ANSI mode the cast itself raises; without it the cast would give NULL,
+    so a non-NULL input with a NULL result raises explicitly.
+    """
+    value = _col(c)
+    money = value.cast(MONEY)
+    return (F.when(value.isNotNull() & money.isNull(),
+                   F.raise_error(F.concat(F.lit("amount does not fit decimal(10,2): "),
+                                          value.cast("string"))))
+            .otherwise(money).cast(MONEY))
 
 
 def month_bucket(ts: ColumnOrName) -> Column:

@@ -2,8 +2,8 @@
 
 A daily run keeps only rows modified at or after ``max(modified in target) -
 lookback`` and replaces the target rows whose keys appear in the batch (the
-batch always wins, deletes at the source never propagate). :func:`apply_batch`
-is that one step.
+batch always wins, deletes at the source never propagate). :func:`upsert` with
+:func:`high_water_mark` is that one step.
 
 Replaying a long history of extracts step by step would run one Spark job
 chain per extract. :func:`replay_high_water_mark` computes the same final table
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carlot.functions.expressions import EPOCH_1900
+from carlot.sources.storage import stage
 
 
 def high_water_mark(target: DataFrame | None, modified: str,
@@ -77,6 +78,8 @@ def replay_high_water_mark(versions: DataFrame, key: str, extract: str, modified
     extract offers for the key. The target starts empty.
     """
     spark = versions.sparkSession
+    # Read four or more times below: computed once, stored in the shared folder.
+    versions = stage(versions, "replay-versions")
     summary = (versions.groupBy(extract).agg(F.max(modified).alias("_m"))
                .orderBy(extract).collect())
     extracts = [r[0] for r in summary]
@@ -126,6 +129,7 @@ def replay_high_water_mark(versions: DataFrame, key: str, extract: str, modified
         mark = floor if exact is None else exact
         start = fall + 1
 
+    accepted = stage(accepted, "replay-accepted")
     latest = (accepted.withColumn("_rank", F.row_number().over(
         Window.partitionBy(key).orderBy(F.col(extract).desc())))
         .where(F.col("_rank") == 1).drop("_rank", "_w"))

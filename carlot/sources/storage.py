@@ -44,6 +44,18 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def stage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet into the shared checkpoint folder and read it back.
+
+    Cuts the lineage of an intermediate result that is read several times,
+    so it is computed once and survives the loss of the executors that made it.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/carlot/stage/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Commit:
     version: int

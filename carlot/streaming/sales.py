@@ -93,32 +93,46 @@ def best_versions(cleaned: DataFrame) -> DataFrame:
 
 
 class ChangeLog:
-    """A keyed table kept as committed batches of changed rows, exactly once per batch."""
+    """A keyed table kept as committed batches of changed rows, exactly once per batch.
 
-    def __init__(self, warehouse: Warehouse, name: str, key: list[str]):
+    Every ``compact_every`` batches the current rows are rewritten as one
+    compacted version, so reading the table scans that version plus the
+    batches after it rather than the whole history.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, key: list[str],
+                 compact_every: int = 50):
         self.wh, self.name, self.key = warehouse, name, key
+        self.compact_every = compact_every
 
     def committed_epochs(self) -> set[int]:
         return {c.meta.get("epoch") for c in self.wh.commits("stream", self.name)}
 
     def apply(self, rows: DataFrame, epoch: int) -> bool:
         """Commit ``rows`` (the batch's new versions of their keys); False if already done."""
-        if epoch in self.committed_epochs():
+        log = self.wh.commits("stream", self.name)
+        if epoch in {c.meta.get("epoch") for c in log}:
             return False
         self.wh.write("stream", self.name, rows.withColumn(EPOCH, F.lit(epoch).cast("bigint")),
                       meta={"epoch": epoch})
+        since = next((i for i in range(len(log) - 1, -1, -1) if log[i].meta.get("compacted")), -1)
+        if len(log) - since >= self.compact_every:
+            self.wh.write("stream", self.name, self._resolve(self.wh.commits("stream", self.name)),
+                          meta={"epoch": epoch, "compacted": True})
         return True
 
-    def current(self) -> DataFrame | None:
-        """Latest committed row per key across every batch."""
-        log = self.wh.commits("stream", self.name)
-        if not log:
-            return None
+    def _resolve(self, log) -> DataFrame:
+        start = max((i for i, c in enumerate(log) if c.meta.get("compacted")), default=0)
         schema = T.StructType.fromJson(json.loads(log[-1].meta["schema"]))
-        every = self.wh.spark.read.schema(schema).parquet(*[c.path for c in log])
+        every = self.wh.spark.read.schema(schema).parquet(*[c.path for c in log[start:]])
         w = Window.partitionBy(*self.key).orderBy(F.col(EPOCH).desc())
         return (every.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-                .drop("_r", EPOCH))
+                .drop("_r"))
+
+    def current(self) -> DataFrame | None:
+        """Latest committed row per key across every batch."""
+        log = self.wh.commits("stream", self.name)
+        return self._resolve(log).drop(EPOCH) if log else None
 
 
 def _finish(query: StreamingQuery) -> None:

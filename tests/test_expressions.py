@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from carlot.functions import (
@@ -49,6 +50,17 @@ def test_money_rounds_half_away_from_zero(spark):
         [D("1.01"), D("-1.01"), D("2.34"), None]
 
 
+def test_money_overflow_fails_with_or_without_ansi(spark):
+    df = spark.createDataFrame([(D("123456789.125"),)], "v decimal(12,3)")
+    for ansi in ("true", "false"):
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        try:
+            with pytest.raises(Exception, match="(?i)decimal"):
+                df.select(money_cast("v")).collect()
+        finally:
+            spark.conf.unset("spark.sql.ansi.enabled")
+
+
 def test_month_bucket_and_surrogate_key(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 3, 5, 1), 12), (None, None)],
                                "t timestamp_ntz, k bigint")

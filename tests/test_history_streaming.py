@@ -104,3 +104,14 @@ def test_changelog_skips_a_replayed_batch(spark):
     assert not log.apply(spark.createDataFrame([(1, "zzz")], "k int, v string"), 0)
     assert log.apply(spark.createDataFrame([(1, "b"), (2, "c")], "k int, v string"), 1)
     assert sorted(map(tuple, log.current().collect())) == [(1, "b"), (2, "c")]
+
+
+def test_changelog_compaction_keeps_the_latest_rows(spark):
+    wh = Warehouse.fresh(spark, "test-compact")
+    log = S.ChangeLog(wh, "t", ["k"], compact_every=3)
+    for epoch in range(7):
+        log.apply(spark.createDataFrame([(epoch % 3, f"v{epoch}")], "k int, v string"), epoch)
+    commits = wh.commits("stream", "t")
+    assert any(c.meta.get("compacted") for c in commits)
+    assert sorted(map(tuple, log.current().collect())) == [(0, "v6"), (1, "v4"), (2, "v5")]
+    assert log.committed_epochs() == set(range(7))
