@@ -20,7 +20,8 @@ ASCII_WHITESPACE_RUN = "[ \\t\\n\\x0B\\f\\r]+"
 # Stand-in for a missing modification time when ordering and filtering rows.
 EPOCH_1900 = dt.datetime(1900, 1, 1)
 
-# Text used for NULL inside a surrogate key (the usual dbt_utils convention).
+# Text standing for NULL inside a surrogate key: the sentinel of the widely used
+# SQL macro package, so keys agree with tables built that way.
 SURROGATE_NULL = "_dbt_utils_surrogate_key_null_"
 
 MONEY = "decimal(10,2)"

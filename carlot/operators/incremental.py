@@ -35,6 +35,9 @@ from pyspark.sql import types as T
 from carlot.functions.expressions import EPOCH_1900
 from carlot.sources.storage import stage
 
+# Stands for "still current" when a version has no later accepted version.
+OPEN_END = dt.datetime(9999, 12, 31)
+
 
 def high_water_mark(target: DataFrame | None, modified: str,
                     floor: dt.datetime = EPOCH_1900) -> dt.datetime:
@@ -111,12 +114,18 @@ def replay_high_water_mark(versions: DataFrame, key: str, extract: str, modified
             break
         vdf = spark.createDataFrame([(v,) for v in values],
                                     T.StructType([T.StructField("_v", ts)]))
+        # Rows holding a step's maximum, reduced on the executors to the longest
+        # validity per (value, first extract): at most one row per extract reaches
+        # the driver however many rows tie on a timestamp.
+        open_end = F.lit(OPEN_END).cast("timestamp_ntz")
         rows = (chain.join(F.broadcast(vdf), chain[modified] == vdf["_v"])
-                .select(modified, extract, "_next").collect())
+                .groupBy(modified, extract)
+                .agg(F.max(F.coalesce(F.col("_next"), open_end)).alias("_end"))
+                .collect())
         holders: dict[dt.datetime, list[tuple[int, int]]] = {}
-        for m, e, nxt in rows:
-            end = n if nxt is None else index_of[nxt]
-            holders.setdefault(m, []).append((index_of[e], end))
+        for m, e, end in rows:
+            holders.setdefault(m, []).append(
+                (index_of[e], n if end == OPEN_END else index_of[end]))
         fall = next((i for i in range(start, n)
                      if marks[i] > floor and not _holders_cover(holders, marks[i], i)), None)
         if fall is None:
