@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -123,6 +123,11 @@ def must_be_empty(table: str, severity: str = ERROR) -> Check:
     return Check(table, f"must_be_empty:{table}", severity, violations=lambda df: df)
 
 
+def scoped(check: Check, where: Callable[[], Column]) -> Check:
+    """``check`` applied only to the rows matching ``where``."""
+    return replace(check, where=where)
+
+
 def _status(falhas: Column, severity: Column) -> Column:
     return (F.when(falhas == 0, F.lit("pass"))
             .when(severity == F.lit(WARN), F.lit("warn"))

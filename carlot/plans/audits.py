@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carlot.functions import composite_text_key, null_default_abs_diff
 from carlot.operators.joins import anti_join, one_row_pair
 
 DEFAULT_TOLERANCE = Decimal("0.01")
@@ -43,7 +44,7 @@ def row_count(df: DataFrame) -> DataFrame:
 
 def distinct_pair_count(df: DataFrame, a: str, b: str) -> DataFrame:
     """One-row count of distinct ``a|b`` texts (a NULL part drops the pair)."""
-    return df.agg(F.count_distinct(F.concat(F.col(a), F.lit("|"), F.col(b))).alias("qtd"))
+    return df.agg(F.count_distinct(composite_text_key(a, b)).alias("qtd"))
 
 
 def reconcile_counts(canonical: DataFrame, copies: dict[str, DataFrame]) -> DataFrame:
@@ -125,9 +126,7 @@ def reconcile_customer_spend(sales: DataFrame, report: DataFrame,
     rep = report.select(F.col("id_clientes").alias("_id_rep"),
                         F.col("total").alias("total_reportado"))
     joined = real.join(rep, real["id_clientes"] == rep["_id_rep"], "full")
-    zero = F.lit(0).cast("decimal(20,2)")
-    diff = F.abs(F.coalesce(F.col("total_real"), zero)
-                 - F.coalesce(F.col("total_reportado"), zero)).cast("decimal(21,2)")
+    diff = null_default_abs_diff("total_real", "total_reportado").cast("decimal(21,2)")
     return (joined.where(diff > _tol(tolerance))
             .select(F.coalesce(F.col("id_clientes"), F.col("_id_rep")).alias("id_clientes"),
                     "total_real", "total_reportado", diff.alias("diferenca_absoluta")))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carlot.functions import surrogate_key
-from carlot.operators.joins import band_join, flatten_hierarchy, map_with_fallback
+from carlot.operators.joins import band_join, flatten_hierarchy, lookup_join, \
+    map_with_fallback
 
 # Category given to a vehicle type that no alias maps.
 FALLBACK_CATEGORY = "Outros"
@@ -43,16 +44,16 @@ def dim_dealership(dealerships: DataFrame, cities: DataFrame, states: DataFrame)
 
 def dim_customer(customers: DataFrame, dealerships: DataFrame) -> DataFrame:
     home = dealerships.select("id_concessionarias", "concessionaria")
-    joined = customers.select("id_clientes", "cliente", "endereco", "id_concessionarias") \
-        .join(home, "id_concessionarias", "left")
+    joined = lookup_join(customers.select("id_clientes", "cliente", "endereco",
+                                          "id_concessionarias"), home, "id_concessionarias")
     return joined.select(surrogate_key("id_clientes").alias("sk_cliente"),
                          "id_clientes", "cliente", "endereco", "concessionaria")
 
 
 def dim_seller(sellers: DataFrame, dealerships: DataFrame) -> DataFrame:
     home = dealerships.select("id_concessionarias", "concessionaria")
-    joined = sellers.select("id_vendedores", "nome", "id_concessionarias") \
-        .join(home, "id_concessionarias", "left")
+    joined = lookup_join(sellers.select("id_vendedores", "nome", "id_concessionarias"), home,
+                         "id_concessionarias")
     return joined.select(surrogate_key("id_vendedores").alias("sk_vendedor"),
                          "id_vendedores", "nome", "id_concessionarias", "concessionaria")
 

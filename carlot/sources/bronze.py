@@ -12,7 +12,7 @@ key stops the run before any model uses the lookup.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,16 +38,20 @@ def stamp_loaded_at(df: DataFrame, at: dt.datetime) -> DataFrame:
     return df.withColumn(LOADED_AT, F.lit(at).cast("timestamp_ntz"))
 
 
-def ingest_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse,
-                  at: dt.datetime, tables: Sequence[str] = SOURCE_TABLES) -> DataFrame:
+def ingest_bronze(spark: SparkSession, source_dir: str | None, warehouse: Warehouse,
+                  at: dt.datetime, tables: Sequence[str] = SOURCE_TABLES,
+                  reader: Callable[[str], DataFrame] | None = None) -> DataFrame:
     """Copy each source table into bronze, one commit per table; report row counts.
 
-    A missing source raises before anything is written for it. The report is a
-    small DataFrame of (tabela, linhas), one row per table.
+    Tables are read from Parquet under ``source_dir`` unless ``reader`` (for
+    example :func:`carlot.sources.tables.jdbc_reader`) is given. A missing source
+    raises before anything is written for it. The report is a small DataFrame
+    of (tabela, linhas), one row per table.
     """
+    read = reader or (lambda name: read_source(spark, source_dir, name))
     report = []
     for name in tables:
-        source = read_source(spark, source_dir, name)
+        source = read(name)
         warehouse.write("bronze", name, stamp_loaded_at(source, at),
                         meta={"loaded_at": at.isoformat()})
         report.append((name.lower(), warehouse.latest("bronze", name).rows))

@@ -79,3 +79,33 @@ def lookups(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
         "segmentos_veiculos": current_bands(typed_lookup(spark, source_dir, "segmentos_veiculos")),
         "tipos_veiculos": typed_lookup(spark, source_dir, "tipos_veiculos"),
     }
+
+
+def read_lookup_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A lookup kept as UTF-8 CSV with a header (quoted commas allowed, empty field = NULL).
+
+    Parsed with the lookup's declared schema; a malformed line fails the load.
+    """
+    schema = LOOKUP_SCHEMAS[name]
+    if "_loaded_at" in schema.fieldNames():
+        schema = T.StructType([f for f in schema.fields if f.name != "_loaded_at"])
+    return (spark.read.schema(schema).option("header", True).option("escape", '"')
+            .option("mode", "FAILFAST").option("encoding", "UTF-8").csv(path))
+
+
+def jdbc_reader(spark: SparkSession, url: str, properties: dict[str, str],
+                partitioning: dict[str, tuple[str, int, int, int]] | None = None):
+    """A reader of source tables straight from the operational database over JDBC.
+
+    ``partitioning`` maps a table to (numeric column, lower bound, upper bound,
+    partitions) so large tables are read by many tasks in parallel ranges
+    instead of through one connection. Pass the result to ``ingest_bronze``.
+    """
+    def read(name: str) -> DataFrame:
+        spec = (partitioning or {}).get(name)
+        if spec is None:
+            return spark.read.jdbc(url, name, properties=properties)
+        column, lower, upper, parts = spec
+        return spark.read.jdbc(url, name, column=column, lowerBound=lower, upperBound=upper,
+                               numPartitions=parts, properties=properties)
+    return read

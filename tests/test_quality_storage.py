@@ -59,3 +59,18 @@ def test_versions_are_committed_and_read_back(spark):
     assert fresh.latest("l", "t").rows == 2
     assert sorted(r.a for r in fresh.read("l", "t").collect()) == [2, 3]
     assert fresh.commits("l", "t")[0].meta["note"] == "first"
+
+
+def test_scoped_check_and_csv_lookup(spark, tmp_path):
+    from carlot.sources.tables import read_lookup_csv
+    df = spark.createDataFrame([(1, None), (2, 5), (3, -1)], "id int, v int")
+    chk = Q.scoped(Q.positive("t", "v"), lambda: df["id"] > 2)
+    got = Q.run_checks({"t": df}, [chk, Q.positive("t", "v")]).collect()
+    assert sorted(r.falhas for r in got) == [1, 1]
+    csv = tmp_path / "bands.csv"
+    # a made-up band list with a quoted comma and an empty maximum
+    csv.write_text('segmento,valor_minimo,valor_maximo,ordem_segmento,descricao\n'
+                   'Base,0.00,150000.00,1,"Entrada, populares"\nTopo,150000.01,,2,Alto\n',
+                   encoding="utf-8")
+    rows = read_lookup_csv(spark, str(csv), "segmentos_veiculos").collect()
+    assert rows[0].descricao == "Entrada, populares" and rows[1].valor_maximo is None
