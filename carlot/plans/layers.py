@@ -61,11 +61,12 @@ class Layers:
 
     # -- materialisation ----------------------------------------------------
     def _keep(self, layer: str, name: str, df: DataFrame, columns: list[str], *,
-              stamped: bool = True, partition_by: list[str] | None = None) -> DataFrame:
+              stamped: bool = True, partition_by: list[str] | None = None,
+              spread: tuple[str, int] | None = None) -> DataFrame:
         if self.warehouse is not None and (self.persist is None or name in self.persist):
             to_write = stamp(df, self.run) if stamped else df
             stored = self.warehouse.write(layer, name, to_write, partition_by=partition_by,
-                                          meta={"run_id": self.run.run_id})
+                                          spread=spread, meta={"run_id": self.run.run_id})
             df = stored.select(*columns)
         self._cache[name] = df
         return df
@@ -123,16 +124,26 @@ class Layers:
         if "fact_sales" in self._cache:
             return self._cache["fact_sales"]
         df = self.enrich(self.silver("silver_sales"))
-        return self._keep("gold", "fact_sales", df, FACT_COLUMNS,
-                          partition_by=self.fact_partitioning())
+        partition_by, spread = self.fact_partitioning()
+        return self._keep("gold", "fact_sales", df, FACT_COLUMNS, partition_by=partition_by,
+                          spread=spread)
 
-    def fact_partitioning(self) -> list[str] | None:
-        """Partition the fact by sale month when silver sales are large enough."""
+    def fact_partitioning(self) -> tuple[list[str] | None, tuple[str, int] | None]:
+        """Month partitioning of the fact once silver sales are large enough.
+
+        Each month is spread over enough hash buckets of the sale id that a
+        file holds about ``rows_per_file`` rows.
+        """
         if self.warehouse is None:
-            return None
+            return None, None
         commit = self.warehouse.latest("silver", "silver_sales")
         rows = commit.rows if commit is not None else self.raw("vendas").count()
-        return ["ano_mes_venda"] if rows >= self.run.settings.partition_min_rows else None
+        settings = self.run.settings
+        if rows < settings.partition_min_rows:
+            return None, None
+        months = self.silver("silver_sales").select("ano_mes_venda").distinct().count()
+        buckets = max(1, -(-rows // (max(months, 1) * settings.rows_per_file)))
+        return ["ano_mes_venda"], ("id_vendas", buckets)
 
     def mart(self, name: str) -> DataFrame:
         if name in self._cache:

@@ -217,8 +217,9 @@ class WarehouseRun:
             picked = lay.silver("silver_sales").where(
                 F.col(MODIFIED) >= F.lit(bound).cast("timestamp_ntz"))
             rows = stamp(lay.enrich(picked), self.run)
+            partition_by, spread = lay.fact_partitioning()
             self.wh.write("gold", "fact_sales", upsert(previous, rows, "id_vendas"),
-                          partition_by=lay.fact_partitioning(),
+                          partition_by=partition_by, spread=spread,
                           meta={"run_id": self.run.run_id})
         return StepResult("ok", self.wh.latest("gold", "fact_sales").rows, "")
 

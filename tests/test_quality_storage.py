@@ -74,3 +74,30 @@ def test_scoped_check_and_csv_lookup(spark, tmp_path):
                    encoding="utf-8")
     rows = read_lookup_csv(spark, str(csv), "segmentos_veiculos").collect()
     assert rows[0].descricao == "Entrada, populares" and rows[1].valor_maximo is None
+
+
+def test_partitioned_write_spreads_each_month(spark):
+    import glob
+
+    wh = Warehouse.fresh(spark, "test-partitioned")
+    rows = [(i, f"2024-0{1 + i % 3}") for i in range(300)]
+    df = spark.createDataFrame(rows, "id_vendas bigint, ano_mes_venda string").repartition(8)
+    stored = wh.write("gold", "fact", df, partition_by=["ano_mes_venda"], spread=("id_vendas", 2))
+    assert stored.count() == 300 and stored.columns == ["id_vendas", "ano_mes_venda"]
+    path = wh.latest("gold", "fact").path.replace("file:", "")
+    for month in ("2024-01", "2024-02", "2024-03"):
+        assert len(glob.glob(f"{path}/ano_mes_venda={month}/*.parquet")) <= 2
+
+
+def test_month_partitioned_fact_reads_back_the_same(spark, small_dir):
+    from carlot.config import RunContext, Settings
+    from carlot.plans.layers import Layers
+
+    small = RunContext(settings=Settings(partition_min_rows=100, rows_per_file=500))
+    wh = Warehouse.fresh(spark, "test-fact-partitioned")
+    partitioned = Layers(spark, small_dir, small, wh, persist={"silver_sales", "fact_sales"})
+    assert partitioned.fact_partitioning()[0] == ["ano_mes_venda"]
+    plain = Layers(spark, small_dir).fact()
+    got = partitioned.fact()
+    assert got.columns == plain.columns
+    assert got.exceptAll(plain).isEmpty() and plain.exceptAll(got).isEmpty()
