@@ -82,6 +82,7 @@ mart_sales_by_region = table_job("mart_sales_by_region")
 mart_discount_by_seller = table_job("mart_discount_by_seller")
 mart_product_mix = table_job("mart_product_mix")
 mart_monthly_summary = table_job("mart_monthly_summary")
+mart_sales_by_customer = table_job("mart_sales_by_customer")
 
 
 def latest_month_top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,6 +103,15 @@ def future_dated_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.future_dated_sales(layers(spark, source_dir, run=run).silver("silver_sales"), today)
 
 
+def sales_by_band_at_sale_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per month by the price band in force when sold, beside the current band."""
+    lay = layers(spark, source_dir, "sales_by_band_at_sale_time")
+    history = H.replay_snapshots(typed_lookup(spark, source_dir, "segmentos_veiculos"),
+                                 key="segmento", tracked=BAND_TRACKED, load_col="_loaded_at",
+                                 columns=BAND_COLUMNS)
+    return R.sales_by_band_at_sale_time(lay.fact(), history)
+
+
 def raw_sale_key_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sale ids landed more than once in the raw extract."""
     return R.raw_sale_key_repeats(read_source(spark, source_dir, "vendas"))

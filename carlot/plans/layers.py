@@ -24,6 +24,8 @@ from carlot.sources.tables import read_source
 DIMENSIONS = ("dim_state", "dim_city", "dim_dealership", "dim_customer", "dim_seller",
               "dim_vehicle", "dim_region", "dim_segment")
 MARTS = tuple(M.MART_GRAINS)
+# Marts built on request only (not part of every run).
+EXTRA_MARTS = ("mart_sales_by_customer",)
 # Dimensions built from lookups alone carry no run stamp.
 UNSTAMPED = {"dim_region", "dim_segment"}
 
@@ -161,6 +163,8 @@ class Layers:
             df = M.mart_product_mix(f)
         elif name == "mart_monthly_summary":
             df = M.mart_monthly_summary(f, self.dim("dim_vehicle"), self.dim("dim_seller"))
+        elif name == "mart_sales_by_customer":
+            df = M.mart_sales_by_customer(f, self.dim("dim_customer"))
         else:
             raise KeyError(name)
         return self._keep("gold", name, df, df.columns)
@@ -172,6 +176,6 @@ class Layers:
             return self.dim(name)
         if name == "fact_sales":
             return self.fact()
-        if name in MARTS:
+        if name in MARTS or name in EXTRA_MARTS:
             return self.mart(name)
         raise KeyError(name)

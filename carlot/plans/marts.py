@@ -210,3 +210,23 @@ def approx_seller_customers(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFra
     return (_monthly(fact).groupBy(MONTH, "id_vendedores")
             .agg(_count_rows(),
                  F.approx_count_distinct("id_clientes", rsd).alias("clientes_unicos")))
+
+
+def mart_sales_by_customer(fact: DataFrame, customers_dim: DataFrame) -> DataFrame:
+    """Per month and customer: purchases, spend, average sale, rank by spend and growth.
+
+    Shows how concentrated revenue is (a fleet buyer can take a large share of
+    a month) and how each customer's spend moves from one purchase month to the next.
+    """
+    agg = (_monthly(fact).groupBy(MONTH, "id_clientes")
+           .agg(_count_rows(), _revenue(),
+                F.count_distinct("id_vendedores").alias("vendedores_distintos")))
+    attrs = customers_dim.select("id_clientes", "cliente",
+                                 F.col("concessionaria").alias("concessionaria_origem"))
+    out = agg.join(attrs, "id_clientes", "left")
+    return out.select(
+        MONTH, "id_clientes", "cliente", "concessionaria_origem", "quantidade_vendas",
+        "receita_total", _ticket(), "vendedores_distintos",
+        share_of_period(MONTH, "receita_total").alias("participacao_receita"),
+        rank_in_period(MONTH, "receita_total").alias("ranking_cliente"),
+        period_growth("id_clientes", MONTH, "receita_total").alias("crescimento_mensal"))

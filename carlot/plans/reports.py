@@ -71,3 +71,29 @@ def unmapped_vehicle_types(vehicles: DataFrame, type_aliases: DataFrame) -> Data
     mapped = F.broadcast(type_aliases.select(F.col("tipo_origem")).distinct())
     return (vehicles.join(mapped, vehicles["tipo"] == mapped["tipo_origem"], "left_anti")
             .groupBy("tipo").agg(F.count(F.lit(1)).alias("veiculos")))
+
+
+def sales_by_band_at_sale_time(fact: DataFrame, band_history: DataFrame) -> DataFrame:
+    """Sales per month by the price band valid when sold, beside the current band.
+
+    The fact classifies every sale with the current band list; this as-of join
+    against the band history (``valid_from <= data_venda < valid_to``, NULL
+    ``valid_to`` meaning still open) classifies each sale with the list in force
+    at its sale time, so band changes can be seen in past months. The history
+    holds a handful of versions per band, so it is broadcast and every sale is
+    matched on its own task without a shuffle.
+    """
+    hist = band_history.select(F.col("segmento").alias("segmento_na_venda"),
+                               "valor_minimo", "valor_maximo", "valid_from", "valid_to")
+    sold = F.col("data_venda")
+    price = F.col("valor_tabela")
+    cond = ((sold >= F.col("valid_from"))
+            & (F.col("valid_to").isNull() | (sold < F.col("valid_to")))
+            & (price >= F.col("valor_minimo"))
+            & (F.col("valor_maximo").isNull() | (price <= F.col("valor_maximo"))))
+    matched = fact.join(F.broadcast(hist), cond, "left")
+    return (matched.groupBy(F.col("ano_mes_venda").alias("ano_mes"),
+                            F.col("segmento_veiculo").alias("segmento_atual"),
+                            "segmento_na_venda")
+            .agg(F.count(F.lit(1)).alias("quantidade_vendas"),
+                 F.sum("valor_pago").alias("receita_total")))
