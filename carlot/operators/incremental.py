@@ -2,8 +2,8 @@
 
 A daily run keeps only rows modified at or after ``max(modified in target) -
 lookback`` and replaces the target rows whose keys appear in the batch (the
-batch always wins, deletes at the source never propagate). :func:`upsert` with
-:func:`high_water_mark` is that one step.
+batch always wins, deletes at the source never propagate).
+:func:`watermark_filter` then :func:`upsert` is that one step.
 
 Replaying a long history of extracts step by step would run one Spark job
 chain per extract. :func:`replay_high_water_mark` computes the same final table
@@ -48,6 +48,20 @@ def high_water_mark(target: DataFrame | None, modified: str,
     return floor if value is None else value
 
 
+def watermark_filter(batch: DataFrame, target: DataFrame | None, modified: str,
+                     lookback: dt.timedelta, row_filter=None) -> DataFrame:
+    """Rows of ``batch`` modified at or after the target's high-water mark minus ``lookback``.
+
+    ``row_filter(bound)`` may supply an equivalent predicate on stored columns
+    (so the scan can push it down); by default ``batch[modified] >= bound``.
+    The mark is one scalar aggregate over the target; an empty target keeps all rows.
+    """
+    bound = high_water_mark(target, modified) - lookback
+    if row_filter is not None:
+        return batch.where(row_filter(bound))
+    return batch.where(F.col(modified) >= F.lit(bound).cast("timestamp_ntz"))
+
+
 def upsert(target: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
     """Delete target rows whose key is in the batch, then insert the batch."""
     if target is None:

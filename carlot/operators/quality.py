@@ -2,10 +2,11 @@
 
 A :class:`Check` names a table, a column and a rule. Row-level rules
 (not-null, range, positive, ordering of two columns, future dates, accepted
-values) become predicates, and all of a table's predicates are fused into one
-``count_if`` aggregate: one scan per table, however many checks it has. Rules
-that need a shuffle or a join (uniqueness, repeated tuples, relationships,
-must-be-empty) produce a violation DataFrame that is counted. The suite result
+values) become predicates, relationship rules become left joins to the
+parents' key sets, and all of them are fused into one ``count_if`` aggregate:
+one scan per table, however many checks it has. Rules that need their own
+shuffle (uniqueness, repeated tuples, must-be-empty) produce a violation
+DataFrame that is counted. The suite result
 is itself a DataFrame with one row per check; only the final, one-row-per-check
 result ever reaches the driver.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carlot.functions import day_limit
+from carlot.operators.joins import sized_broadcast
 
 ERROR, WARN = "error", "warn"
 RESULT_COLUMNS = ["tabela", "verificacao", "falhas", "severidade", "status"]
@@ -38,6 +40,9 @@ class Check:
     violations: Callable[[DataFrame], DataFrame] | None = None
     # Optional scope: only rows matching this condition are checked.
     where: Callable[[], Column] | None = None
+    # For relationship checks: (column, parent table, parent key), so that all of
+    # a table's relationship checks can share one scan.
+    reference: tuple[str, DataFrame, str] | None = None
 
     def scoped(self, df: DataFrame) -> DataFrame:
         return df if self.where is None else df.where(self.where())
@@ -80,7 +85,8 @@ def relationships(table: str, col: str, parent: DataFrame, field: str,
         keys = parent.select(F.col(field).alias("_parent_key")).distinct()
         rows = df.where(_c(col).isNotNull())
         return rows.join(keys, rows[col] == keys["_parent_key"], "left_anti")
-    return Check(table, f"relationships:{col}", severity, violations=rule)
+    return Check(table, f"relationships:{col}", severity, violations=rule,
+                 reference=(col, parent, field))
 
 
 def positive(table: str, col: str, severity: str = ERROR) -> Check:
@@ -134,16 +140,20 @@ def _status(falhas: Column, severity: Column) -> Column:
             .otherwise(F.lit("fail")))
 
 
-def run_checks(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+def run_checks(tables: dict[str, DataFrame], checks: Sequence[Check],
+               broadcast_max_rows: int = 2_000_000) -> DataFrame:
     """One row per check: tabela, verificacao, falhas, severidade, status.
 
-    Row-level checks of a table share one scan (a single ``agg`` of ``count_if``
-    columns, unpivoted); set checks are counted one by one. The result is lazy.
+    Row-level and relationship checks of a table share one scan: each parent's
+    key set is left-joined (broadcast when it has at most ``broadcast_max_rows``
+    keys, so the checked table is not shuffled) and one ``agg`` of ``count_if``
+    columns counts every rule. Uniqueness and must-be-empty checks are counted
+    one by one. The result is lazy.
     """
     parts: list[DataFrame] = []
     by_table: dict[tuple[str, int], list[Check]] = {}
     for chk in checks:
-        if chk.predicate is not None:
+        if chk.predicate is not None or chk.reference is not None:
             by_table.setdefault((chk.table, id(chk.where) if chk.where else 0), []).append(chk)
         else:
             counted = chk.violations(chk.scoped(tables[chk.table])).agg(
@@ -154,8 +164,17 @@ def run_checks(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFra
                                         F.lit(chk.severity).alias("severidade")))
     for (table, _), group in by_table.items():
         df = group[0].scoped(tables[table])
-        counts = df.agg(*[F.count_if(chk.predicate()).alias(f"_c{i}")
-                          for i, chk in enumerate(group)])
+        rules = []
+        for i, chk in enumerate(group):
+            if chk.predicate is not None:
+                rules.append(chk.predicate())
+                continue
+            col, parent, field = chk.reference
+            keys = sized_broadcast(parent.select(F.col(field).alias(f"_key{i}")).distinct()
+                                   .withColumn(f"_hit{i}", F.lit(True)), broadcast_max_rows)
+            df = df.join(keys, df[col] == keys[f"_key{i}"], "left")
+            rules.append(F.col(col).isNotNull() & F.col(f"_hit{i}").isNull())
+        counts = df.agg(*[F.count_if(rule).alias(f"_c{i}") for i, rule in enumerate(rules)])
         rows = F.explode(F.array(*[
             F.struct(F.lit(chk.name).alias("verificacao"),
                      F.col(f"_c{i}").cast("bigint").alias("falhas"),

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from carlot.config import RunContext
 from carlot.functions import modified_since
 from carlot.operators.dedup import dedup_latest, version_order
-from carlot.operators.incremental import Replay, high_water_mark, replay_high_water_mark, \
-    upsert
+from carlot.operators.incremental import Replay, replay_high_water_mark, upsert, \
+    watermark_filter
 from carlot.plans.fact import FACT_COLUMNS
 from carlot.plans.layers import Layers
 from carlot.plans.silver import MODIFIED, PROCESSED_AT, RUN_ID, SPECS, clean_rows, \
@@ -123,8 +123,8 @@ class IncrementalSales:
     def silver_step(self, raw_extract: DataFrame, extract: dt.datetime) -> DataFrame:
         """Filter one extract by silver's high-water mark and upsert it; commit."""
         silver = self.wh.read_or_none("silver", "silver_sales")
-        bound = high_water_mark(silver, MODIFIED) - _lookback(self.run)
-        batch = raw_extract.where(modified_since(bound))
+        batch = watermark_filter(raw_extract, silver, MODIFIED, _lookback(self.run),
+                                 row_filter=modified_since)
         chosen = latest_versions(clean_rows(batch, SALES), SALES).select(*SILVER_COLUMNS)
         return self.wh.write("silver", "silver_sales",
                              upsert(silver, self._stamp(chosen), SALES.key),
@@ -134,8 +134,7 @@ class IncrementalSales:
         """Enrich silver rows past the fact's own high-water mark and upsert them; commit."""
         silver = self.wh.read("silver", "silver_sales")
         fact = self.wh.read_or_none("gold", "fact_sales")
-        bound = high_water_mark(fact, MODIFIED) - _lookback(self.run)
-        picked = silver.where(F.col(MODIFIED) >= F.lit(bound).cast("timestamp_ntz"))
+        picked = watermark_filter(silver, fact, MODIFIED, _lookback(self.run))
         rows = self._stamp(self.layers.enrich(picked.select(*SILVER_COLUMNS)))
         return self.wh.write("gold", "fact_sales", upsert(fact, rows, "id_vendas"),
                              meta={"extract": extract.isoformat(), "run_id": self.run.run_id})

@@ -25,7 +25,7 @@ from carlot.config import RunContext
 from carlot.functions import modified_since
 from carlot.operators import history as H
 from carlot.operators import quality as Q
-from carlot.operators.incremental import high_water_mark, upsert
+from carlot.operators.incremental import upsert, watermark_filter
 from carlot.plans import audits as A
 from carlot.plans import checks as C
 from carlot.plans.fact import FACT_COLUMNS
@@ -174,8 +174,9 @@ class WarehouseRun:
         previous = self.wh.read_or_none("silver", name)
         if previous is None or self.full_refresh:
             return stamp(build_silver(raw, spec, regions), self.run)
-        bound = high_water_mark(previous, MODIFIED) - self._lookback()
-        chosen = latest_versions(clean_rows(raw.where(modified_since(bound)), spec), spec)
+        batch = watermark_filter(raw, previous, MODIFIED, self._lookback(),
+                                 row_filter=modified_since)
+        chosen = latest_versions(clean_rows(batch, spec), spec)
         if name == "silver_states":
             chosen = with_region(chosen, regions)
         chosen = stamp(chosen.select(*output_columns(spec)), self.run)
@@ -213,9 +214,8 @@ class WarehouseRun:
             lay.forget("fact_sales")
             lay.fact()
         else:
-            bound = high_water_mark(previous, MODIFIED) - self._lookback()
-            picked = lay.silver("silver_sales").where(
-                F.col(MODIFIED) >= F.lit(bound).cast("timestamp_ntz"))
+            picked = watermark_filter(lay.silver("silver_sales"), previous, MODIFIED,
+                                      self._lookback())
             rows = stamp(lay.enrich(picked), self.run)
             partition_by, spread = lay.fact_partitioning()
             self.wh.write("gold", "fact_sales", upsert(previous, rows, "id_vendas"),
