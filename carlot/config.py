@@ -28,6 +28,9 @@ class Settings:
     # The fact is written partitioned by sale month once it reaches this many
     # rows; below that, month folders would only hold many tiny files.
     partition_min_rows: int = 20_000_000
+    # Above this many fact rows, monthly ranks run distributed rather than as one
+    # window task per month.
+    window_max_rows: int = 50_000_000
     # Target rows per file of a month partition of the fact.
     rows_per_file: int = 2_000_000
 

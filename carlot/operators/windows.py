@@ -1,7 +1,11 @@
-"""Window measures over aggregated rows (rank, growth, share, winner per group).
+"""Measures over aggregated rows: rank, growth, share and winner per group.
 
-All of them run after aggregation, so a window partition holds one row per
-entity and period rather than raw sales.
+All of them run after aggregation, so they see one row per entity and period
+rather than raw sales. Growth windows are partitioned by entity (a handful of
+periods each). A period can hold a number of entities that grows with the
+data, so shares join back a per-period total, winners are picked by an
+aggregate, and ranks can run as a range-partitioned distributed rank instead
+of one window task per period.
 """
 
 from __future__ import annotations
@@ -10,8 +14,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carlot.functions import percentage_change, safe_divide
+from carlot.sources.storage import stage
 
 
 def rank_in_period(period: str | Sequence[str], measure: str) -> Column:
@@ -35,13 +41,76 @@ def period_growth(entity: str | Sequence[str] | None, period: str, measure: str)
 
 
 def share_of_period(period: str, measure: str) -> Column:
-    """``measure`` over the period's total; NULL when that total is NULL or 0."""
+    """``measure`` over the period's total as a window (for small inputs)."""
     return safe_divide(F.col(measure), F.sum(measure).over(Window.partitionBy(period)))
 
 
-def top_one_per_group(df: DataFrame, group: str, label: str, order: list[Column]) -> DataFrame:
-    """The single winning ``label`` per ``group`` under ``order`` (a total order)."""
-    w = Window.partitionBy(group).orderBy(*order)
-    return (df.withColumn("_winner_rank", F.row_number().over(w))
-            .filter(F.col("_winner_rank") == 1)
-            .select(group, label))
+def with_share(df: DataFrame, period: str, measure: str, alias: str) -> DataFrame:
+    """Add ``measure`` over its period's total; NULL when that total is NULL or 0.
+
+    Totals are one row per period, aggregated with partial sums and broadcast
+    back, so no task ever holds a whole period.
+    """
+    totals = df.groupBy(period).agg(F.sum(measure).alias("_period_total"))
+    totals = totals.withColumnRenamed(period, "_period")
+    joined = df.join(F.broadcast(totals), df[period].eqNullSafe(totals["_period"]), "left")
+    return joined.withColumn(alias, safe_divide(F.col(measure), F.col("_period_total"))) \
+        .drop("_period", "_period_total")
+
+
+def with_rank(df: DataFrame, period: str, measure: str, alias: str,
+              distributed: bool = False) -> DataFrame:
+    """Add the rank by ``measure`` descending within the period (NULLs first, gaps after ties).
+
+    ``distributed`` selects :func:`distributed_rank`, for periods too large for one task.
+    """
+    if distributed:
+        return distributed_rank(df, period, measure, alias)
+    return df.withColumn(alias, rank_in_period(period, measure))
+
+
+def distributed_rank(df: DataFrame, period: str, measure: str, alias: str,
+                     partitions: int | None = None) -> DataFrame:
+    """Rank within period without gathering a period into one task.
+
+    Rows are range-partitioned on (period, measure descending, NULLs first), so
+    each partition holds a contiguous stretch of each period's order and equal
+    values never straddle two partitions. A row's rank is its rank inside its
+    partition plus the number of rows of its period in earlier partitions; those
+    offsets come from per-partition counts, at most one row per partition and
+    period. The partitioned rows are stored once so both passes see the same
+    partitioning.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = F.col(measure).desc_nulls_first()
+    ranged = stage(df.repartitionByRange(n, F.col(period).asc_nulls_first(), order)
+                   .withColumn("_pid", F.spark_partition_id()), "rank")
+    counts = sorted(ranged.groupBy("_pid", period).agg(F.count(F.lit(1)).alias("_n")).collect(),
+                    key=lambda r: r[0])
+    seen: dict = {}
+    offsets = []
+    for pid, value, count in counts:
+        offsets.append((pid, value, seen.get(value, 0)))
+        seen[value] = seen.get(value, 0) + count
+    schema = T.StructType([T.StructField("_opid", T.IntegerType()),
+                           T.StructField("_operiod", df.schema[period].dataType),
+                           T.StructField("_offset", T.LongType())])
+    off = spark.createDataFrame(offsets, schema)
+    local = ranged.withColumn("_local", F.rank().over(
+        Window.partitionBy("_pid", period).orderBy(order)))
+    joined = local.join(F.broadcast(off), (local["_pid"] == off["_opid"])
+                        & local[period].eqNullSafe(off["_operiod"]), "left")
+    return joined.select(*df.columns,
+                         (F.col("_local") + F.col("_offset")).cast("bigint").alias(alias))
+
+
+def top_one_per_group(df: DataFrame, group: str, label: str, key: Column) -> DataFrame:
+    """The ``label`` with the smallest ``key`` (a struct encoding the order) per ``group``.
+
+    An aggregate, not a window: each task keeps one candidate per group and
+    the shuffle moves one row per group and task.
+    """
+    best = df.groupBy(group).agg(F.min(F.struct(key.alias("k"), F.col(label).alias("v")))
+                                 .alias("_best"))
+    return best.select(group, F.col("_best.v").alias(label))

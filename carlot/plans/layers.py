@@ -147,24 +147,33 @@ class Layers:
         buckets = max(1, -(-rows // (max(months, 1) * settings.rows_per_file)))
         return ["ano_mes_venda"], ("id_vendas", buckets)
 
+    def large_fact(self) -> bool:
+        """Whether the stored fact is big enough that a month no longer fits one task."""
+        if self.warehouse is None:
+            return False
+        commit = self.warehouse.latest("gold", "fact_sales")
+        return commit is not None and commit.rows >= self.run.settings.window_max_rows
+
     def mart(self, name: str) -> DataFrame:
         if name in self._cache:
             return self._cache[name]
         f = self.fact()
+        big = self.large_fact()
         if name == "mart_sales_by_seller":
-            df = M.mart_sales_by_seller(f, self.dim("dim_seller"), self.dim("dim_dealership"))
+            df = M.mart_sales_by_seller(f, self.dim("dim_seller"), self.dim("dim_dealership"),
+                                        big)
         elif name == "mart_sales_by_dealership":
-            df = M.mart_sales_by_dealership(f, self.dim("dim_dealership"))
+            df = M.mart_sales_by_dealership(f, self.dim("dim_dealership"), big)
         elif name == "mart_sales_by_region":
-            df = M.mart_sales_by_region(f, self.dim("dim_dealership"))
+            df = M.mart_sales_by_region(f, self.dim("dim_dealership"), big)
         elif name == "mart_discount_by_seller":
-            df = M.mart_discount_by_seller(f, self.dim("dim_seller"))
+            df = M.mart_discount_by_seller(f, self.dim("dim_seller"), big)
         elif name == "mart_product_mix":
             df = M.mart_product_mix(f)
         elif name == "mart_monthly_summary":
             df = M.mart_monthly_summary(f, self.dim("dim_vehicle"), self.dim("dim_seller"))
         elif name == "mart_sales_by_customer":
-            df = M.mart_sales_by_customer(f, self.dim("dim_customer"))
+            df = M.mart_sales_by_customer(f, self.dim("dim_customer"), big)
         else:
             raise KeyError(name)
         return self._keep("gold", name, df, df.columns)

@@ -1,9 +1,11 @@
 """Monthly marts over the sales fact.
 
 Every mart aggregates the fact first (partial aggregation on each task, then
-one shuffle on the grain) and only then joins dimension attributes and runs
-window measures, so joins and windows see one row per grain rather than one
-per sale. Ratios divide exact decimal sums as doubles.
+one shuffle on the grain) and only then joins dimension attributes and adds
+rank, share and growth, so those see one row per grain rather than one per
+sale. Ratios divide exact decimal sums as doubles. ``distributed=True`` ranks
+without gathering a month into one task (see
+:func:`carlot.operators.windows.distributed_rank`), for very large inputs.
 """
 
 from __future__ import annotations
@@ -12,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carlot.functions import mean_of, safe_divide
-from carlot.operators.windows import period_growth, rank_in_period, share_of_period, \
-    top_one_per_group
+from carlot.operators.windows import period_growth, top_one_per_group, with_rank, with_share
 
 MONTH = "ano_mes"
 
@@ -43,8 +44,8 @@ def _monthly(fact: DataFrame) -> DataFrame:
     return fact.withColumnRenamed("ano_mes_venda", MONTH)
 
 
-def mart_sales_by_seller(fact: DataFrame, sellers_dim: DataFrame,
-                         dealerships_dim: DataFrame) -> DataFrame:
+def mart_sales_by_seller(fact: DataFrame, sellers_dim: DataFrame, dealerships_dim: DataFrame,
+                         distributed: bool = False) -> DataFrame:
     """Per month and seller; geography is the seller's home dealership."""
     agg = (_monthly(fact).groupBy(MONTH, "id_vendedores")
            .agg(_count_rows(), _revenue(), *_discount_parts(),
@@ -54,15 +55,17 @@ def mart_sales_by_seller(fact: DataFrame, sellers_dim: DataFrame,
             .join(dealerships_dim.select("id_concessionarias", "concessionaria", "estado",
                                          "sigla"), "id_concessionarias", "left")
             .drop("id_concessionarias"))
-    out = agg.join(home, "id_vendedores", "left")
+    out = with_rank(agg.join(home, "id_vendedores", "left"), MONTH, "receita_total",
+                    "ranking_vendedor", distributed)
     return out.select(
         MONTH, "id_vendedores", "vendedor", "concessionaria", "estado", "sigla",
         "quantidade_vendas", "receita_total", _ticket(), _avg_discount(), "clientes_unicos",
-        rank_in_period(MONTH, "receita_total").alias("ranking_vendedor"),
+        "ranking_vendedor",
         period_growth("id_vendedores", MONTH, "receita_total").alias("crescimento_mensal"))
 
 
-def mart_sales_by_dealership(fact: DataFrame, dealerships_dim: DataFrame) -> DataFrame:
+def mart_sales_by_dealership(fact: DataFrame, dealerships_dim: DataFrame,
+                             distributed: bool = False) -> DataFrame:
     """Per month and selling dealership, with its geography."""
     agg = (_monthly(fact).groupBy(MONTH, "id_concessionarias")
            .agg(_count_rows(), _revenue(), *_discount_parts(),
@@ -71,16 +74,17 @@ def mart_sales_by_dealership(fact: DataFrame, dealerships_dim: DataFrame) -> Dat
     attrs = dealerships_dim.select("id_concessionarias", "concessionaria", "cidade", "estado",
                                    "sigla", "regiao")
     out = agg.join(attrs, "id_concessionarias", "left")
+    out = with_share(out, MONTH, "receita_total", "participacao_receita")
+    out = with_rank(out, MONTH, "receita_total", "ranking_concessionaria", distributed)
     return out.select(
         MONTH, "id_concessionarias", "concessionaria", "cidade", "estado", "sigla", "regiao",
         "quantidade_vendas", "receita_total", _ticket(), _avg_discount(), "clientes_unicos",
-        "vendedores_ativos",
-        share_of_period(MONTH, "receita_total").alias("participacao_receita"),
-        rank_in_period(MONTH, "receita_total").alias("ranking_concessionaria"),
+        "vendedores_ativos", "participacao_receita", "ranking_concessionaria",
         period_growth("id_concessionarias", MONTH, "receita_total").alias("crescimento_mensal"))
 
 
-def mart_sales_by_region(fact: DataFrame, dealerships_dim: DataFrame) -> DataFrame:
+def mart_sales_by_region(fact: DataFrame, dealerships_dim: DataFrame,
+                         distributed: bool = False) -> DataFrame:
     """Per month and region of the selling dealership's current geography."""
     region_of = F.broadcast(dealerships_dim.select("id_concessionarias",
                                                    F.col("regiao").alias("_regiao_atual")))
@@ -92,15 +96,17 @@ def mart_sales_by_region(fact: DataFrame, dealerships_dim: DataFrame) -> DataFra
                 F.count_distinct("id_concessionarias").alias("concessionarias_ativas"),
                 F.count_distinct("id_vendedores").alias("vendedores_ativos"),
                 F.count_distinct("id_clientes").alias("clientes_unicos")))
-    return agg.select(
+    out = with_share(agg, MONTH, "receita_total", "participacao_receita")
+    out = with_rank(out, MONTH, "receita_total", "ranking_regiao", distributed)
+    return out.select(
         MONTH, "regiao", "quantidade_vendas", "receita_total", _ticket(), _avg_discount(),
         "concessionarias_ativas", "vendedores_ativos", "clientes_unicos",
-        share_of_period(MONTH, "receita_total").alias("participacao_receita"),
-        rank_in_period(MONTH, "receita_total").alias("ranking_regiao"),
+        "participacao_receita", "ranking_regiao",
         period_growth("regiao", MONTH, "receita_total").alias("crescimento_mensal"))
 
 
-def mart_discount_by_seller(fact: DataFrame, sellers_dim: DataFrame) -> DataFrame:
+def mart_discount_by_seller(fact: DataFrame, sellers_dim: DataFrame,
+                            distributed: bool = False) -> DataFrame:
     """Per month, seller and price segment: discount totals, weighted rate and class counts."""
     cls = F.col("classificacao_desconto")
     agg = (_monthly(fact).groupBy(MONTH, "id_vendedores", "segmento_veiculo")
@@ -116,21 +122,22 @@ def mart_discount_by_seller(fact: DataFrame, sellers_dim: DataFrame) -> DataFram
     out = (agg.join(attrs, "id_vendedores", "left")
            .withColumn("percentual_desconto_medio",
                        safe_divide("desconto_total", "valor_tabela_total")))
+    out = with_rank(out, MONTH, "percentual_desconto_medio", "ranking_desconto", distributed)
     return out.select(
         MONTH, "id_vendedores", "vendedor", "concessionaria", "segmento_veiculo",
         "quantidade_vendas", "valor_tabela_total", "receita_total", "desconto_total",
         "percentual_desconto_medio", "quantidade_com_desconto", "quantidade_sem_desconto",
-        "quantidade_com_acrescimo",
-        rank_in_period(MONTH, "percentual_desconto_medio").alias("ranking_desconto"))
+        "quantidade_com_acrescimo", "ranking_desconto")
 
 
 def mart_product_mix(fact: DataFrame) -> DataFrame:
     """Per month, price segment and standardised type, with the month's revenue share."""
     agg = (_monthly(fact).groupBy(MONTH, "segmento_veiculo", "tipo_padronizado")
            .agg(_count_rows(), _revenue()))
-    return agg.select(
+    out = with_share(agg, MONTH, "receita_total", "participacao_receita")
+    return out.select(
         MONTH, "segmento_veiculo", "tipo_padronizado", "quantidade_vendas", "receita_total",
-        _ticket(), share_of_period(MONTH, "receita_total").alias("participacao_receita"))
+        _ticket(), "participacao_receita")
 
 
 def mart_monthly_summary(fact: DataFrame, vehicles_dim: DataFrame,
@@ -150,18 +157,21 @@ def mart_monthly_summary(fact: DataFrame, vehicles_dim: DataFrame,
     per_vehicle = base.groupBy(MONTH, "id_veiculos").agg(F.count(F.lit(1)).alias("_n"))
     per_model = (per_vehicle.join(names, "id_veiculos", "left")
                  .groupBy(MONTH, "veiculo").agg(F.sum("_n").alias("_n")))
+    # most sales first, then name ascending with NULL last
     best_model = top_one_per_group(
         per_model, MONTH, "veiculo",
-        [F.col("_n").desc(), F.col("veiculo").asc_nulls_last()]
+        F.struct(-F.col("_n"), F.col("veiculo").isNull(), F.col("veiculo"))
     ).withColumnRenamed("veiculo", "veiculo_mais_vendido")
 
     per_seller = base.groupBy(MONTH, "id_vendedores").agg(F.sum("valor_pago").alias("_r"))
     seller_names = sellers_dim.select("id_vendedores", F.col("nome").alias("vendedor"))
     per_name = (per_seller.join(seller_names, "id_vendedores", "left")
                 .groupBy(MONTH, "vendedor").agg(F.sum("_r").alias("_r")))
+    # NULL revenue first, then greatest revenue, then name ascending with NULL last
     top_seller = top_one_per_group(
         per_name, MONTH, "vendedor",
-        [F.col("_r").desc_nulls_first(), F.col("vendedor").asc_nulls_last()]
+        F.struct(F.col("_r").isNotNull(), -F.col("_r"), F.col("vendedor").isNull(),
+                 F.col("vendedor"))
     ).withColumnRenamed("vendedor", "vendedor_maior_receita")
 
     out = (agg.join(best_model, MONTH, "left").join(top_seller, MONTH, "left"))
@@ -212,7 +222,8 @@ def approx_seller_customers(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFra
                  F.approx_count_distinct("id_clientes", rsd).alias("clientes_unicos")))
 
 
-def mart_sales_by_customer(fact: DataFrame, customers_dim: DataFrame) -> DataFrame:
+def mart_sales_by_customer(fact: DataFrame, customers_dim: DataFrame,
+                           distributed: bool = False) -> DataFrame:
     """Per month and customer: purchases, spend, average sale, rank by spend and growth.
 
     Shows how concentrated revenue is (a fleet buyer can take a large share of
@@ -224,9 +235,10 @@ def mart_sales_by_customer(fact: DataFrame, customers_dim: DataFrame) -> DataFra
     attrs = customers_dim.select("id_clientes", "cliente",
                                  F.col("concessionaria").alias("concessionaria_origem"))
     out = agg.join(attrs, "id_clientes", "left")
+    out = with_share(out, MONTH, "receita_total", "participacao_receita")
+    out = with_rank(out, MONTH, "receita_total", "ranking_cliente", distributed)
     return out.select(
         MONTH, "id_clientes", "cliente", "concessionaria_origem", "quantidade_vendas",
-        "receita_total", _ticket(), "vendedores_distintos",
-        share_of_period(MONTH, "receita_total").alias("participacao_receita"),
-        rank_in_period(MONTH, "receita_total").alias("ranking_cliente"),
+        "receita_total", _ticket(), "vendedores_distintos", "participacao_receita",
+        "ranking_cliente",
         period_growth("id_clientes", MONTH, "receita_total").alias("crescimento_mensal"))

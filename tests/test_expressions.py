@@ -103,3 +103,21 @@ def test_growth_skips_missing_months_and_rank_puts_null_first(spark):
     assert out[(None, 1)].g == (10 - 150) / 150  # NULL month sorts last
     assert out[("2024-03", 2)].k == 1 and out[("2024-03", 1)].k == 2 \
         and out[("2024-03", 3)].k == 2
+
+
+def test_distributed_rank_equals_window_rank(spark):
+    import random
+
+    from carlot.operators.windows import distributed_rank, with_rank, with_share
+
+    rnd = random.Random(7)
+    rows = [(rnd.choice(["2024-01", "2024-02", None]),
+             None if rnd.random() < 0.05 else D(rnd.choice(["1.00", "2.50", "2.50", "9.99"])
+                                                ) * rnd.randint(1, 30), i)
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "m string, r decimal(20,2), i int")
+    want = {r.i: r.k for r in with_rank(df, "m", "r", "k").collect()}
+    got = {r.i: r.k for r in distributed_rank(df, "m", "r", "k", partitions=7).collect()}
+    assert got == want
+    shares = with_share(df, "m", "r", "s").groupBy("m").agg(F.sum("s")).collect()
+    assert all(abs(r[1] - 1.0) < 1e-9 for r in shares)
