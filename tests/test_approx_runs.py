@@ -58,3 +58,17 @@ def test_incremental_run_on_unchanged_extracts_keeps_tables(spark, small_dir):
     after = wh.read("silver", "silver_sales").drop("_run_id", "_processed_at")
     assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
     assert jobs.extract_run_date(spark, small_dir).year >= 2024
+
+
+def test_marts_with_distributed_ranks_equal_window_ranks(spark, small_dir):
+    from carlot.config import Settings
+
+    big = RunContext(settings=Settings(window_max_rows=1))
+    wh = Warehouse.fresh(spark, "test-distributed-ranks")
+    distributed = Layers(spark, small_dir, big, wh, persist={"fact_sales"})
+    distributed.fact()
+    assert distributed.large_fact()
+    plain = Layers(spark, small_dir)
+    for name in ("mart_sales_by_seller", "mart_discount_by_seller", "mart_sales_by_region"):
+        a, b = distributed.mart(name), plain.mart(name)
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
