@@ -79,6 +79,7 @@ class Replay:
     latest: DataFrame        # the target after the last extract: one row per key
     watermarks: list[tuple[dt.datetime, dt.datetime]]  # (extract, its lower bound)
     rounds: int              # scans needed (1 + number of falls of the mark)
+    falls: list[tuple[dt.datetime, dt.datetime]]  # (extract, exact mark after it) per fall
 
 
 def _holders_cover(holders: dict[dt.datetime, list[tuple[int, int]]], value: dt.datetime,
@@ -108,6 +109,7 @@ def replay_high_water_mark(versions: DataFrame, key: str, extract: str, modified
     wm_schema = T.StructType([T.StructField(extract, ts), T.StructField("_w", ts)])
 
     start, mark, rounds = 0, floor, 0
+    falls: list[tuple[dt.datetime, dt.datetime]] = []
     while True:
         rounds += 1
         running = mark
@@ -150,13 +152,14 @@ def replay_high_water_mark(versions: DataFrame, key: str, extract: str, modified
                                 | (F.col("_next") > F.lit(at).cast("timestamp_ntz"))))
                  .agg(F.max(modified)).first()[0])
         mark = floor if exact is None else exact
+        falls.append((at, mark))
         start = fall + 1
 
     accepted = stage(accepted, "replay-accepted")
     latest = (accepted.withColumn("_rank", F.row_number().over(
         Window.partitionBy(key).orderBy(F.col(extract).desc())))
         .where(F.col("_rank") == 1).drop("_rank", "_w"))
-    return Replay(accepted.drop("_w"), latest, list(zip(extracts, bounds)), rounds)
+    return Replay(accepted.drop("_w"), latest, list(zip(extracts, bounds)), rounds, falls)
 
 
 def extracts_after(done: Sequence[dt.datetime], available: Sequence[dt.datetime]) -> list:

@@ -68,10 +68,16 @@ def band_join(df: DataFrame, bands: DataFrame, value: str, lo: str, hi: str) ->
 
 def anti_join(child: DataFrame, parent: DataFrame, child_key: str,
               parent_key: str | None = None) -> DataFrame:
-    """Child rows whose key matches no parent key; a NULL key never matches, so it is kept."""
+    """Child rows whose key matches no parent key; a NULL key never matches, so it is kept.
+
+    Rows with a NULL key skip the join: in a shuffle join they would all hash
+    to one task, however many there are.
+    """
     pk = parent_key or child_key
     parents = parent.select(F.col(pk).alias("_parent_key")).distinct()
-    return child.join(parents, child[child_key] == parents["_parent_key"], "left_anti")
+    keyed = child.where(F.col(child_key).isNotNull())
+    unmatched = keyed.join(parents, keyed[child_key] == parents["_parent_key"], "left_anti")
+    return unmatched.unionByName(child.where(F.col(child_key).isNull()))
 
 
 def one_row_pair(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -51,22 +51,41 @@ def replay_silver_sales(raw_sales: DataFrame, run: RunContext) -> Replay:
                                   _lookback(run))
 
 
-def replay_fact_sales(silver_replay: Replay, run: RunContext) -> Replay:
+def replay_fact_sales(silver_replay: Replay, run: RunContext, max_rounds: int = 20) -> Replay:
     """Which silver versions the fact picks up, replaying its own high-water mark.
 
-    After each extract the fact re-reads silver rows at or after its mark. With
-    dimensions fixed, re-reading a row it already holds changes nothing, so the
-    rows it can newly pick are the ones silver accepted in that extract, unless
-    the fact's mark fell (then older rows could qualify again). A fall makes
-    this shortcut inexact, so it is refused and the stepwise path must be used.
+    After each extract the fact re-reads the silver rows at or after its own
+    mark. With dimensions fixed, re-reading a row it already holds changes
+    nothing, so a version needs to be offered only when silver accepts it, and
+    again right after the fact's mark falls: then every version still current
+    at the next extract and at or above the lowered bound is offered there
+    once more. Offers only grow, so the loop ends; each pass is one replay.
     """
-    replay = replay_high_water_mark(silver_replay.accepted, SALES.key, EXTRACT, MODIFIED,
-                                    _lookback(run))
-    if replay.rounds > 1:
-        raise NotImplementedError(
-            "the fact's high-water mark fell during the replay; process the extracts "
-            "one by one with IncrementalSales instead")
-    return replay
+    lookback = _lookback(run)
+    accepted = silver_replay.accepted
+    current_until = accepted.withColumn("_next", F.lead(EXTRACT).over(
+        Window.partitionBy(SALES.key).orderBy(EXTRACT)))
+    all_extracts = [e for e, _ in silver_replay.watermarks]
+    offers, handled = accepted, set()
+    for _ in range(max_rounds):
+        replay = replay_high_water_mark(offers, SALES.key, EXTRACT, MODIFIED, lookback)
+        pending = [(at, mark) for at, mark in replay.falls if at not in handled]
+        if not pending:
+            return replay
+        for at, mark in pending:
+            handled.add(at)
+            later = [e for e in all_extracts if e > at]
+            if not later:
+                continue
+            nxt = F.lit(later[0]).cast("timestamp_ntz")
+            again = (current_until
+                     .where((F.col(EXTRACT) < nxt)
+                            & (F.col("_next").isNull() | (F.col("_next") > nxt))
+                            & (F.col(MODIFIED) >= F.lit(mark - lookback).cast("timestamp_ntz")))
+                     .drop("_next").withColumn(EXTRACT, nxt))
+            offers = offers.unionByName(again)
+        offers = dedup_latest(offers, [SALES.key, EXTRACT], [F.col(MODIFIED).desc()])
+    raise RuntimeError(f"the fact replay did not settle within {max_rounds} passes")
 
 
 def silver_rows(latest: DataFrame) -> DataFrame:

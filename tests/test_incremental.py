@@ -94,7 +94,7 @@ def _rows(df) -> set:
     return {tuple(r) for r in df.select(*OUT).collect()}
 
 
-@pytest.mark.parametrize("seed", range(12))
+@pytest.mark.parametrize("seed", range(16))
 def test_replay_matches_brute_force(spark, seed):
     rows = random_extracts(seed)
     raw = spark.createDataFrame(rows, SCHEMA)
@@ -102,10 +102,7 @@ def test_replay_matches_brute_force(spark, seed):
     run = RunContext()
     silver = I.replay_silver_sales(raw, run)
     assert _rows(silver.latest) == set(want_silver.values())
-    try:
-        fact = I.replay_fact_sales(silver, run)
-    except NotImplementedError:
-        return
+    fact = I.replay_fact_sales(silver, run)
     assert _rows(fact.latest) == set(want_fact.values())
 
 
@@ -120,10 +117,28 @@ def test_replay_when_the_high_water_mark_falls(spark):
     ]
     raw = spark.createDataFrame(rows, SCHEMA)
     silver = I.replay_silver_sales(raw, RunContext())
-    want, _ = brute_force(rows)
+    want, want_fact = brute_force(rows)
     assert silver.rounds == 2
     assert _rows(silver.latest) == set(want.values())
     assert 3 in want  # the fall let the third sale in
+    fact = I.replay_fact_sales(silver, RunContext())
+    assert fact.falls  # the fact's own mark fell too
+    assert _rows(fact.latest) == set(want_fact.values())
+
+
+def test_fact_picks_an_older_current_row_after_its_mark_falls(spark):
+    t = dt.datetime(2024, 1, 1, 10)
+    e1, e2, e3 = (dt.datetime(2024, 1, 2, h) for h in (1, 2, 3))
+    rows = [
+        (1, 1, 1, 1, 1, Decimal("1"), t, t, None, e1),
+        (2, 1, 1, 1, 1, Decimal("1"), t, t - dt.timedelta(minutes=9), None, e1),
+        (1, 1, 1, 1, 1, Decimal("2"), t, t - dt.timedelta(minutes=4), None, e2),
+        (3, 1, 1, 1, 1, Decimal("3"), t, t - dt.timedelta(minutes=30), None, e3),
+    ]
+    silver = I.replay_silver_sales(spark.createDataFrame(rows, SCHEMA), RunContext())
+    want_silver, want_fact = brute_force(rows)
+    assert _rows(silver.latest) == set(want_silver.values())
+    assert _rows(I.replay_fact_sales(silver, RunContext()).latest) == set(want_fact.values())
 
 
 def test_stepwise_daily_processing_matches_and_resumes(spark, tmp_path_factory):
