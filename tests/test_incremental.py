@@ -175,3 +175,20 @@ def _layers(spark, wh):
     for name, (schema, data) in dims.items():
         lay.put(name, spark.createDataFrame(data, schema))
     return lay
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_replay_matches_brute_force_on_whole_tables(spark, small_dir, odd_dir, which):
+    import pyarrow.parquet as pq
+
+    folder = small_dir if which == "small" else odd_dir
+    table = pq.read_table(f"{folder}/vendas.parquet").select(
+        ["id_vendas", "id_veiculos", "id_concessionarias", "id_vendedores", "id_clientes",
+         "valor_pago", "data_venda", "data_inclusao", "data_atualizacao", "_loaded_at"])
+    rows = [tuple(r.values()) for r in table.to_pylist()]
+    want_silver, want_fact = brute_force(rows)
+    raw = spark.read.parquet(f"{folder}/vendas.parquet")
+    silver = I.replay_silver_sales(raw, RunContext())
+    assert _rows(silver.latest) == set(want_silver.values())
+    fact = I.replay_fact_sales(silver, RunContext())
+    assert _rows(fact.latest) == set(want_fact.values())
