@@ -23,9 +23,7 @@ The result is exact in every case, and costs one extra round per fall.
 
 from __future__ import annotations
 
-import bisect
 import datetime as dt
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -161,10 +159,3 @@ def replay_high_water_mark(versions: DataFrame, key: str, extract: str, modified
         .where(F.col("_rank") == 1).drop("_rank", "_w"))
     return Replay(accepted.drop("_w"), latest, list(zip(extracts, bounds)), rounds, falls)
 
-
-def extracts_after(done: Sequence[dt.datetime], available: Sequence[dt.datetime]) -> list:
-    """Extracts still to process, in order: those later than the last one done."""
-    ordered = sorted(available)
-    if not done:
-        return ordered
-    return ordered[bisect.bisect_right(ordered, max(done)):]

@@ -40,11 +40,6 @@ def period_growth(entity: str | Sequence[str] | None, period: str, measure: str)
     return percentage_change(F.col(measure), F.lag(measure).over(w))
 
 
-def share_of_period(period: str, measure: str) -> Column:
-    """``measure`` over the period's total as a window (for small inputs)."""
-    return safe_divide(F.col(measure), F.sum(measure).over(Window.partitionBy(period)))
-
-
 def with_share(df: DataFrame, period: str, measure: str, alias: str) -> DataFrame:
     """Add ``measure`` over its period's total; NULL when that total is NULL or 0.
 

@@ -100,10 +100,6 @@ SPECS: dict[str, SilverSpec] = {
          "data_venda", "data_inclusao")),
 }
 
-# Table name used by the source layer, per silver table.
-SOURCE_OF = {spec.name: spec.source for spec in SPECS.values()}
-
-
 def clean_rows(raw: DataFrame, spec: SilverSpec, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned, typed rows with their modification time; rows without a key dropped.
 
@@ -155,7 +151,3 @@ def stamp(df: DataFrame, run: RunContext) -> DataFrame:
         PROCESSED_AT: F.lit(run.started_at).cast("timestamp"),
     })
 
-
-def unstamped(df: DataFrame) -> DataFrame:
-    """Drop the run stamps, leaving the table's business columns."""
-    return df.drop(RUN_ID, PROCESSED_AT)

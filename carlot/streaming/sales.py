@@ -155,7 +155,6 @@ def run_latest_sales(stream: DataFrame, table: ChangeLog, checkpoint: str) -> No
 
 # -- monthly revenue with retractions ---------------------------------------------
 
-MONTH_COLUMNS = ["ano_mes", "quantidade_vendas", "receita_total"]
 ID_STATE = ["id_vendas", "ano_mes_venda", "valor_pago"]
 
 
