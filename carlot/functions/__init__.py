@@ -12,6 +12,7 @@ from carlot.functions.expressions import (
     month_bucket,
     normalize_text,
     normalize_upper,
+    ntz,
     null_default_abs_diff,
     percentage_change,
     safe_divide,
@@ -23,7 +24,7 @@ from carlot.functions.expressions import (
 __all__ = [
     "classify_discount", "composite_text_key", "day_limit", "mean_of",
     "minutes_before", "modified_at", "modified_since", "money_cast",
-    "month_bucket", "normalize_text", "normalize_upper", "null_default_abs_diff",
+    "month_bucket", "normalize_text", "normalize_upper", "ntz", "null_default_abs_diff",
     "percentage_change", "safe_divide", "safe_trim", "standardize_type",
     "surrogate_key",
 ]

@@ -27,6 +27,17 @@ SURROGATE_NULL = "_dbt_utils_surrogate_key_null_"
 MONEY = "decimal(10,2)"
 
 
+def ntz(value: dt.datetime | None) -> Column:
+    """A ``timestamp_ntz`` literal with exactly this wall-clock time.
+
+    Built from ISO text, so neither the Python process's zone nor the
+    session zone shifts it (a plain ``lit(datetime)`` goes through both).
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -59,7 +70,7 @@ def standardize_type(c: ColumnOrName) -> Column:
 def modified_at(created: ColumnOrName = "data_inclusao",
                 updated: ColumnOrName = "data_atualizacao") -> Column:
     """Later of the two timestamps, a NULL counting as 1900-01-01. Never NULL."""
-    floor = F.lit(EPOCH_1900).cast("timestamp_ntz")
+    floor = ntz(EPOCH_1900)
     return F.greatest(F.coalesce(_col(created), floor), F.coalesce(_col(updated), floor))
 
 
@@ -70,7 +81,7 @@ def modified_since(bound: dt.datetime, created: ColumnOrName = "data_inclusao",
     ``greatest`` hides the columns from the scan's filter pushdown, while the
     equivalent disjunction does not. Valid whenever ``bound`` is after 1900-01-01.
     """
-    lit = F.lit(bound).cast("timestamp_ntz")
+    lit = ntz(bound)
     if bound <= EPOCH_1900:
         return modified_at(created, updated) >= lit
     return (_col(created) >= lit) | (_col(updated) >= lit)
@@ -160,7 +171,7 @@ __all__ = [
     "ASCII_WHITESPACE_RUN", "EPOCH_1900", "MONEY", "SURROGATE_NULL",
     "classify_discount", "composite_text_key", "day_limit", "mean_of",
     "minutes_before", "modified_at", "modified_since", "money_cast",
-    "month_bucket", "normalize_text", "normalize_upper", "null_default_abs_diff",
+    "month_bucket", "normalize_text", "normalize_upper", "ntz", "null_default_abs_diff",
     "percentage_change", "safe_divide", "safe_trim", "standardize_type",
     "surrogate_key",
 ]

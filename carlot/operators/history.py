@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carlot.functions import ntz
+
 VALID_FROM, VALID_TO, SNAPSHOT_ID = "valid_from", "valid_to", "snapshot_id"
 
 
@@ -57,11 +59,11 @@ def apply_snapshot(history: DataFrame | None, current: DataFrame, key: str,
                    tracked: Sequence[str], columns: Sequence[str],
                    at: dt.datetime) -> DataFrame:
     """History after one landed list ``current`` arrives at time ``at``."""
-    at_lit = F.lit(at).cast("timestamp_ntz")
+    at_lit = ntz(at)
     cur = current.select(*columns).dropDuplicates([key])
     if history is None:
         return _finish(cur.withColumns({VALID_FROM: at_lit,
-                                        VALID_TO: F.lit(None).cast("timestamp_ntz")}),
+                                        VALID_TO: ntz(None)}),
                        key, columns)
     hist = history.select(*columns, VALID_FROM, VALID_TO)
     open_ = hist.where(F.col(VALID_TO).isNull()).select(
@@ -76,5 +78,5 @@ def apply_snapshot(history: DataFrame | None, current: DataFrame, key: str,
                          F.when(F.col("_close_key").isNotNull(), at_lit)
                          .otherwise(F.col(VALID_TO)).alias(VALID_TO))
     new = opening.select(*columns, at_lit.alias(VALID_FROM),
-                         F.lit(None).cast("timestamp_ntz").alias(VALID_TO))
+                         ntz(None).alias(VALID_TO))
     return _finish(kept.unionByName(new), key, columns)

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carlot.functions.expressions import EPOCH_1900
+from carlot.functions.expressions import EPOCH_1900, ntz
 from carlot.sources.storage import stage
 
 # Stands for "still current" when a version has no later accepted version.
@@ -57,7 +57,7 @@ def watermark_filter(batch: DataFrame, target: DataFrame | None, modified: str,
     bound = high_water_mark(target, modified) - lookback
     if row_filter is not None:
         return batch.where(row_filter(bound))
-    return batch.where(F.col(modified) >= F.lit(bound).cast("timestamp_ntz"))
+    return batch.where(F.col(modified) >= ntz(bound))
 
 
 def upsert(target: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
@@ -131,7 +131,7 @@ def replay_high_water_mark(versions: DataFrame, key: str, extract: str, modified
         # Rows holding a step's maximum, reduced on the executors to the longest
         # validity per (value, first extract): at most one row per extract reaches
         # the driver however many rows tie on a timestamp.
-        open_end = F.lit(OPEN_END).cast("timestamp_ntz")
+        open_end = ntz(OPEN_END)
         rows = (chain.join(F.broadcast(vdf), chain[modified] == vdf["_v"])
                 .groupBy(modified, extract)
                 .agg(F.max(F.coalesce(F.col("_next"), open_end)).alias("_end"))
@@ -145,9 +145,9 @@ def replay_high_water_mark(versions: DataFrame, key: str, extract: str, modified
         if fall is None:
             break
         at = extracts[fall]
-        exact = (chain.where((F.col(extract) <= F.lit(at).cast("timestamp_ntz"))
+        exact = (chain.where((F.col(extract) <= ntz(at))
                              & (F.col("_next").isNull()
-                                | (F.col("_next") > F.lit(at).cast("timestamp_ntz"))))
+                                | (F.col("_next") > ntz(at))))
                  .agg(F.max(modified)).first()[0])
         mark = floor if exact is None else exact
         falls.append((at, mark))

@@ -20,7 +20,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carlot.functions import day_limit
+from carlot.functions import day_limit, ntz
 from carlot.operators.joins import sized_broadcast
 
 ERROR, WARN = "error", "warn"
@@ -121,7 +121,7 @@ def not_far_future(table: str, col: str, today: dt.date, days: int = 1,
     """Values later than midnight at the start of ``today + days``."""
     limit = day_limit(today, days)
     return Check(table, f"not_far_future_date:{col}", severity,
-                 predicate=lambda: _c(col) > F.lit(limit).cast("timestamp_ntz"))
+                 predicate=lambda: _c(col) > ntz(limit))
 
 
 def must_be_empty(table: str, severity: str = ERROR) -> Check:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carlot.config import RunContext
-from carlot.functions import modified_since
+from carlot.functions import modified_since, ntz
 from carlot.operators.dedup import dedup_latest, version_order
 from carlot.operators.incremental import Replay, replay_high_water_mark, upsert, \
     watermark_filter
@@ -77,11 +77,11 @@ def replay_fact_sales(silver_replay: Replay, run: RunContext, max_rounds: int =
             later = [e for e in all_extracts if e > at]
             if not later:
                 continue
-            nxt = F.lit(later[0]).cast("timestamp_ntz")
+            nxt = ntz(later[0])
             again = (current_until
                      .where((F.col(EXTRACT) < nxt)
                             & (F.col("_next").isNull() | (F.col("_next") > nxt))
-                            & (F.col(MODIFIED) >= F.lit(mark - lookback).cast("timestamp_ntz")))
+                            & (F.col(MODIFIED) >= ntz(mark - lookback)))
                      .drop("_next").withColumn(EXTRACT, nxt))
             offers = offers.unionByName(again)
         offers = dedup_latest(offers, [SALES.key, EXTRACT], [F.col(MODIFIED).desc()])
@@ -177,7 +177,7 @@ class IncrementalSales:
         last = max(done) if done else None
         todo = [e for e in available if last is None or e > last]
         for e in todo:
-            self.process(raw_sales.where(F.col(EXTRACT) == F.lit(e).cast("timestamp_ntz")), e)
+            self.process(raw_sales.where(F.col(EXTRACT) == ntz(e)), e)
         return len(todo)
 
     def silver(self) -> DataFrame:

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carlot.functions import day_limit
+from carlot.functions import day_limit, ntz
 
 
 def latest_month_top_sellers(seller_mart: DataFrame, k: int = 3) -> DataFrame:
@@ -38,7 +38,7 @@ def future_dated_sales(sales: DataFrame, today: dt.date, days: int = 1) -> DataF
     A modification time in the future holds the incremental high-water mark
     there and blocks every later row, so both columns are reported.
     """
-    limit = F.lit(day_limit(today, days)).cast("timestamp_ntz")
+    limit = ntz(day_limit(today, days))
     checked = sales.select(
         "id_vendas",
         F.explode(F.array(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carlot.config import RunContext
-from carlot.functions import modified_since
+from carlot.functions import modified_since, ntz
 from carlot.operators import history as H
 from carlot.operators import quality as Q
 from carlot.operators.incremental import upsert, watermark_filter
@@ -160,7 +160,7 @@ class WarehouseRun:
         else:
             history = self.wh.read("snapshots", "price_band_history")
             for at in new:
-                current = landed.where(F.col("_loaded_at") == F.lit(at).cast("timestamp_ntz"))
+                current = landed.where(F.col("_loaded_at") == ntz(at))
                 history = H.apply_snapshot(history, current, "segmento", BAND_TRACKED,
                                            BAND_COLUMNS, at)
         stored = self.wh.write("snapshots", "price_band_history", history,

@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carlot.functions import ntz
 from carlot.sources.storage import Warehouse
 from carlot.sources.tables import (
     LOOKUP_KEYS,
@@ -35,7 +36,7 @@ def stamp_loaded_at(df: DataFrame, at: dt.datetime) -> DataFrame:
     """Add ``_loaded_at = at`` unless the extract already carries it."""
     if LOADED_AT in df.columns:
         return df
-    return df.withColumn(LOADED_AT, F.lit(at).cast("timestamp_ntz"))
+    return df.withColumn(LOADED_AT, ntz(at))
 
 
 def ingest_bronze(spark: SparkSession, source_dir: str | None, warehouse: Warehouse,

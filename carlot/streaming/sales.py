@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from carlot.functions import ntz
 from carlot.operators.joins import sized_broadcast
 from carlot.plans.audits import ORPHAN_LINKS
 from carlot.plans.silver import MODIFIED, SPECS, clean_rows, output_columns
@@ -57,7 +58,7 @@ def read_sales_stream(spark: SparkSession, path: str, files_per_batch: int = 1)
 
 
 def _micros(c: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ).cast("timestamp_ntz"), c)
+    return F.timestamp_diff("MICROSECOND", ntz(_EPOCH_NTZ), c)
 
 
 def version_key() -> Column:

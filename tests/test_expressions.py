@@ -121,3 +121,15 @@ def test_distributed_rank_equals_window_rank(spark):
     assert got == want
     shares = with_share(df, "m", "r", "s").groupBy("m").agg(F.sum("s")).collect()
     assert all(abs(r[1] - 1.0) < 1e-9 for r in shares)
+
+
+def test_ntz_literals_keep_wall_time_in_any_session_zone(spark):
+    from carlot.functions import ntz
+
+    t = dt.datetime(2024, 3, 10, 2, 30, 0, 123456)  # a daylight-saving gap in some zones
+    for zone in ("UTC", "America/Sao_Paulo", "America/New_York", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            assert spark.range(1).select(ntz(t)).first()[0] == t
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
