@@ -192,3 +192,33 @@ def test_replay_matches_brute_force_on_whole_tables(spark, small_dir, odd_dir, w
     assert _rows(silver.latest) == set(want_silver.values())
     fact = I.replay_fact_sales(silver, RunContext())
     assert _rows(fact.latest) == set(want_fact.values())
+
+
+def test_missed_late_sales_and_replay_summary_match_the_simulation(spark, small_dir):
+    import pyarrow.parquet as pq
+
+    from carlot.plans import jobs
+
+    table = pq.read_table(f"{small_dir}/vendas.parquet").select(
+        ["id_vendas", "id_veiculos", "id_concessionarias", "id_vendedores", "id_clientes",
+         "valor_pago", "data_venda", "data_inclusao", "data_atualizacao", "_loaded_at"])
+    rows = [tuple(r.values()) for r in table.to_pylist()]
+    want_silver, want_fact = brute_force(rows)
+    full = {}
+    for r in sorted((r for r in rows if r[0] is not None), key=_order_key):
+        full.setdefault(r[0], _row_out(r))
+    compared = (5, 1, 2, 3, 4, 6, 9)  # amount, the four references, sale time, modified
+    want = {}
+    for k, row in full.items():
+        inc = want_silver.get(k)
+        if inc is None:
+            want[k] = ("ausente", row[9], None)
+        elif any(row[i] != inc[i] for i in compared):
+            want[k] = ("desatualizada", row[9], inc[9])
+    got = {r.id_vendas: (r.situacao, r.modificado_completo, r.modificado_incremental)
+           for r in jobs.missed_late_sales(spark, small_dir).collect()}
+    assert got == want
+    summary = jobs.daily_run_replay(spark, small_dir).orderBy("extracao").collect()
+    assert summary[-1].vendas_silver == len(want_silver)
+    assert summary[-1].vendas_fato == len(want_fact)
+    assert len(summary) == len({r[9] for r in rows if r[0] is not None})
