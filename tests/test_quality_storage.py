@@ -101,3 +101,48 @@ def test_month_partitioned_fact_reads_back_the_same(spark, small_dir):
     got = partitioned.fact()
     assert got.columns == plain.columns
     assert got.exceptAll(plain).isEmpty() and plain.exceptAll(got).isEmpty()
+
+
+def test_ingest_fails_on_a_missing_table_and_keeps_earlier_ones(spark, small_dir, tmp_path):
+    import datetime as dt
+    import shutil
+
+    from carlot.sources.bronze import ingest_bronze
+
+    source = tmp_path / "extracts"
+    source.mkdir()
+    shutil.copy(f"{small_dir}/estados.parquet", source / "estados.parquet")
+    shutil.copy(f"{small_dir}/costumer.parquet", source / "costumer.parquet")
+    wh = Warehouse.fresh(spark, "test-ingest")
+    at = dt.datetime(2025, 1, 1, 7)
+    with pytest.raises(Exception, match="(?i)path|exist"):
+        ingest_bronze(spark, str(source), wh, at, tables=("estados", "cidades"))
+    assert wh.latest("bronze", "estados").rows > 0
+    assert wh.read_or_none("bronze", "cidades") is None
+    report = ingest_bronze(spark, str(source), wh, at, tables=("estados", "costumer")).collect()
+    stamped = wh.read("bronze", "costumer")
+    assert {r.tabela for r in report} == {"estados", "costumer"}
+    assert stamped.where(stamped["_loaded_at"] != at).count() == 0  # added where missing
+
+
+def test_lookup_with_repeated_keys_stops_the_load(spark, small_dir, tmp_path):
+    import shutil
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from carlot.sources.bronze import InvalidLookup, load_lookups
+
+    source = tmp_path / "lookups"
+    source.mkdir()
+    for name in ("segmentos_veiculos", "tipos_veiculos"):
+        shutil.copy(f"{small_dir}/{name}.parquet", source / f"{name}.parquet")
+    regions = pq.read_table(f"{small_dir}/regioes_estados.parquet")
+    # made-up defect: the first region row landed twice
+    pq.write_table(pa.concat_tables([regions, regions.slice(0, 1)]),
+                   source / "regioes_estados.parquet")
+    with pytest.raises(InvalidLookup, match="regioes_estados"):
+        load_lookups(spark, str(source))
+    _, report = load_lookups(spark, str(source), strict=False)
+    got = {r.lookup: r.chaves_repetidas for r in report.collect()}
+    assert got == {"regioes_estados": 1, "segmentos_veiculos": 0, "tipos_veiculos": 0}
