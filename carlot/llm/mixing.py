@@ -182,7 +182,9 @@ def mix_plan(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFram
     pieces = placed.select(*row, F.explode_outer(blocks).alias("block"))
     start = F.greatest(F.lit(0), F.col("block") * words - F.col("position"))
     length = F.least("size", (F.col("block") + 1) * words - F.col("position")) - start
-    pieces = pieces.join(_drawn_blocks(sized, sources, settings), ["source_no", "block"], "left")
+    # Spark takes the drawn blocks for a few rows, as they come from shard numbers: never broadcast them.
+    drawn = _drawn_blocks(sized, sources, settings).hint("merge")
+    pieces = pieces.join(drawn, ["source_no", "block"], "left")
     piece = F.when(F.col("times") > 0, F.struct(start.alias("start"), length.alias("length"), "times"))
     return (pieces.groupBy(*row).agg(F.coalesce(F.sum(length * F.col("times")), F.lit(0)).alias("taken"),
                                      F.sort_array(F.collect_list(piece)).alias("pieces"))
