@@ -71,9 +71,9 @@ def latent_space(benchmark: DataFrame, weights: np.ndarray) -> np.ndarray:
     """Term vectors of the latent space: the leading right singular vectors of the benchmark's
     TF-IDF passages, by randomised subspace iteration."""
     dimensions = range(N_DIMENSIONS)
-    basis = np.random.default_rng(5).standard_normal((N_TERMS, N_DIMENSIONS))
+    basis = np.random.default_rng(5).standard_normal((N_TERMS, N_DIMENSIONS), np.float32)
     for _ in range(ROUNDS):
-        shared = benchmark.sparkSession.sparkContext.broadcast(basis.astype(np.float32))
+        shared = benchmark.sparkSession.sparkContext.broadcast(basis)
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out, used = np.zeros((N_TERMS, N_DIMENSIONS), np.float32), np.zeros(N_TERMS, bool)
@@ -91,12 +91,12 @@ def latent_space(benchmark: DataFrame, weights: np.ndarray) -> np.ndarray:
 
         sums = (benchmark.select("text").mapInArrow(multiply, "term long, row array<float>").groupBy("term")
                 .agg(F.array(*(F.sum(F.col("row")[i]) for i in dimensions)).alias("row")).toPandas())
-        product = np.zeros((N_TERMS, N_DIMENSIONS))
-        if len(sums):
-            product[sums["term"]] = np.stack(sums["row"])
-        basis, _ = np.linalg.qr(product)
-        basis[~product.any(axis=1)] = 0
-    return basis.astype(np.float32)
+        shared.unpersist()
+        basis = np.zeros((N_TERMS, N_DIMENSIONS), np.float32)
+        if len(sums):  # only terms of the benchmark have a place in its space
+            directions, _ = np.linalg.qr(np.stack(sums["row"]))
+            basis[sums["term"], :directions.shape[1]] = directions
+    return basis
 
 
 def common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
