@@ -11,6 +11,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,9 @@ from carlot.sources.storage import shared_root
 
 # Tokens per chunk, before the document that passes this number ends.
 CHUNK_TOKENS = 1 << 18
-# Distinct words whose tokens a worker remembers before it starts afresh.
-KNOWN_WORDS = 600_000
+# Distinct words whose tokens a worker remembers before it drops the later ones; each takes
+# about 180 bytes.
+KNOWN_WORDS = 2_000_000
 
 FILE_SCHEMA = ("part int, before long, n_tokens long, doc_ids array<long>, lengths array<long>, "
                "words binary, offsets binary, escaped binary")
@@ -37,40 +39,62 @@ class WordEncoder:
     are those of its words in turn.
     """
 
+    # Stands between new words, which are encoded many at a time.
+    MARK = "\x02"
+
     def __init__(self, tokenizer_json: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._forget()
-
-    def _forget(self) -> None:
+        if hasattr(self.tokenizer.model, "_resize_cache"):
+            self.tokenizer.model._resize_cache(0)  # no word comes here twice
+        mark = self._tokens([self.MARK])[0]
+        self.mark = int(mark[0]) if len(mark) == 1 else None
         self.known: dict[bytes, int] = {}
         self.ids, self.starts, self.lengths = (np.zeros(0, t) for t in (np.uint32, np.int64, np.int64))
 
+    def _tokens(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _forget(self) -> None:
+        """Keep only the words learned first, which are the commonest."""
+        self.known = dict(islice(self.known.items(), KNOWN_WORDS // 4))
+        self.starts, self.lengths = self.starts[:len(self.known)], self.lengths[:len(self.known)]
+        self.ids = self.ids[:int(self.lengths.sum())]
+
     def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        lengths = np.array([len(e.ids) for e in found], np.int64)
-        starts = len(self.ids) + np.cumsum(lengths) - lengths
-        self.ids = np.concatenate([self.ids, *(np.array(e.ids, np.uint32) for e in found)])
-        self.starts = np.concatenate([self.starts, starts])
+        """Add new words, of which none holds the mark or there is only one."""
+        if len(words) > 1 and self.mark is not None:
+            joined = [f" {self.MARK} ".join(w.decode() for w in words[i:i + 500]) for i in range(0, len(words), 500)]
+            found = np.concatenate([np.append(t, np.uint32(self.mark)) for t in self._tokens(joined)])
+            marks = np.flatnonzero(found == self.mark)
+            ids, lengths = np.delete(found, marks), np.diff(marks, prepend=-1) - 1
+        else:
+            found = self._tokens([w.decode() for w in words])
+            ids, lengths = np.concatenate(found), np.array([len(t) for t in found], np.int64)
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
+        self.ids = np.concatenate([self.ids, ids])
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
 
-    def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts in one array, each text closed by ``end_id``, and their lengths."""
+    def encode(self, texts: list[bytes | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of UTF-8 texts in one array, each text closed by ``end_id``, and their lengths."""
         if len(self.known) > KNOWN_WORDS:
             self._forget()
-        words = [(t or "").encode().split() for t in texts]
-        new = list({w for ws in words for w in ws if w not in self.known})
-        if new:
-            self._learn(new)
-        counts = np.array([len(w) for w in words], np.int64)
-        index = np.fromiter((self.known[w] for ws in words for w in ws), np.int64, int(counts.sum()))
+        split = [(t or b"").split() for t in texts]
+        words = list(chain.from_iterable(split))
+        index = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        unseen = [words[i] for i in np.flatnonzero(index < 0)]
+        new, mark = dict.fromkeys(unseen), self.MARK.encode()
+        for group in ([w for w in new if mark not in w], *([w] for w in new if mark in w)):
+            if group:
+                self._learn(group)
+        index[index < 0] = [self.known[w] for w in unseen]
         sizes = self.lengths[index]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         source = np.repeat(self.starts[index] - ends[:-1], sizes) + np.arange(ends[-1])
-        text_ends = ends[np.cumsum(counts)]
+        text_ends = ends[np.cumsum([len(w) for w in split])]
         return np.insert(self.ids[source], text_ends, end_id), np.diff(text_ends, prepend=0) + 1
 
 
@@ -109,9 +133,9 @@ def _chunks(batches: Iterator[pa.RecordBatch], encoder: WordEncoder,
             end_id: int) -> Iterator[tuple[np.ndarray, list, list]]:
     ids, lengths, doc_ids = [], [], []
     for batch in batches:
-        for low in range(0, len(batch), 256):
-            part = batch.slice(low, 256)
-            own, sizes = encoder.encode(part["text"].to_pylist(), end_id)
+        for low in range(0, len(batch), 512):
+            part = batch.slice(low, 512)
+            own, sizes = encoder.encode(part["text"].cast(pa.binary()).to_pylist(), end_id)
             ids.append(own)
             lengths += sizes.tolist()
             doc_ids += part["doc_id"].to_pylist()
