@@ -23,16 +23,6 @@ class Settings:
     # Accepted range of revenue shares (a little slack above 1 for rounding).
     share_min: float = 0.0
     share_max: float = 1.0001
-    # Dimensions at or below this many rows are broadcast to the big side.
-    broadcast_max_rows: int = 2_000_000
-    # The fact is written partitioned by sale month once it reaches this many
-    # rows; below that, month folders would only hold many tiny files.
-    partition_min_rows: int = 20_000_000
-    # Above this many fact rows, monthly ranks run distributed rather than as one
-    # window task per month.
-    window_max_rows: int = 50_000_000
-    # Target rows per file of a month partition of the fact.
-    rows_per_file: int = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -41,7 +31,7 @@ class RunContext:
 
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     started_at: dt.datetime = field(
-        default_factory=lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        default_factory=lambda: dt.datetime.now(dt.timezone.utc)
     )
     today: dt.date | None = None
     settings: Settings = field(default_factory=Settings)

@@ -1,9 +1,7 @@
 """Join shapes used by the warehouse.
 
-Broadcasts are only hinted for sides whose size is bounded and checked; every
-other join is left to Catalyst and adaptive execution, which turns a shuffle
-join into a broadcast at run time when a side turns out small and splits
-skewed partitions when a key is hot.
+No join is hinted: adaptive execution turns a shuffle join into a broadcast when
+a side turns out small, and splits skewed partitions when a key is hot.
 """
 
 from __future__ import annotations
@@ -14,15 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    Meant for dimension tables already on disk, where counting is a cheap
-    metadata-only scan; a larger side is left to a shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def lookup_join(df: DataFrame, dim: DataFrame, on: str | Sequence[str] | Column,
                 how: str = "left") -> DataFrame:
     """Left equi-join: unmatched rows stay, with NULL attributes."""
@@ -59,11 +48,10 @@ def band_join(df: DataFrame, bands: DataFrame, value: str, lo: str, hi: str) ->
     """Left range join: ``lo <= value <= hi``, a NULL ``hi`` meaning no upper limit.
 
     No band (or a NULL value) gives one row with NULL band columns; overlapping
-    bands give one row each. The band list is a checked, bounded lookup, so it
-    is broadcast and the join runs as a broadcast nested loop over each task.
+    bands give one row each.
     """
     cond = (df[value] >= bands[lo]) & (bands[hi].isNull() | (df[value] <= bands[hi]))
-    return df.join(F.broadcast(bands), cond, "left")
+    return df.join(bands, cond, "left")
 
 
 def anti_join(child: DataFrame, parent: DataFrame, child_key: str,

@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carlot.functions import day_limit, ntz
-from carlot.operators.joins import sized_broadcast
 
 ERROR, WARN = "error", "warn"
 RESULT_COLUMNS = ["tabela", "verificacao", "falhas", "severidade", "status"]
@@ -140,13 +139,11 @@ def _status(falhas: Column, severity: Column) -> Column:
             .otherwise(F.lit("fail")))
 
 
-def run_checks(tables: dict[str, DataFrame], checks: Sequence[Check],
-               broadcast_max_rows: int = 2_000_000) -> DataFrame:
+def run_checks(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check: tabela, verificacao, falhas, severidade, status.
 
     Row-level and relationship checks of a table share one scan: each parent's
-    key set is left-joined (broadcast when it has at most ``broadcast_max_rows``
-    keys, so the checked table is not shuffled) and one ``agg`` of ``count_if``
+    key set is left-joined and one ``agg`` of ``count_if``
     columns counts every rule. Uniqueness and must-be-empty checks are counted
     one by one. The result is lazy.
     """
@@ -170,8 +167,8 @@ def run_checks(tables: dict[str, DataFrame], checks: Sequence[Check],
                 rules.append(chk.predicate())
                 continue
             col, parent, field = chk.reference
-            keys = sized_broadcast(parent.select(F.col(field).alias(f"_key{i}")).distinct()
-                                   .withColumn(f"_hit{i}", F.lit(True)), broadcast_max_rows)
+            keys = (parent.select(F.col(field).alias(f"_key{i}")).distinct()
+                    .withColumn(f"_hit{i}", F.lit(True)))
             df = df.join(keys, df[col] == keys[f"_key{i}"], "left")
             rules.append(F.col(col).isNotNull() & F.col(f"_hit{i}").isNull())
         counts = df.agg(*[F.count_if(rule).alias(f"_c{i}") for i, rule in enumerate(rules)])

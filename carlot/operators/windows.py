@@ -3,9 +3,8 @@
 All of them run after aggregation, so they see one row per entity and period
 rather than raw sales. Growth windows are partitioned by entity (a handful of
 periods each). A period can hold a number of entities that grows with the
-data, so shares join back a per-period total, winners are picked by an
-aggregate, and ranks can run as a range-partitioned distributed rank instead
-of one window task per period.
+data, so winners are picked by an aggregate, and customers, who are many, are
+ranked and given their share without one task per period.
 """
 
 from __future__ import annotations
@@ -43,9 +42,19 @@ def period_growth(entity: str | Sequence[str] | None, period: str, measure: str)
 def with_share(df: DataFrame, period: str, measure: str, alias: str) -> DataFrame:
     """Add ``measure`` over its period's total; NULL when that total is NULL or 0.
 
-    Totals are one row per period, aggregated with partial sums and broadcast
-    back, so no task ever holds a whole period.
+    One task sums a period, as for :func:`with_rank`.
     """
+    total = F.sum(measure).over(Window.partitionBy(period))
+    return df.withColumn(alias, safe_divide(F.col(measure), total))
+
+
+def distributed_share(df: DataFrame, period: str, measure: str, alias: str) -> DataFrame:
+    """:func:`with_share` without gathering a period into one task.
+
+    The rows are stored once; one total per period is aggregated from them with partial
+    sums and joined back.
+    """
+    df = stage(df, "share")
     totals = df.groupBy(period).agg(F.sum(measure).alias("_period_total"))
     totals = totals.withColumnRenamed(period, "_period")
     joined = df.join(F.broadcast(totals), df[period].eqNullSafe(totals["_period"]), "left")
@@ -53,14 +62,12 @@ def with_share(df: DataFrame, period: str, measure: str, alias: str) -> DataFram
         .drop("_period", "_period_total")
 
 
-def with_rank(df: DataFrame, period: str, measure: str, alias: str,
-              distributed: bool = False) -> DataFrame:
+def with_rank(df: DataFrame, period: str, measure: str, alias: str) -> DataFrame:
     """Add the rank by ``measure`` descending within the period (NULLs first, gaps after ties).
 
-    ``distributed`` selects :func:`distributed_rank`, for periods too large for one task.
+    One task ranks a period: for sellers, dealerships and regions. Customers are too many
+    and use :func:`distributed_rank`.
     """
-    if distributed:
-        return distributed_rank(df, period, measure, alias)
     return df.withColumn(alias, rank_in_period(period, measure))
 
 

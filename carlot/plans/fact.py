@@ -3,8 +3,7 @@
 The fact stores natural keys, the vehicle's list price, type and segment, the
 selling dealership's geography, and discount measures. Joins are all left
 joins from the sales side, so no sale is lost to a missing dimension row.
-Small sides (vehicles, dealership geography, regions, segments) are broadcast
-only after their row count is checked; sales are never shuffled for them.
+Adaptive execution broadcasts the sides that turn out small.
 """
 
 from __future__ import annotations
@@ -12,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carlot.config import Settings
 from carlot.functions import classify_discount, safe_divide
-from carlot.operators.joins import flatten_hierarchy, sized_broadcast
+from carlot.operators.joins import flatten_hierarchy
 
 FACT_COLUMNS = [
     "id_vendas", "id_veiculos", "id_vendedores", "id_clientes", "id_concessionarias",
@@ -24,6 +22,8 @@ FACT_COLUMNS = [
     "data_inclusao", "data_atualizacao", "_source_modified_at",
 ]
 
+FACT_PARTITIONS = ["ano_mes_venda"]
+
 SALE_COLUMNS = ["id_vendas", "id_veiculos", "id_concessionarias", "id_vendedores",
                 "id_clientes", "valor_pago", "data_venda", "ano_mes_venda", "data_inclusao",
                 "data_atualizacao", "_source_modified_at"]
@@ -41,16 +41,13 @@ def dealership_geography(dealerships: DataFrame, cities: DataFrame,
 
 def enrich_sales(sales: DataFrame, vehicles_dim: DataFrame, dealerships: DataFrame,
                  cities: DataFrame, states: DataFrame, regions_dim: DataFrame,
-                 segments_dim: DataFrame, settings: Settings = Settings()) -> DataFrame:
+                 segments_dim: DataFrame) -> DataFrame:
     """Turn clean sales into fact rows (no stamps)."""
-    limit = settings.broadcast_max_rows
-    vehicle = sized_broadcast(
-        vehicles_dim.select("id_veiculos", "valor_tabela", "segmento_veiculo",
-                            "tipo_padronizado"), limit)
-    geo = sized_broadcast(dealership_geography(dealerships, cities, states), limit)
-    region = F.broadcast(regions_dim.select("id_regiao", F.col("regiao").alias("_regiao")))
-    segment = F.broadcast(segments_dim.select("id_seguimento",
-                                              F.col("segmento").alias("_segmento")))
+    vehicle = vehicles_dim.select("id_veiculos", "valor_tabela", "segmento_veiculo",
+                                  "tipo_padronizado")
+    geo = dealership_geography(dealerships, cities, states)
+    region = regions_dim.select("id_regiao", F.col("regiao").alias("_regiao"))
+    segment = segments_dim.select("id_seguimento", F.col("segmento").alias("_segmento"))
 
     s = sales.where(F.col("id_vendas").isNotNull()).select(*SALE_COLUMNS)
     joined = (s.join(vehicle, "id_veiculos", "left")

@@ -51,7 +51,7 @@ def replay_silver_sales(raw_sales: DataFrame, run: RunContext) -> Replay:
                                   _lookback(run))
 
 
-def replay_fact_sales(silver_replay: Replay, run: RunContext, max_rounds: int = 20) -> Replay:
+def replay_fact_sales(silver_replay: Replay, run: RunContext) -> Replay:
     """Which silver versions the fact picks up, replaying its own high-water mark.
 
     After each extract the fact re-reads the silver rows at or after its own
@@ -67,7 +67,7 @@ def replay_fact_sales(silver_replay: Replay, run: RunContext, max_rounds: int =
         Window.partitionBy(SALES.key).orderBy(EXTRACT)))
     all_extracts = [e for e, _ in silver_replay.watermarks]
     offers, handled = accepted, set()
-    for _ in range(max_rounds):
+    while True:  # every fall is handled once
         replay = replay_high_water_mark(offers, SALES.key, EXTRACT, MODIFIED, lookback)
         pending = [(at, mark) for at, mark in replay.falls if at not in handled]
         if not pending:
@@ -85,7 +85,6 @@ def replay_fact_sales(silver_replay: Replay, run: RunContext, max_rounds: int =
                      .drop("_next").withColumn(EXTRACT, nxt))
             offers = offers.unionByName(again)
         offers = dedup_latest(offers, [SALES.key, EXTRACT], [F.col(MODIFIED).desc()])
-    raise RuntimeError(f"the fact replay did not settle within {max_rounds} passes")
 
 
 def silver_rows(latest: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carlot.config import RunContext
 from carlot.plans import dimensions as D
 from carlot.plans import marts as M
-from carlot.plans.fact import FACT_COLUMNS, enrich_sales
+from carlot.plans.fact import FACT_COLUMNS, FACT_PARTITIONS, enrich_sales
 from carlot.plans.silver import SPECS, build_silver, output_columns, stamp
 from carlot.sources.storage import Warehouse
 from carlot.sources.tables import lookups as load_lookups
@@ -63,12 +63,11 @@ class Layers:
 
     # -- materialisation ----------------------------------------------------
     def _keep(self, layer: str, name: str, df: DataFrame, columns: list[str], *,
-              stamped: bool = True, partition_by: list[str] | None = None,
-              spread: tuple[str, int] | None = None) -> DataFrame:
+              stamped: bool = True, partition_by: list[str] | None = None) -> DataFrame:
         if self.warehouse is not None and (self.persist is None or name in self.persist):
             to_write = stamp(df, self.run) if stamped else df
             stored = self.warehouse.write(layer, name, to_write, partition_by=partition_by,
-                                          spread=spread, meta={"run_id": self.run.run_id})
+                                          meta={"run_id": self.run.run_id})
             df = stored.select(*columns)
         self._cache[name] = df
         return df
@@ -120,60 +119,32 @@ class Layers:
         """Fact rows for ``sales`` against the current dimensions."""
         return enrich_sales(sales, self.dim("dim_vehicle"), self.silver("silver_dealerships"),
                             self.silver("silver_cities"), self.silver("silver_states"),
-                            self.dim("dim_region"), self.dim("dim_segment"), self.run.settings)
+                            self.dim("dim_region"), self.dim("dim_segment"))
 
     def fact(self) -> DataFrame:
         if "fact_sales" in self._cache:
             return self._cache["fact_sales"]
         df = self.enrich(self.silver("silver_sales"))
-        partition_by, spread = self.fact_partitioning()
-        return self._keep("gold", "fact_sales", df, FACT_COLUMNS, partition_by=partition_by,
-                          spread=spread)
-
-    def fact_partitioning(self) -> tuple[list[str] | None, tuple[str, int] | None]:
-        """Month partitioning of the fact once silver sales are large enough.
-
-        Each month is spread over enough hash buckets of the sale id that a
-        file holds about ``rows_per_file`` rows.
-        """
-        if self.warehouse is None:
-            return None, None
-        commit = self.warehouse.latest("silver", "silver_sales")
-        rows = commit.rows if commit is not None else self.raw("vendas").count()
-        settings = self.run.settings
-        if rows < settings.partition_min_rows:
-            return None, None
-        months = self.silver("silver_sales").select("ano_mes_venda").distinct().count()
-        buckets = max(1, -(-rows // (max(months, 1) * settings.rows_per_file)))
-        return ["ano_mes_venda"], ("id_vendas", buckets)
-
-    def large_fact(self) -> bool:
-        """Whether the stored fact is big enough that a month no longer fits one task."""
-        if self.warehouse is None:
-            return False
-        commit = self.warehouse.latest("gold", "fact_sales")
-        return commit is not None and commit.rows >= self.run.settings.window_max_rows
+        return self._keep("gold", "fact_sales", df, FACT_COLUMNS, partition_by=FACT_PARTITIONS)
 
     def mart(self, name: str) -> DataFrame:
         if name in self._cache:
             return self._cache[name]
         f = self.fact()
-        big = self.large_fact()
         if name == "mart_sales_by_seller":
-            df = M.mart_sales_by_seller(f, self.dim("dim_seller"), self.dim("dim_dealership"),
-                                        big)
+            df = M.mart_sales_by_seller(f, self.dim("dim_seller"), self.dim("dim_dealership"))
         elif name == "mart_sales_by_dealership":
-            df = M.mart_sales_by_dealership(f, self.dim("dim_dealership"), big)
+            df = M.mart_sales_by_dealership(f, self.dim("dim_dealership"))
         elif name == "mart_sales_by_region":
-            df = M.mart_sales_by_region(f, self.dim("dim_dealership"), big)
+            df = M.mart_sales_by_region(f, self.dim("dim_dealership"))
         elif name == "mart_discount_by_seller":
-            df = M.mart_discount_by_seller(f, self.dim("dim_seller"), big)
+            df = M.mart_discount_by_seller(f, self.dim("dim_seller"))
         elif name == "mart_product_mix":
             df = M.mart_product_mix(f)
         elif name == "mart_monthly_summary":
             df = M.mart_monthly_summary(f, self.dim("dim_vehicle"), self.dim("dim_seller"))
         elif name == "mart_sales_by_customer":
-            df = M.mart_sales_by_customer(f, self.dim("dim_customer"), big)
+            df = M.mart_sales_by_customer(f, self.dim("dim_customer"))
         else:
             raise KeyError(name)
         return self._keep("gold", name, df, df.columns)

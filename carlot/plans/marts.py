@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carlot.functions import mean_of, safe_divide
-from carlot.operators.windows import period_growth, top_one_per_group, with_rank, with_share
+from carlot.operators.windows import distributed_rank, distributed_share, period_growth, top_one_per_group, with_rank, with_share
 
 MONTH = "ano_mes"
 
@@ -44,8 +44,7 @@ def _monthly(fact: DataFrame) -> DataFrame:
     return fact.withColumnRenamed("ano_mes_venda", MONTH)
 
 
-def mart_sales_by_seller(fact: DataFrame, sellers_dim: DataFrame, dealerships_dim: DataFrame,
-                         distributed: bool = False) -> DataFrame:
+def mart_sales_by_seller(fact: DataFrame, sellers_dim: DataFrame, dealerships_dim: DataFrame) -> DataFrame:
     """Per month and seller; geography is the seller's home dealership."""
     agg = (_monthly(fact).groupBy(MONTH, "id_vendedores")
            .agg(_count_rows(), _revenue(), *_discount_parts(),
@@ -56,7 +55,7 @@ def mart_sales_by_seller(fact: DataFrame, sellers_dim: DataFrame, dealerships_di
                                          "sigla"), "id_concessionarias", "left")
             .drop("id_concessionarias"))
     out = with_rank(agg.join(home, "id_vendedores", "left"), MONTH, "receita_total",
-                    "ranking_vendedor", distributed)
+                    "ranking_vendedor")
     return out.select(
         MONTH, "id_vendedores", "vendedor", "concessionaria", "estado", "sigla",
         "quantidade_vendas", "receita_total", _ticket(), _avg_discount(), "clientes_unicos",
@@ -64,8 +63,7 @@ def mart_sales_by_seller(fact: DataFrame, sellers_dim: DataFrame, dealerships_di
         period_growth("id_vendedores", MONTH, "receita_total").alias("crescimento_mensal"))
 
 
-def mart_sales_by_dealership(fact: DataFrame, dealerships_dim: DataFrame,
-                             distributed: bool = False) -> DataFrame:
+def mart_sales_by_dealership(fact: DataFrame, dealerships_dim: DataFrame) -> DataFrame:
     """Per month and selling dealership, with its geography."""
     agg = (_monthly(fact).groupBy(MONTH, "id_concessionarias")
            .agg(_count_rows(), _revenue(), *_discount_parts(),
@@ -75,7 +73,7 @@ def mart_sales_by_dealership(fact: DataFrame, dealerships_dim: DataFrame,
                                    "sigla", "regiao")
     out = agg.join(attrs, "id_concessionarias", "left")
     out = with_share(out, MONTH, "receita_total", "participacao_receita")
-    out = with_rank(out, MONTH, "receita_total", "ranking_concessionaria", distributed)
+    out = with_rank(out, MONTH, "receita_total", "ranking_concessionaria")
     return out.select(
         MONTH, "id_concessionarias", "concessionaria", "cidade", "estado", "sigla", "regiao",
         "quantidade_vendas", "receita_total", _ticket(), _avg_discount(), "clientes_unicos",
@@ -83,11 +81,9 @@ def mart_sales_by_dealership(fact: DataFrame, dealerships_dim: DataFrame,
         period_growth("id_concessionarias", MONTH, "receita_total").alias("crescimento_mensal"))
 
 
-def mart_sales_by_region(fact: DataFrame, dealerships_dim: DataFrame,
-                         distributed: bool = False) -> DataFrame:
+def mart_sales_by_region(fact: DataFrame, dealerships_dim: DataFrame) -> DataFrame:
     """Per month and region of the selling dealership's current geography."""
-    region_of = F.broadcast(dealerships_dim.select("id_concessionarias",
-                                                   F.col("regiao").alias("_regiao_atual")))
+    region_of = dealerships_dim.select("id_concessionarias", F.col("regiao").alias("_regiao_atual"))
     base = (_monthly(fact).drop("regiao")
             .join(region_of, "id_concessionarias", "left")
             .withColumnRenamed("_regiao_atual", "regiao"))
@@ -97,7 +93,7 @@ def mart_sales_by_region(fact: DataFrame, dealerships_dim: DataFrame,
                 F.count_distinct("id_vendedores").alias("vendedores_ativos"),
                 F.count_distinct("id_clientes").alias("clientes_unicos")))
     out = with_share(agg, MONTH, "receita_total", "participacao_receita")
-    out = with_rank(out, MONTH, "receita_total", "ranking_regiao", distributed)
+    out = with_rank(out, MONTH, "receita_total", "ranking_regiao")
     return out.select(
         MONTH, "regiao", "quantidade_vendas", "receita_total", _ticket(), _avg_discount(),
         "concessionarias_ativas", "vendedores_ativos", "clientes_unicos",
@@ -105,8 +101,7 @@ def mart_sales_by_region(fact: DataFrame, dealerships_dim: DataFrame,
         period_growth("regiao", MONTH, "receita_total").alias("crescimento_mensal"))
 
 
-def mart_discount_by_seller(fact: DataFrame, sellers_dim: DataFrame,
-                            distributed: bool = False) -> DataFrame:
+def mart_discount_by_seller(fact: DataFrame, sellers_dim: DataFrame) -> DataFrame:
     """Per month, seller and price segment: discount totals, weighted rate and class counts."""
     cls = F.col("classificacao_desconto")
     agg = (_monthly(fact).groupBy(MONTH, "id_vendedores", "segmento_veiculo")
@@ -122,7 +117,7 @@ def mart_discount_by_seller(fact: DataFrame, sellers_dim: DataFrame,
     out = (agg.join(attrs, "id_vendedores", "left")
            .withColumn("percentual_desconto_medio",
                        safe_divide("desconto_total", "valor_tabela_total")))
-    out = with_rank(out, MONTH, "percentual_desconto_medio", "ranking_desconto", distributed)
+    out = with_rank(out, MONTH, "percentual_desconto_medio", "ranking_desconto")
     return out.select(
         MONTH, "id_vendedores", "vendedor", "concessionaria", "segmento_veiculo",
         "quantidade_vendas", "valor_tabela_total", "receita_total", "desconto_total",
@@ -152,8 +147,7 @@ def mart_monthly_summary(fact: DataFrame, vehicles_dim: DataFrame,
                 F.count_distinct("id_vendedores").alias("vendedores_ativos"),
                 F.count_distinct("id_concessionarias").alias("concessionarias_ativas")))
 
-    names = F.broadcast(vehicles_dim.select("id_veiculos", F.col("nome").alias("veiculo"))
-                        .distinct())
+    names = vehicles_dim.select("id_veiculos", F.col("nome").alias("veiculo")).distinct()
     per_vehicle = base.groupBy(MONTH, "id_veiculos").agg(F.count(F.lit(1)).alias("_n"))
     per_model = (per_vehicle.join(names, "id_veiculos", "left")
                  .groupBy(MONTH, "veiculo").agg(F.sum("_n").alias("_n")))
@@ -204,8 +198,7 @@ def approx_region_activity(fact: DataFrame, dealerships_dim: DataFrame,
     Each group keeps a fixed-size sketch instead of its set of ids, so no
     (group, id) pairs are shuffled however many sales there are.
     """
-    region_of = F.broadcast(dealerships_dim.select("id_concessionarias",
-                                                   F.col("regiao").alias("_regiao_atual")))
+    region_of = dealerships_dim.select("id_concessionarias", F.col("regiao").alias("_regiao_atual"))
     base = (_monthly(fact).drop("regiao").join(region_of, "id_concessionarias", "left")
             .withColumnRenamed("_regiao_atual", "regiao"))
     return (base.groupBy(MONTH, "regiao")
@@ -222,8 +215,7 @@ def approx_seller_customers(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFra
                  F.approx_count_distinct("id_clientes", rsd).alias("clientes_unicos")))
 
 
-def mart_sales_by_customer(fact: DataFrame, customers_dim: DataFrame,
-                           distributed: bool = False) -> DataFrame:
+def mart_sales_by_customer(fact: DataFrame, customers_dim: DataFrame) -> DataFrame:
     """Per month and customer: purchases, spend, average sale, rank by spend and growth.
 
     Shows how concentrated revenue is (a fleet buyer can take a large share of
@@ -235,8 +227,8 @@ def mart_sales_by_customer(fact: DataFrame, customers_dim: DataFrame,
     attrs = customers_dim.select("id_clientes", "cliente",
                                  F.col("concessionaria").alias("concessionaria_origem"))
     out = agg.join(attrs, "id_clientes", "left")
-    out = with_share(out, MONTH, "receita_total", "participacao_receita")
-    out = with_rank(out, MONTH, "receita_total", "ranking_cliente", distributed)
+    out = distributed_share(out, MONTH, "receita_total", "participacao_receita")
+    out = distributed_rank(out, MONTH, "receita_total", "ranking_cliente")
     return out.select(
         MONTH, "id_clientes", "cliente", "concessionaria_origem", "quantidade_vendas",
         "receita_total", _ticket(), "vendedores_distintos", "participacao_receita",

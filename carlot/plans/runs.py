@@ -28,7 +28,7 @@ from carlot.operators import quality as Q
 from carlot.operators.incremental import upsert, watermark_filter
 from carlot.plans import audits as A
 from carlot.plans import checks as C
-from carlot.plans.fact import FACT_COLUMNS
+from carlot.plans.fact import FACT_COLUMNS, FACT_PARTITIONS
 from carlot.plans.layers import DIMENSIONS, MARTS, Layers
 from carlot.plans.silver import MODIFIED, SPECS, build_silver, clean_rows, latest_versions, \
     output_columns, stamp, with_region
@@ -68,9 +68,10 @@ class WarehouseRun:
 
     # -- bookkeeping ----------------------------------------------------------
     def completed(self) -> dict[str, dict]:
-        """Steps of this run id already committed, with what they recorded."""
-        return {c.meta["step"]: c.meta for c in self.wh.commits("runs", self.run.run_id)
+        """Steps of this run id that ended well, with what they recorded; others run again."""
+        last = {c.meta["step"]: c.meta for c in self.wh.commits("runs", self.run.run_id)
                 if c.meta.get("step")}
+        return {step: meta for step, meta in last.items() if meta["status"] == "ok"}
 
     def _commit(self, step: str, result: StepResult) -> None:
         row = self.spark.createDataFrame([(step, result.status, result.rows, result.detail)],
@@ -91,9 +92,7 @@ class WarehouseRun:
         for step in self.steps:
             if step in done:
                 meta = done[step]
-                log.append((step, f"{meta['status']} (earlier)", meta.get("rows", 0),
-                            meta.get("detail", "")))
-                halted = halted or (meta["status"] != "ok" and self.stop_on_error)
+                log.append((step, "ok (earlier)", meta.get("rows", 0), meta.get("detail", "")))
                 continue
             if halted:
                 log.append((step, "skipped", 0, "an earlier step failed"))
@@ -131,7 +130,7 @@ class WarehouseRun:
     @staticmethod
     def _check_result(rows: list) -> StepResult:
         failed = [r for r in rows if r.status == "fail"]
-        detail = ", ".join(f"{r.tabela}.{r.verificacao}={r.falhas}" for r in failed[:20])
+        detail = ", ".join(f"{r.tabela}.{r.verificacao}={r.falhas}" for r in failed)
         return StepResult("failed" if failed else "ok", len(rows),
                           f"{len(failed)} failing check(s)" + (f": {detail}" if detail else ""))
 
@@ -217,9 +216,8 @@ class WarehouseRun:
             picked = watermark_filter(lay.silver("silver_sales"), previous, MODIFIED,
                                       self._lookback())
             rows = stamp(lay.enrich(picked), self.run)
-            partition_by, spread = lay.fact_partitioning()
             self.wh.write("gold", "fact_sales", upsert(previous, rows, "id_vendas"),
-                          partition_by=partition_by, spread=spread,
+                          partition_by=FACT_PARTITIONS,
                           meta={"run_id": self.run.run_id})
         return StepResult("ok", self.wh.latest("gold", "fact_sales").rows, "")
 

@@ -21,7 +21,6 @@ from carlot.functions import ntz
 from carlot.sources.storage import Warehouse
 from carlot.sources.tables import (
     LOOKUP_KEYS,
-    LOOKUP_MAX_ROWS,
     LOOKUP_TABLES,
     SOURCE_TABLES,
     current_bands,
@@ -97,8 +96,7 @@ def load_lookups(spark: SparkSession, source_dir: str, warehouse: Warehouse | No
     report = lookup_report(published)
     if strict:
         rows = report.collect()
-        bad = [r for r in rows if r.chaves_repetidas or r.chaves_nulas
-               or r.linhas > LOOKUP_MAX_ROWS]
+        bad = [r for r in rows if r.chaves_repetidas or r.chaves_nulas]
         if bad:
             raise InvalidLookup("invalid lookups: " + ", ".join(
                 f"{r.lookup} (rows={r.linhas}, repeated={r.chaves_repetidas}, "

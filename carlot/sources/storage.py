@@ -122,23 +122,19 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(commit.path).select(*schema.names)
 
     def write(self, layer: str, name: str, df: DataFrame, *, partition_by: list[str] | None = None,
-              spread: tuple[str, int] | None = None, meta: dict | None = None) -> DataFrame:
+              meta: dict | None = None) -> DataFrame:
         """Write ``df`` as the table's next version, commit it, and return it read back.
 
         Reading back cuts the lineage, so later layers start from stored files
         rather than recomputing the plan that produced them. With ``partition_by``,
-        rows are first shuffled on the partition columns plus a hash bucket of
-        ``spread = (column, buckets)``, so each partition folder gets about
-        ``buckets`` files instead of one file per writing task.
+        rows are first rebalanced on the partition columns: a partition's rows meet in few
+        tasks, and adaptive execution splits one that is large.
         """
         previous = self.latest(layer, name)
         version = 0 if previous is None else previous.version + 1
         path = f"{self.table_dir(layer, name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
         if partition_by:
-            by = [F.col(c) for c in partition_by]
-            if spread is not None:
-                by.append(F.pmod(F.xxhash64(F.col(spread[0])), F.lit(spread[1])))
-            df = df.repartition(*by)
+            df = df.hint("rebalance", *(F.col(c) for c in partition_by))
         writer = df.write.mode("errorifexists").option("maxRecordsPerFile", ROWS_PER_FILE)
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -45,8 +45,6 @@ LOOKUP_SCHEMAS: dict[str, T.StructType] = {
 # Business key of each lookup: must be present and unique in the published list.
 LOOKUP_KEYS = {"regioes_estados": "sigla", "segmentos_veiculos": "segmento",
                "tipos_veiculos": "tipo_origem"}
-# A lookup larger than this is not a lookup; refuse to broadcast it.
-LOOKUP_MAX_ROWS = 100_000
 
 
 def source_path(source_dir: str, name: str) -> str:

@@ -46,6 +46,5 @@ def stream_orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
                                                    "silver_vehicles", "silver_sellers")}
     table = S.ChangeLog(wh, "orphan_alerts", ["id_vendas", "referencia"])
     S.run_orphan_alerts(S.read_sales_stream(spark, source_path(source_dir, "vendas")), parents,
-                        table, f"{wh.root}/checkpoints/orphan_alerts",
-                        run.settings.broadcast_max_rows)
+                        table, f"{wh.root}/checkpoints/orphan_alerts")
     return S.current_alerts(table)

@@ -33,7 +33,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from carlot.functions import ntz
-from carlot.operators.joins import sized_broadcast
 from carlot.plans.audits import ORPHAN_LINKS
 from carlot.plans.silver import MODIFIED, SPECS, clean_rows, output_columns
 from carlot.sources.storage import Warehouse
@@ -50,11 +49,13 @@ def file_stream_path(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def read_sales_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """The sales extract as a stream, ``files_per_batch`` landed files per micro-batch."""
-    schema = spark.read.parquet(path).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(file_stream_path(path)))
+def read_sales_stream(spark: SparkSession, path: str,
+                      files_per_batch: int | None = None) -> DataFrame:
+    """The sales extract as a stream; all new files form a micro-batch unless limited."""
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(file_stream_path(path))
 
 
 def _micros(c: Column) -> Column:
@@ -240,14 +241,12 @@ REFERENCES = {"cliente": "orphan_sales_customer", "concessionaria": "orphan_sale
 ALERT_COLUMNS = ["id_vendas", "referencia", "valor", "data_venda"]
 
 
-def reference_flags(sales: DataFrame, parents: dict[str, DataFrame],
-                    max_broadcast_rows: int) -> DataFrame:
+def reference_flags(sales: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """Per sale and reference kind: the stored value and whether it points nowhere."""
     out = None
     for ref, audit in REFERENCES.items():
         col, parent, key = ORPHAN_LINKS[audit]
-        ids = sized_broadcast(parents[parent].select(F.col(key).alias("_pk")).distinct(),
-                              max_broadcast_rows)
+        ids = parents[parent].select(F.col(key).alias("_pk")).distinct()
         part = (sales.join(ids, sales[col] == ids["_pk"], "left")
                 .select("id_vendas", F.lit(ref).alias("referencia"),
                         F.col(col).alias("valor"), "data_venda",
@@ -257,12 +256,12 @@ def reference_flags(sales: DataFrame, parents: dict[str, DataFrame],
 
 
 def run_orphan_alerts(stream: DataFrame, parents: dict[str, DataFrame], table: ChangeLog,
-                      checkpoint: str, max_broadcast_rows: int) -> None:
+                      checkpoint: str) -> None:
     """Re-check the references of every sale whose current version changed."""
     best = best_versions(clean_rows(stream, SALES))
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        table.apply(reference_flags(batch, parents, max_broadcast_rows), epoch)
+        table.apply(reference_flags(batch, parents), epoch)
 
     _finish(best.writeStream.outputMode("update").foreachBatch(sink)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

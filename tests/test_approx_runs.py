@@ -60,15 +60,34 @@ def test_incremental_run_on_unchanged_extracts_keeps_tables(spark, small_dir):
     assert jobs.extract_run_date(spark, small_dir).year >= 2024
 
 
-def test_marts_with_distributed_ranks_equal_window_ranks(spark, small_dir):
-    from carlot.config import Settings
-
-    big = RunContext(settings=Settings(window_max_rows=1))
-    wh = Warehouse.fresh(spark, "test-distributed-ranks")
-    distributed = Layers(spark, small_dir, big, wh, persist={"fact_sales"})
-    distributed.fact()
-    assert distributed.large_fact()
-    plain = Layers(spark, small_dir)
-    for name in ("mart_sales_by_seller", "mart_discount_by_seller", "mart_sales_by_region"):
-        a, b = distributed.mart(name), plain.mart(name)
-        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
+def test_failed_steps_run_again_and_all_failures_are_listed(spark, small_dir):
+    from types import SimpleNamespace
+
+    wh, run = Warehouse.fresh(spark, "test-retry"), RunContext()
+    steps = ("ingest", "lookups")
+
+    class Failing(WarehouseRun):
+        def _step_lookups(self):
+            return self._check_result([SimpleNamespace(status="fail", tabela="t", verificacao=i, falhas=1) for i in range(30)])
+
+    failed = Failing(spark, small_dir, wh, run, steps=steps).execute().collect()
+    assert failed[1].status == "failed" and "t.29=1" in failed[1][3]
+    again = WarehouseRun(spark, small_dir, wh, run, steps=steps).execute().collect()
+    assert [r.status for r in again] == ["ok (earlier)", "ok"]
+
+
+def test_run_stamp_does_not_depend_on_the_time_zone(spark, monkeypatch):
+    import datetime as dt
+    import time
+
+    from carlot.plans.silver import stamp
+
+    at = RunContext().started_at
+    try:
+        monkeypatch.setenv("TZ", "America/Sao_Paulo")
+        time.tzset()
+        stamped = stamp(spark.range(1), RunContext(started_at=at)).selectExpr("unix_micros(_processed_at)").first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert stamped == round((at - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))

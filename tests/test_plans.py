@@ -1,4 +1,4 @@
-"""Physical plans: filters reach the scan, dimensions are broadcast, nothing runs in Python."""
+"""Physical plans: filters reach the scan, tables are read once, nothing runs in Python."""
 
 from __future__ import annotations
 
@@ -30,23 +30,31 @@ def test_watermark_bound_is_pushed_into_the_scan(spark, small_dir):
     assert pushed and "data_inclusao" in pushed[0] and "data_atualizacao" in pushed[0]
 
 
-def test_fact_joins_are_broadcast_and_sales_shuffle_once(spark, small_dir):
+def test_fact_reads_only_the_columns_it_needs(spark, small_dir):
     lay = Layers(spark, small_dir)
     plan = plan_of(lay.enrich(lay.silver("silver_sales")))
     assert not any(node in plan for node in PYTHON_NODES)
     assert "CartesianProduct" not in plan
-    assert plan.count("BroadcastHashJoin") >= 4
     sales_scan = [line for line in plan.splitlines()
                   if line.startswith("ReadSchema") and "valor_pago" in line]
     assert sales_scan and "_loaded_at" not in sales_scan[0]  # unused columns are pruned
 
 
+def test_marts_read_the_fact_once(spark, small_dir):
+    lay = Layers(spark, small_dir, RunContext(), Warehouse.fresh(spark, "test-one-scan"), persist={"fact_sales"})
+    lay.fact()
+    for name in ("mart_sales_by_dealership", "mart_sales_by_region", "mart_product_mix"):
+        plan = plan_of(lay.mart(name))
+        assert sum("ReadSchema" in line and "quantidade_venda" not in line and "valor_pago" in line
+                   for line in plan.splitlines()) == 1, name
+
+
 def test_mart_reads_only_the_fact_columns_it_needs(spark, small_dir):
     wh = Warehouse.fresh(spark, "test-plans")
     lay = Layers(spark, small_dir, RunContext(), wh, persist={"fact_sales"})
     plan = plan_of(M.mart_product_mix(lay.fact()))
     fact_reads = [line for line in plan.splitlines()
-                  if line.startswith("ReadSchema") and "ano_mes_venda" in line]
+                  if line.startswith("ReadSchema") and "valor_pago" in line]
     assert fact_reads
     for line in fact_reads:
         assert "id_clientes" not in line and "data_venda:" not in line

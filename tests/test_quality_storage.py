@@ -82,7 +82,7 @@ def test_partitioned_write_spreads_each_month(spark):
     wh = Warehouse.fresh(spark, "test-partitioned")
     rows = [(i, f"2024-0{1 + i % 3}") for i in range(300)]
     df = spark.createDataFrame(rows, "id_vendas bigint, ano_mes_venda string").repartition(8)
-    stored = wh.write("gold", "fact", df, partition_by=["ano_mes_venda"], spread=("id_vendas", 2))
+    stored = wh.write("gold", "fact", df, partition_by=["ano_mes_venda"])
     assert stored.count() == 300 and stored.columns == ["id_vendas", "ano_mes_venda"]
     path = wh.latest("gold", "fact").path.replace("file:", "")
     for month in ("2024-01", "2024-02", "2024-03"):
@@ -90,15 +90,16 @@ def test_partitioned_write_spreads_each_month(spark):
 
 
 def test_month_partitioned_fact_reads_back_the_same(spark, small_dir):
-    from carlot.config import RunContext, Settings
+    import glob
+
+    from carlot.config import RunContext
     from carlot.plans.layers import Layers
 
-    small = RunContext(settings=Settings(partition_min_rows=100, rows_per_file=500))
     wh = Warehouse.fresh(spark, "test-fact-partitioned")
-    partitioned = Layers(spark, small_dir, small, wh, persist={"silver_sales", "fact_sales"})
-    assert partitioned.fact_partitioning()[0] == ["ano_mes_venda"]
+    partitioned = Layers(spark, small_dir, RunContext(), wh, persist={"silver_sales", "fact_sales"})
     plain = Layers(spark, small_dir).fact()
     got = partitioned.fact()
+    assert glob.glob(wh.latest("gold", "fact_sales").path.replace("file:", "") + "/ano_mes_venda=2024-01/*.parquet")
     assert got.columns == plain.columns
     assert got.exceptAll(plain).isEmpty() and plain.exceptAll(got).isEmpty()
 
