@@ -80,3 +80,26 @@ def apply_snapshot(history: DataFrame | None, current: DataFrame, key: str,
     new = opening.select(*columns, at_lit.alias(VALID_FROM),
                          ntz(None).alias(VALID_TO))
     return _finish(kept.unionByName(new), key, columns)
+
+
+def states_by_landing(rows: DataFrame, key: Sequence[str], order: Sequence[Column], load_col: str,
+                      columns: Sequence[str]) -> DataFrame:
+    """Each key's current row after every load that brought one of its rows.
+
+    The current row is the first under ``order`` among all landed so far. Ranking a key's rows
+    once makes that the smallest rank so far, so a late, older row changes nothing.
+    """
+    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+    landed = ranked.groupBy(*key, load_col).agg(F.min(F.struct("_rank", *columns)).alias("_best"))
+    so_far = Window.partitionBy(*key).orderBy(load_col).rowsBetween(Window.unboundedPreceding, 0)
+    states = landed.withColumn("_best", F.min("_best").over(so_far))
+    return states.select(*key, load_col, *[F.col(f"_best.{c}").alias(c) for c in columns])
+
+
+def versions_of_states(states: DataFrame, key: Sequence[str], tracked: Sequence[str], load_col: str) -> DataFrame:
+    """Dated versions of each key: a new one wherever ``tracked`` differs from the state before."""
+    by_key = Window.partitionBy(*key).orderBy(load_col)
+    compared = states.select("*", F.row_number().over(by_key).alias("_seq"),
+                             *[F.lag(c).over(by_key).alias(f"_prev_{c}") for c in tracked])
+    starts = compared.where((F.col("_seq") == 1) | _changed(tracked, "", "_prev_"))
+    return starts.select(*key, *tracked, F.col(load_col).alias(VALID_FROM), F.lead(load_col).over(by_key).alias(VALID_TO))

@@ -72,7 +72,7 @@ def reconcile_customer_counts(customers: DataFrame, copies: dict[str, DataFrame]
 
 def _count_and_total(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("qtd"),
-                  F.sum("valor_pago").cast("decimal(20,2)").alias("total"))
+                  F.sum("valor_pago").alias("total"))
 
 
 def reconcile_sales_totals(sales: DataFrame, copies: dict[str, DataFrame],
@@ -183,14 +183,23 @@ def repeated_grains(marts: dict[str, DataFrame], grains: dict[str, tuple[str, ..
     return out
 
 
-def all_audits(layers, copies: dict[str, dict[str, DataFrame]] | None = None
-               ) -> dict[str, DataFrame]:
-    """Every audit over a :class:`~carlot.plans.layers.Layers` build.
+def customer_copies(layers) -> dict[str, DataFrame]:
+    """One-row counts of the customer copies that other systems keep."""
+    return {"costumer": row_count(layers.raw("costumer")),
+            "stg_costumer": row_count(layers.legacy_copy("stg_costumer")),
+            "concessionaria_clientes": distinct_pair_count(
+                layers.legacy_copy("concessionaria_clientes"), "concessionaria", "cliente")}
 
-    The count and total reconciliations compare with redundant copies; those
-    given in ``copies`` (audit name -> copy name -> one-row count or rows) are
-    used, and the customer count falls back to the legacy spend report.
-    """
+
+def sales_copies(layers) -> dict[str, DataFrame]:
+    """Rows of the sales copies that other systems keep, both in one table."""
+    copies = layers.legacy_copy("copias_vendas")
+    return {name: copies.where(F.col("tabela") == name)
+            for name in ("stg_vendas", "lista_veiculos_compra_clientes")}
+
+
+def all_audits(layers) -> dict[str, DataFrame]:
+    """Every audit over a :class:`~carlot.plans.layers.Layers` build."""
     sales = layers.silver("silver_sales")
     tol = layers.run.settings.tolerance
     out = {name: orphan_sales(sales, layers.silver(parent), col, key)
@@ -200,12 +209,7 @@ def all_audits(layers, copies: dict[str, dict[str, DataFrame]] | None = None
         layers.silver("silver_vehicles"), sales, layers.raw("veiculos_mais_caros"), tol)
     out["reconcile_fact_to_mart"] = reconcile_fact_to_mart(
         layers.fact(), layers.mart("mart_monthly_summary"), tol)
-    copies = copies or {}
-    counts = copies.get("reconcile_customer_counts",
-                        {"costumer": row_count(layers.raw("costumer"))})
     out["reconcile_customer_counts"] = reconcile_customer_counts(
-        layers.silver("silver_customers"), counts)
-    if "reconcile_sales_totals" in copies:
-        out["reconcile_sales_totals"] = reconcile_sales_totals(
-            sales, copies["reconcile_sales_totals"], tol)
+        layers.silver("silver_customers"), customer_copies(layers))
+    out["reconcile_sales_totals"] = reconcile_sales_totals(sales, sales_copies(layers), tol)
     return out

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carlot.config import Settings
 from carlot.operators import quality as Q
@@ -175,3 +176,21 @@ def check_table(results: DataFrame) -> DataFrame:
     """The single-table form of a suite result: verificacao, falhas, severidade, status."""
     return results.select("verificacao", "falhas", "severidade", "status")
 
+
+# Values that reports and dashboards know; a new one must be agreed before it is loaded.
+ACCEPTED_REGIONS = ("Litoral", "Serrana", "Planalto", "Campos", "Fronteira")
+ACCEPTED_SEGMENTS = ("Basico", "Medio", "Alto")
+
+
+def accepted_value_report(tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
+    """Rows outside the fixed lists for each ``(table, column)``; NULL passes."""
+    rows = None
+    for (name, column), table in tables.items():
+        accepted = ACCEPTED_REGIONS if column == "regiao" else ACCEPTED_SEGMENTS
+        failures = F.count_if(F.coalesce(~F.col(column).isin(*accepted), F.lit(False)))
+        row = table.agg(failures.alias("falhas")).select(
+            F.lit(name).alias("tabela"), F.lit(column).alias("coluna"), "falhas",
+            F.lit(Q.ERROR).alias("severidade"),
+            F.when(F.col("falhas") == 0, "pass").otherwise("fail").alias("status"))
+        rows = row if rows is None else rows.unionByName(row)
+    return rows

@@ -20,6 +20,7 @@ from carlot.plans import checks as C
 from carlot.plans import incremental as I
 from carlot.plans import marts as M
 from carlot.plans import reports as R
+from carlot.plans import sales_analysis as S
 from carlot.plans.fact import FACT_COLUMNS
 from carlot.plans.layers import DIMENSIONS, Layers
 from carlot.plans.marts import MART_GRAINS
@@ -160,6 +161,21 @@ def reconcile_vehicle_max(spark: SparkSession, source_dir: str) -> DataFrame:
     return lay.warehouse.publish_view("reconcile_vehicle_max", audit)
 
 
+def reconcile_customer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Redundant customer copies whose count differs from the clean customers."""
+    lay = layers(spark, source_dir, "reconcile_customer_counts", persist={"silver_customers"})
+    audit = A.reconcile_customer_counts(lay.silver("silver_customers"), A.customer_copies(lay))
+    return lay.warehouse.publish_view("reconcile_customer_counts", audit)
+
+
+def reconcile_sales_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Redundant sales copies whose count or paid total differs from the clean sales."""
+    lay = layers(spark, source_dir, "reconcile_sales_totals", persist={"silver_sales"})
+    audit = A.reconcile_sales_totals(lay.silver("silver_sales"), A.sales_copies(lay),
+                                     lay.run.settings.tolerance)
+    return lay.warehouse.publish_view("reconcile_sales_totals", audit)
+
+
 def reconcile_fact_to_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Months where the fact's revenue and the monthly summary disagree."""
     lay = layers(spark, source_dir, "mart_monthly_summary")
@@ -254,6 +270,55 @@ def warning_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.unexpected_warnings(results, C.RECONCILIATION_AUDITS)
 
 
+def accepted_value_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regions and price segments outside the fixed lists, one row per checked column."""
+    lay = layers(spark, source_dir, persist=set())
+    return C.accepted_value_report({
+        ("regioes_estados", "regiao"): lay.lookup("regioes_estados"),
+        ("silver_states", "regiao"): lay.silver("silver_states"),
+        ("dim_region", "regiao"): lay.dim("dim_region"),
+        ("dim_segment", "segmento"): lay.dim("dim_segment"),
+        ("dim_vehicle", "segmento_veiculo"): lay.dim("dim_vehicle")})
+
+
+# -- analyses of sales and customers ---------------------------------------------
+
+def seller_commission_base(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly paid amount per seller and dealership of sale, for commission reports."""
+    lay = layers(spark, source_dir, persist=set())
+    return S.seller_commission_base(lay.silver("silver_sales"), lay.silver("silver_vehicles"),
+                                    lay.silver("silver_sellers"), lay.silver("silver_dealerships"))
+
+
+def discount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sellers whose discount rate lies far outside their peers' in a month and segment."""
+    lay = layers(spark, source_dir, "mart_discount_by_seller")
+    return S.discount_outliers(lay.mart("mart_discount_by_seller"))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers who buy again, by month of first purchase and months since."""
+    return S.customer_cohort_retention(layers(spark, source_dir, persist=set()).silver("silver_sales"))
+
+
+def duplicate_customer_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers registered under several ids at one dealership."""
+    return S.duplicate_customer_candidates(
+        layers(spark, source_dir, persist={"silver_customers"}).silver("silver_customers"))
+
+
+def monthly_revenue_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated versions of each month's sales and revenue, one per extract that restated them."""
+    history = S.monthly_revenue_history(read_source(spark, source_dir, "vendas"))
+    return Warehouse.fresh(spark, "monthly_revenue_history").write("snapshots", "monthly_revenue_history", history)
+
+
+def dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated versions of customers' and sellers' names and home dealerships."""
+    history = S.dimension_history(read_source(spark, source_dir, "cadastros_extratos"))
+    return Warehouse.fresh(spark, "dimension_history").write("snapshots", "dimension_history", history)
+
+
 # -- sources, lookups and history ---------------------------------------------
 
 def ingest_bronze(spark: SparkSession, source_dir: str) -> DataFrame:

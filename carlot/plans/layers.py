@@ -51,6 +51,10 @@ class Layers:
             return self.warehouse.read("bronze", name)
         return read_source(self.spark, self.source_dir, name)
 
+    def legacy_copy(self, name: str) -> DataFrame:
+        """A redundant copy kept by another system; it is compared where it lies, never ingested."""
+        return read_source(self.spark, self.source_dir, name)
+
     def lookup(self, name: str) -> DataFrame:
         if self._lookups is None:
             if self.from_bronze:

@@ -10,7 +10,8 @@ import duckdb
 
 SOURCE_TABLES = ("estados", "cidades", "concessionarias", "clientes", "vendedores", "veiculos",
                  "vendas", "regioes_estados", "segmentos_veiculos", "tipos_veiculos", "costumer",
-                 "veiculos_mais_caros")
+                 "veiculos_mais_caros", "stg_costumer", "concessionaria_clientes", "copias_vendas",
+                 "cadastros_extratos")
 
 
 def duckdb_over(source_dir: str) -> duckdb.DuckDBPyConnection:
