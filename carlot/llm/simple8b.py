@@ -28,41 +28,50 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ids = np.asarray(ids, np.uint32)
     escaped = ids[ids >= ESCAPE]
     n, blocks = len(ids), -(-len(ids) // BLOCK)
-    codes = np.zeros((blocks, BLOCK + 60), np.uint64)
+    codes = np.zeros((blocks, BLOCK + 60), np.uint16)
     codes[:, :BLOCK].flat[:n] = np.minimum(ids, ESCAPE)
     left = np.full(blocks, BLOCK)
     if blocks:
         left[-1] = n - (blocks - 1) * BLOCK
     # The widest run of fields that fits at every position; a word may reach past its
-    # block's last id, where its fields stay zero.
+    # block's last id, where its fields stay zero. Where a run does not fit, no longer one does.
     width = _WIDTHS[codes]
     choice = np.full((blocks, BLOCK), len(FIELDS) - 1, np.uint8)
-    widest, span = width[:, :BLOCK].copy(), 1
-    for k in range(len(FIELDS) - 1, -1, -1):
+    span = FIELDS[-2]
+    widest = np.max([width[:, k:k + BLOCK] for k in range(span)], axis=0).reshape(-1)
+    at = np.flatnonzero(widest <= BITS[-2])
+    widest, place, width = widest[at], at // BLOCK * (BLOCK + 60) + at % BLOCK, width.reshape(-1)
+    for k in range(len(FIELDS) - 2, -1, -1):
         while span < FIELDS[k]:
-            np.maximum(widest, width[:, span:span + BLOCK], out=widest)
+            widest = np.maximum(widest, width[place + span])
             span += 1
-        choice[widest <= BITS[k]] = k
+        fits = widest <= BITS[k]
+        at, place, widest = at[fits], place[fits], widest[fits]
+        choice.reshape(-1)[at] = k
     # All blocks advance together, a word at a time.
     at, rows = np.zeros(blocks, np.int64), np.arange(blocks)
     taken = []
     while len(rows):
-        pick = choice[rows, at[rows]]
-        taken.append((rows, at[rows], pick))
-        at[rows] += FIELDS[pick]
-        rows = rows[at[rows] < left[rows]]
+        start = at[rows]
+        pick = choice[rows, start]
+        taken.append((rows, start, pick, np.full(len(rows), len(taken))))
+        start = start + FIELDS[pick]
+        at[rows] = start
+        rows = rows[start < left[rows]]
     if not taken:
         return np.zeros(0, np.uint64), np.zeros(1, np.uint32), escaped
-    row, start, pick = (np.concatenate(x) for x in zip(*taken))
-    order = np.argsort(row, kind="stable")
-    row, start, pick = row[order], start[order], pick[order]
+    row, start, pick, step = (np.concatenate(x) for x in zip(*taken))
     place, codes = row * (BLOCK + 60) + start, codes.reshape(-1)
-    words = pick.astype(np.uint64) << np.uint64(60)
+    packed = pick.astype(np.uint64) << np.uint64(60)
     for k, (fields, bits) in enumerate(zip(FIELDS, BITS)):
         own = np.flatnonzero(pick == k)
+        first, value = place[own], packed[own]
         for j in range(fields if len(own) else 0):
-            words[own] |= codes[place[own] + j] << np.uint64(j * bits)
+            value |= codes[first + j].astype(np.uint64) << np.uint64(j * bits)
+        packed[own] = value
     offsets = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=blocks))])
+    words = np.empty_like(packed)
+    words[offsets[row] + step] = packed
     return words, offsets.astype(np.uint32), escaped
 
 

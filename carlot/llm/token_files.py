@@ -9,11 +9,14 @@ from __future__ import annotations
 
 import os
 import string
+import sys
 import unicodedata
 import uuid
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice, repeat
+from itertools import chain, count, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +48,9 @@ class WordEncoder:
     are those of its words in turn. Where the tokenizer also folds case and parts letters from
     punctuation, a new word of Latin letters goes straight to the vocabulary's merges, which
     takes a third of the time.
+
+    Tokens of single words are kept as bytes, four for each: Python's garbage collector would
+    go through lists of numbers again and again.
     """
 
     # Stands between new words, which are encoded many at a time.
@@ -58,82 +64,86 @@ class WordEncoder:
         if hasattr(self.tokenizer.model, "_resize_cache"):
             self.tokenizer.model._resize_cache(0)  # no word comes here twice
         mark = self._tokens([self.MARK])[0]
-        self.mark = int(mark[0]) if len(mark) == 1 else None
-        self.known: dict[bytes, int] = {}
+        self.mark = int.from_bytes(mark, sys.byteorder) if len(mark) == 4 else None
+        # Words are numbered as they are first looked up.
+        self.known: dict[bytes, int] = defaultdict(count().__next__)
         self.ids, self.starts, self.lengths = (np.zeros(0, t) for t in (np.uint32, np.int64, np.int64))
         self.model = self.tokenizer.model
         self._piece = lru_cache(1 << 17)(self._merge)
         samples = ["Gr\u00f6\u00dfe.,", "\u00c0b'", "Words", "etc.)###"]
-        self.has_pieces = all(self._pieces(x.encode()) == t.tolist() for x, t in zip(samples, self._tokens(samples)))
+        self.has_pieces = self._pieces([x.encode() for x in samples]) == self._tokens(samples)
 
-    def _merge(self, piece: str) -> list[int]:
+    def _merge(self, piece: str) -> bytes:
         if not piece.isascii():
             piece = piece.encode().decode("latin-1").translate(BYTE_LETTERS)
-        return [t.id for t in self.model.tokenize(piece)]
-
-    def _pieces(self, word: bytes) -> list[int] | None:
-        """Tokens of Latin letters with or without punctuation behind them; None for other words."""
-        text = word.decode()
-        lower = text.lower()
-        letters = lower.rstrip(string.punctuation)
-        if not letters.isalpha() or not (text.isascii() or (
-                max(text) < "\u0370" and unicodedata.is_normalized("NFC", text))):
-            return None
-        rest = lower[len(letters):]
-        return self._piece(letters) + self._piece(rest) if rest else self._piece(letters)
-
-    def _tokens(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
+
+    def _pieces(self, words: list[bytes]) -> list[bytes | None]:
+        """Tokens of words of Latin letters with or without punctuation behind them; None for others."""
+        lower = b" ".join(words).decode().lower().split(" ")
+        letters = list(map(str.rstrip, lower, repeat(string.punctuation)))
+        piece, out = self._piece, []
+        for word, whole, stem, alphabetic in zip(words, lower, letters, map(str.isalpha, letters)):
+            if not alphabetic or not (word.isascii() or _is_latin(word.decode())):
+                out.append(None)
+            elif len(stem) == len(whole):
+                out.append(piece(stem))
+            else:
+                out.append(piece(stem) + piece(whole[len(stem):]))
+        return out
+
+    def _tokens(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _joined_tokens(self, words: list[bytes]) -> list[bytes]:
+        """Tokens of words, many encoded at a time with marks between them."""
+        if self.mark is None or any(self.MARK.encode() in w for w in words):
+            return self._tokens([w.decode() for w in words])
+        out = []
+        for ids in self._tokens([f" {self.MARK} ".join(w.decode() for w in words[i:i + 500])
+                                 for i in range(0, len(words), 500)]):
+            marks = (4 * np.flatnonzero(np.frombuffer(ids, np.uint32) == self.mark)).tolist()
+            out += [ids[a + 4:b] for a, b in zip([-4, *marks], [*marks, len(ids)])]
+        return out
 
     def _forget(self) -> None:
         """Keep only the words learned first, which are the commonest."""
-        self.known = dict(islice(self.known.items(), KNOWN_WORDS // 4))
-        self.starts, self.lengths = self.starts[:len(self.known)], self.lengths[:len(self.known)]
+        kept = list(islice(self.known, KNOWN_WORDS // 4))
+        self.known = defaultdict(count(len(kept)).__next__, zip(kept, range(len(kept))))
+        self.starts, self.lengths = self.starts[:len(kept)], self.lengths[:len(kept)]
         self.ids = self.ids[:int(self.lengths.sum())]
 
     def _learn(self, words: list[bytes]) -> None:
-        """Add new words, of which none holds the mark or there is only one."""
-        if len(words) > 1 and self.mark is not None:
-            joined = [f" {self.MARK} ".join(w.decode() for w in words[i:i + 500]) for i in range(0, len(words), 500)]
-            found = np.concatenate([np.append(t, np.uint32(self.mark)) for t in self._tokens(joined)])
-            marks = np.flatnonzero(found == self.mark)
-            ids, lengths = np.delete(found, marks), np.diff(marks, prepend=-1) - 1
-        else:
-            found = self._tokens([w.decode() for w in words])
-            ids, lengths = np.concatenate(found), np.array([len(t) for t in found], np.int64)
-        self._remember(words, ids, lengths)
-
-    def _remember(self, words: list[bytes], ids: np.ndarray, lengths: np.ndarray) -> None:
+        """Add the tokens of new words, in the order of their numbers."""
+        tokens = self._pieces(words) if self.has_pieces else [None] * len(words)
+        others = [i for i, ids in enumerate(tokens) if ids is None]
+        for i, ids in zip(others, self._joined_tokens([words[i] for i in others]) if others else ()):
+            tokens[i] = ids
+        lengths = np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, ids])
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(tokens), np.uint32)])
 
     def encode(self, texts: list[bytes | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of UTF-8 texts in one array, each text closed by ``end_id``, and their lengths."""
         if len(self.known) > KNOWN_WORDS:
             self._forget()
         split = [(t or b"").split() for t in texts]
-        words = list(chain.from_iterable(split))
-        index = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
-        unseen = [words[i] for i in np.flatnonzero(index < 0)]
-        new, mark = dict.fromkeys(unseen), self.MARK.encode()
-        if self.has_pieces:
-            found = {w: ids for w in new if (ids := self._pieces(w)) is not None}
-            lengths = np.fromiter(map(len, found.values()), np.int64, len(found))
-            self._remember(list(found), np.fromiter(chain.from_iterable(found.values()), np.uint32), lengths)
-            new = [w for w in new if w not in found]
-        for group in ([w for w in new if mark not in w], *([w] for w in new if mark in w)):
-            if group:
-                self._learn(group)
-        index[index < 0] = [self.known[w] for w in unseen]
-        sizes = self.lengths[index]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        source = np.repeat(self.starts[index] - ends[:-1], sizes) + np.arange(ends[-1])
-        text_ends = ends[np.cumsum([len(w) for w in split])]
+        sizes = [len(words) for words in split]
+        index = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, sum(sizes))
+        if new := list(islice(reversed(self.known), len(self.known) - len(self.lengths))):
+            self._learn(new[::-1])
+        lengths = self.lengths[index]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        source = np.repeat(self.starts[index] - ends[:-1], lengths) + np.arange(ends[-1])
+        text_ends = ends[np.cumsum(sizes)]
         return np.insert(self.ids[source], text_ends, end_id), np.diff(text_ends, prepend=0) + 1
 
 
+def _is_latin(word: str) -> bool:
+    return max(word) < "\u0370" and unicodedata.is_normalized("NFC", word)
+
+
 @lru_cache(2)
 def _encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(tokenizer_json)
