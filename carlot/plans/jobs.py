@@ -42,6 +42,13 @@ def extract_run_date(spark: SparkSession, source_dir: str) -> dt.date:
     return latest.date() if latest is not None else dt.date.today()
 
 
+def earlier_extract(spark: SparkSession, source_dir: str, back: int) -> dt.datetime | None:
+    """Landing time of the sales extract ``back`` extracts before the latest; None if there is none."""
+    landed = read_source(spark, source_dir, "vendas").select("_loaded_at").distinct()
+    rows = landed.where("_loaded_at IS NOT NULL").orderBy(F.desc("_loaded_at")).limit(back + 1).collect()
+    return rows[back][0] if len(rows) > back else None
+
+
 def layers(spark: SparkSession, source_dir: str, label: str = "job",
            run: RunContext | None = None, persist: set[str] | None = None) -> Layers:
     """Layers over a fresh warehouse; by default only the job's own table and the
@@ -252,22 +259,16 @@ def gold_check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warning_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Warnings from checks outside the allowed reconciliations; non-empty fails a run."""
-    lay = layers(spark, source_dir, "warning_gate", persist={"silver_sales"})
+    """Warnings from checks outside the allowed reconciliations; non-empty fails a run.
+
+    The reconciliations may warn without failing a run, so they are not computed here.
+    """
+    lay = layers(spark, source_dir, "warning_gate", persist=set())
     raw = {"estados": lay.raw("estados")}
     warn_checks = [c for c in C.bronze_checks({t: lay.raw(t) for t in CANONICAL_TABLES}
                                               | {t: lay.lookup(t) for t in LOOKUP_TABLES})
                    if c.severity == Q.WARN]
-    sales = lay.silver("silver_sales")
-    tol = lay.run.settings.tolerance
-    audits = {
-        "reconcile_customer_spend": A.reconcile_customer_spend(sales, lay.raw("costumer"), tol),
-        "reconcile_vehicle_max": A.reconcile_vehicle_max(
-            lay.silver("silver_vehicles"), sales, lay.raw("veiculos_mais_caros"), tol),
-    }
-    results = Q.run_checks(raw | audits, warn_checks
-                           + [Q.must_be_empty(a, Q.WARN) for a in audits])
-    return Q.unexpected_warnings(results, C.RECONCILIATION_AUDITS)
+    return Q.unexpected_warnings(Q.run_checks(raw, warn_checks), C.RECONCILIATION_AUDITS)
 
 
 def accepted_value_checks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -416,13 +417,18 @@ def full_refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_sales_downstream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Incremental refresh of silver sales, the fact, marts and audits only."""
+    """Incremental refresh of silver sales, the fact, marts and audits only.
+
+    The warehouse is first built as it stood a week of extracts ago; the refresh then brings
+    in the sales landed since.
+    """
     today = extract_run_date(spark, source_dir)
     wh = Warehouse.fresh(spark, "refresh_sales_downstream")
     WarehouseRun(spark, source_dir, wh, RunContext(today=today), stop_on_error=False,
-                 steps=("ingest", "lookups", "silver", "dimensions", "fact")).execute()
+                 steps=("ingest", "lookups", "silver", "dimensions", "fact"),
+                 sales_until=earlier_extract(spark, source_dir, 7)).execute()
     return WarehouseRun(spark, source_dir, wh, RunContext(today=today), stop_on_error=False,
-                        steps=SALES_DOWNSTREAM, silver_tables=("silver_sales",)).execute()
+                        steps=("ingest", *SALES_DOWNSTREAM), silver_tables=("silver_sales",)).execute()
 
 
 def warehouse_restart_after_failure(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -208,11 +208,20 @@ def approx_region_activity(fact: DataFrame, dealerships_dim: DataFrame,
                  F.approx_count_distinct("id_clientes", rsd).alias("clientes_unicos")))
 
 
-def approx_seller_customers(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Sales and an approximate distinct-customer count per month and seller."""
+# Sketches of up to 2**13 registers: a relative standard error of about 1%.
+SKETCH_LOG_SIZE = 13
+
+
+def approx_seller_customers(fact: DataFrame, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
+    """Sales and an approximate distinct-customer count per month and seller.
+
+    Most sellers have few customers a month, so the sketches are of the kind that grows
+    with what it has counted.
+    """
+    sketch = F.hll_sketch_agg("id_clientes", F.lit(log_size))
     return (_monthly(fact).groupBy(MONTH, "id_vendedores")
             .agg(_count_rows(),
-                 F.approx_count_distinct("id_clientes", rsd).alias("clientes_unicos")))
+                 F.hll_sketch_estimate(sketch).alias("clientes_unicos")))
 
 
 def mart_sales_by_customer(fact: DataFrame, customers_dim: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ from carlot.plans.silver import MODIFIED, SPECS, build_silver, clean_rows, lates
     output_columns, stamp, with_region
 from carlot.sources.bronze import ingest_bronze, load_lookups
 from carlot.sources.storage import Warehouse
-from carlot.sources.tables import CANONICAL_TABLES, LOOKUP_TABLES, typed_lookup
+from carlot.sources.tables import CANONICAL_TABLES, LOOKUP_TABLES, read_source, typed_lookup
 
 STEPS = ("ingest", "lookups", "band_history", "silver", "silver_checks", "dimensions", "fact",
          "marts", "audits", "gold_checks", "warning_gate")
@@ -58,13 +58,16 @@ class WarehouseRun:
     def __init__(self, spark: SparkSession, source_dir: str, warehouse: Warehouse,
                  run: RunContext | None = None, *, full_refresh: bool = False,
                  stop_on_error: bool = True, steps: Sequence[str] = STEPS,
-                 silver_tables: Sequence[str] = tuple(SPECS)):
+                 silver_tables: Sequence[str] = tuple(SPECS),
+                 sales_until: dt.datetime | None = None):
         self.spark, self.source_dir, self.wh = spark, source_dir, warehouse
         self.run = run or RunContext()
         self.full_refresh = full_refresh
         self.stop_on_error = stop_on_error
         self.steps = tuple(steps)
         self.silver_tables = tuple(silver_tables)
+        # Ingest only the sales landed up to this time, as a run on that day would have.
+        self.sales_until = sales_until
 
     # -- bookkeeping ----------------------------------------------------------
     def completed(self) -> dict[str, dict]:
@@ -136,7 +139,13 @@ class WarehouseRun:
 
     # -- steps ---------------------------------------------------------------
     def _step_ingest(self) -> StepResult:
-        report = ingest_bronze(self.spark, self.source_dir, self.wh, self.run.started_at).collect()
+        def landed(name: str) -> DataFrame:
+            source = read_source(self.spark, self.source_dir, name)
+            if name == "vendas" and self.sales_until is not None:
+                source = source.where(F.col("_loaded_at") <= ntz(self.sales_until))
+            return source
+
+        report = ingest_bronze(self.spark, self.source_dir, self.wh, self.run.started_at, reader=landed).collect()
         return StepResult("ok", sum(r.linhas for r in report), f"{len(report)} tables")
 
     def _step_lookups(self) -> StepResult:

@@ -75,25 +75,23 @@ def lookup_report(published: dict[str, DataFrame]) -> DataFrame:
 
 
 class InvalidLookup(ValueError):
-    """A lookup has NULL or repeated keys, or is too large to be a lookup."""
+    """A lookup has NULL or repeated keys."""
 
 
 def load_lookups(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
                  strict: bool = True) -> tuple[dict[str, DataFrame], DataFrame]:
     """Typed lookups (the band list reduced to its latest load) and their validation report.
 
-    With ``strict`` a NULL or repeated key, or an oversized lookup, raises.
-    With a warehouse, each lookup is also published as a table.
+    With ``strict`` a NULL or repeated key raises. With a warehouse, each lookup is also
+    published as a table, once all have passed.
     """
-    published = {}
+    typed = {}
     for name in LOOKUP_TABLES:
         df = typed_lookup(spark, source_dir, name)
         if name == "segmentos_veiculos":
             df = current_bands(df)
-        if warehouse is not None:
-            df = warehouse.write("lookups", name, df)
-        published[name] = df
-    report = lookup_report(published)
+        typed[name] = df
+    report = lookup_report(typed)
     if strict:
         rows = report.collect()
         bad = [r for r in rows if r.chaves_repetidas or r.chaves_nulas]
@@ -102,4 +100,6 @@ def load_lookups(spark: SparkSession, source_dir: str, warehouse: Warehouse | No
                 f"{r.lookup} (rows={r.linhas}, repeated={r.chaves_repetidas}, "
                 f"null={r.chaves_nulas})" for r in bad))
         report = spark.createDataFrame(rows, report.schema)
-    return published, report
+    if warehouse is not None:
+        typed = {name: warehouse.write("lookups", name, df) for name, df in typed.items()}
+    return typed, report

@@ -26,11 +26,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 from carlot.functions import ntz
 from carlot.plans.audits import ORPHAN_LINKS
@@ -40,6 +40,8 @@ from carlot.sources.storage import Warehouse
 SALES = SPECS["silver_sales"]
 SALE_COLUMNS = output_columns(SALES)
 EPOCH = "_epoch"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _EPOCH_NTZ = dt.datetime(1970, 1, 1)
 
 
@@ -137,11 +139,20 @@ class ChangeLog:
         return self._resolve(log).drop(EPOCH) if log else None
 
 
-def _finish(query: StreamingQuery) -> None:
-    query.awaitTermination()
-    exc = query.exception()
-    if exc is not None:
-        raise RuntimeError(f"streaming query failed: {exc}")
+def _run_to_end(changes: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Feed ``sink`` with the changes of every micro-batch until input runs out.
+
+    State is kept in RocksDB, on the executors' disks, as it holds a row for every sale.
+    """
+    conf = changes.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (changes.writeStream.outputMode("update").foreachBatch(sink)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        conf.set(STATE_STORE, before) if before else conf.unset(STATE_STORE)
 
 
 def run_latest_sales(stream: DataFrame, table: ChangeLog, checkpoint: str) -> None:
@@ -151,8 +162,7 @@ def run_latest_sales(stream: DataFrame, table: ChangeLog, checkpoint: str) -> No
     def sink(batch: DataFrame, epoch: int) -> None:
         table.apply(batch, epoch)
 
-    _finish(best.writeStream.outputMode("update").foreachBatch(sink)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    _run_to_end(best, sink, checkpoint)
 
 
 # -- monthly revenue with retractions ---------------------------------------------
@@ -230,8 +240,7 @@ def run_monthly_revenue(stream: DataFrame, months: ChangeLog, versions: ChangeLo
             months.apply(fold_month_deltas(deltas, months.current()), epoch)
         versions.apply(batch, epoch)
 
-    _finish(best.writeStream.outputMode("update").foreachBatch(sink)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    _run_to_end(best, sink, checkpoint)
 
 
 # -- orphan alerts ------------------------------------------------------------------
@@ -263,8 +272,7 @@ def run_orphan_alerts(stream: DataFrame, parents: dict[str, DataFrame], table: C
     def sink(batch: DataFrame, epoch: int) -> None:
         table.apply(reference_flags(batch, parents), epoch)
 
-    _finish(best.writeStream.outputMode("update").foreachBatch(sink)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    _run_to_end(best, sink, checkpoint)
 
 
 def current_alerts(table: ChangeLog) -> DataFrame | None:

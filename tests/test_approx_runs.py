@@ -9,6 +9,7 @@ from carlot.plans import jobs
 from carlot.plans import marts as M
 from carlot.plans.layers import Layers
 from carlot.plans.runs import WarehouseRun, compare_tables
+from carlot.sources.bronze import load_lookups
 from carlot.sources.storage import Warehouse
 
 
@@ -60,6 +61,18 @@ def test_incremental_run_on_unchanged_extracts_keeps_tables(spark, small_dir):
     assert jobs.extract_run_date(spark, small_dir).year >= 2024
 
 
+def test_refresh_brings_in_sales_landed_since(spark, small_dir):
+    wh, until = Warehouse.fresh(spark, "test-refresh"), jobs.earlier_extract(spark, small_dir, 7)
+    options = {"steps": ("ingest", "silver"), "silver_tables": ("silver_sales",)}
+    load_lookups(spark, small_dir, wh)
+    WarehouseRun(spark, small_dir, wh, RunContext(), sales_until=until, **options).execute()
+    before = wh.read("silver", "silver_sales")
+    WarehouseRun(spark, small_dir, wh, RunContext(), **options).execute()
+    after = wh.read("silver", "silver_sales")
+    assert after.join(before, "id_vendas", "left_anti").count() > 0
+    assert before.join(after, "id_vendas", "left_anti").count() == 0
+
+
 def test_failed_steps_run_again_and_all_failures_are_listed(spark, small_dir):
     from types import SimpleNamespace
 
