@@ -6,21 +6,27 @@ its shingles (its minwise token). Two classes agree on a token with a probabilit
 the Jaccard similarity of their sets.
 
 A tree starts with all classes at its root and sends each down the branch of its minwise
-token. A node with few classes compares them all; a larger one first compares its classes
-with the most typical of them, then branches on further tokens. Eight trees with different
-tokens run side by side: a pair at similarity 0.8 shares a first branch in at least one of
-them with probability 1 - 0.2**8. Pairs that look similar by signature are confirmed on
-the full shingle sets, and connected classes form a group.
+token. The classes of a node are compared with each other. A node with too many for one task
+first branches again, on two further tokens, as long as that saves comparisons; else blocks
+of its classes are compared two by two. Eight trees with different tokens run side by side.
+A pair at similarity 0.8 meets in one of them with probability 1 - 0.2**8 where nodes do not
+branch again, and at least 1 - 0.25**8 however deep they do: a pair stays together on one of
+two tokens more often than not, so the chance to meet does not fade with depth.
+
+Pairs that look similar by signature are confirmed on the full shingle sets, and connected
+classes form a group. So that large groups do not cost a row for each of their pairs, the
+classes of larger nodes first meet their most similar one, and then only those of other groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carlot.llm.components import connected_components
@@ -29,12 +35,10 @@ from carlot.sources.storage import stage
 
 N_TOKENS = 64
 N_TREES = 8
-# Nodes up to this many classes are compared exhaustively.
+# Nodes up to this many classes give all their similar pairs at once.
 SMALL_NODE = 24
-# Tokens a branch may be chosen by before its remaining classes only meet typical ones.
-MAX_DEPTH = 6
-# Classes of one node that a task takes at once; larger nodes are dealt to several tasks.
-NODE_ROWS = 20_000
+# Classes of one node that are compared in one task; larger nodes branch or are compared in blocks.
+NODE_ROWS = 4_000
 # Signature agreement may fall this far below the threshold (over three standard errors).
 SLACK = 0.18
 
@@ -80,143 +84,116 @@ def _agreement(rows: np.ndarray, other: np.ndarray) -> np.ndarray:
     return (rows == other).mean(axis=-1)
 
 
-def _modes(rows: np.ndarray) -> np.ndarray:
-    """The commonest value of every token."""
-    modes = np.empty(rows.shape[1], rows.dtype)
-    for j in range(rows.shape[1]):
-        values, counts = np.unique(rows[:, j], return_counts=True)
-        modes[j] = values[counts.argmax()]
-    return modes
-
-
-def _typical(rows: np.ndarray) -> int:
-    """Index of the signature that agrees most with the commonest tokens."""
-    return int(_agreement(rows, _modes(rows)).argmax())
-
-
-def compare_node(rows: np.ndarray, tree: int, least: float, depth: int = 1) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Index pairs of one tree node's signatures that agree on a share of at least ``least``."""
-    n = len(rows)
-    found = []
-    if n <= SMALL_NODE:
-        for step in range(1, n):
-            hit = np.flatnonzero(_agreement(rows[:-step], rows[step:]) >= least)
-            found.append((hit, hit + step))
-        return found
-    left = np.arange(n)
-    while len(left) > SMALL_NODE:  # classes far from every typical one so far get one of their own
-        centre = left[_typical(rows[left])]
-        near = _agreement(rows, rows[centre]) >= least
-        near[centre] = False
-        hit = np.flatnonzero(near)
-        found.append((np.full(len(hit), centre), hit))
-        near[centre] = True
-        rest = left[~near[left]]
-        if len(left) - len(rest) <= SMALL_NODE // 8:
-            break  # no large group of similar classes is left
-        left = rest
-    if depth < MAX_DEPTH:
-        token = rows[:, (tree + depth * N_TREES) % N_TOKENS]
-        order = np.argsort(token, kind="stable")
-        for part in np.split(order, np.flatnonzero(np.diff(token[order])) + 1):
-            if len(part) > 1:
-                found += [(part[a], part[b]) for a, b in compare_node(rows[part], tree, least, depth + 1)]
-    return found
+def tree_nodes(classes: DataFrame, threshold: float, node_rows: int) -> DataFrame:
+    """Classes by the tree node they are compared in, with its size ``n``: the columns of ``classes``, ``node, n``."""
+    branches = int(np.ceil(1.6 / threshold))
+
+    def branch(parent: str, step: Column) -> Column:
+        # Every step of a tree's path has a token of its own.
+        at = (F.col("tree") + N_TREES * step + F.floor(step / (N_TOKENS // N_TREES))) % N_TOKENS
+        return F.xxhash64(parent, step, F.substring("signature", (4 * at + 1).cast("int"), F.lit(4)))
+
+    trees = F.explode(F.array(*map(F.lit, range(N_TREES))))
+    members = classes.withColumn("tree", trees).withColumn("node", branch("tree", F.lit(0)))
+    settled, step = [], 1
+    while True:
+        sizes = stage(members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "nodes")
+        large = sizes.where(F.col("n") > node_rows)
+        if step + branches > N_TOKENS or large.isEmpty():
+            settled.append(members.join(sizes, "node"))
+            break
+        steps = F.explode(F.array(*map(F.lit, range(step, step + branches))))
+        children = stage(members.join(large, "node").withColumn("step", steps)
+                         .withColumn("child", branch("node", F.col("step"))), "branches")
+        pairs = children.groupBy("node", "n", "child").agg(F.count("*").cast("double").alias("m"))
+        saves = F.sum(F.col("m") * F.col("m")) < F.col("n").cast("double") * F.col("n")
+        split = stage(pairs.groupBy("node", "n").agg(saves.alias("saves")).where("saves").select("node"), "split")
+        settled.append(members.join(sizes, "node").join(split, "node", "left_anti"))
+        members = children.join(split, "node").drop("node", "n", "step").withColumnRenamed("child", "node")
+        step += branches
+    return reduce(DataFrame.unionByName, settled).drop("tree")
+
+
+def in_blocks(nodes: DataFrame, node_rows: int) -> DataFrame:
+    """Deal nodes of more than ``node_rows`` classes to blocks, and make every two blocks a node."""
+    blocks = F.ceil(F.col("n") / node_rows).cast("int")
+    own, other = F.pmod(F.xxhash64("set_id"), blocks).cast("int"), F.col("other")
+    dealt = (nodes.where(F.col("n") > node_rows).withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).where("own != other")
+             .withColumn("node", F.xxhash64("node", F.least("own", other), F.greatest("own", other))))
+    return nodes.where(F.col("n") <= node_rows).unionByName(dealt.drop("own", "other"))
 
 
 def candidate_pairs(classes: DataFrame, threshold: float, node_rows: int = NODE_ROWS) -> DataFrame:
     """Pairs ``(a, b)`` of set ids that meet in a tree node and look similar by signature.
 
-    A node of more than ``node_rows`` classes is dealt to several tasks, in another way in
-    each tree, and all its classes also meet the node's most typical one.
+    Without a column ``group``, a class of a larger node only meets the most similar one before
+    it. With one, all similar pairs of different groups in larger nodes are given.
     """
     least = threshold - SLACK
-    tokens = classes.select("set_id", F.posexplode("tokens").alias("tree", "token"))
-    sizes = stage(tokens.groupBy("tree", "token").agg(F.count("*").alias("n")).where("n > 1"), "nodes")
-    signatures = classes.select("set_id", "signature")
-    parts = F.ceil(F.col("n") / node_rows).cast("int")
-    members = (tokens.join(sizes, ["tree", "token"]).join(signatures, "set_id")
-               .withColumn("part", F.pmod(F.xxhash64("set_id", "tree"), parts).cast("int")))
+    grouped = "group" in classes.columns
+    columns = ["set_id", "signature", *(["group"] if grouped else [])]
+    nodes = tree_nodes(classes.select(*columns), threshold, node_rows)
+    if grouped:
+        nodes = nodes.where(F.col("n") > SMALL_NODE)
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = []
         for batch in batches:
             held.append(batch)
-            last = batch.iloc[-1][["tree", "token", "part"]]
-            if tuple(held[0].iloc[0][["tree", "token", "part"]]) == tuple(last):
+            last = batch["node"].iloc[-1]
+            if held[0]["node"].iloc[0] == last:
                 continue  # one node may span several batches
             rows = pd.concat(held, ignore_index=True)
-            open_from = _last_group(rows)
-            yield _pairs_of(rows.iloc[:open_from], least)
+            open_from = int(np.flatnonzero(rows["node"] != last)[-1]) + 1
+            yield from _pairs_of(rows.iloc[:open_from], least)
             held = [rows.iloc[open_from:]]
         if held:
-            yield _pairs_of(pd.concat(held, ignore_index=True), least)
-
-    return (members.select("tree", "token", "part", "set_id", "signature")
-            .repartition("tree", "token", "part").sortWithinPartitions("tree", "token", "part", "set_id")
-            .mapInPandas(pairs, "a binary, b binary")
-            .union(_pairs_with_typical(members.where(F.col("n") > node_rows), least)).distinct())
-
-
-def _pairs_with_typical(members: DataFrame, least: float) -> DataFrame:
-    """Pairs of each node's most typical class with the others that look similar to it.
-
-    The commonest tokens are taken from one part of the node, a random share of its classes.
-    """
-    node = ["tree", "token"]
-
-    def modes(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        signatures = np.frombuffer(b"".join(rows["signature"]), np.uint32).reshape(-1, N_TOKENS)
-        return pd.DataFrame({"tree": [key[0]], "token": [key[1]], "centre": [_modes(signatures).tobytes()]})
-
-    def agreement(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            a, b = (np.frombuffer(b"".join(rows[c]), np.uint32).reshape(-1, N_TOKENS)
-                    for c in ("signature", "centre"))
-            yield rows[[*node, "set_id"]].assign(agreement=_agreement(a, b))
-
-    def compare(centres: DataFrame) -> DataFrame:
-        return (members.join(centres, node).select(*node, "set_id", "signature", "centre")
-                .mapInPandas(agreement, "tree int, token long, set_id binary, agreement double"))
-
-    common = members.where("part = 0").groupBy(*node).applyInPandas(modes, "tree int, token long, centre binary")
-    typical = compare(common).groupBy(*node).agg(F.max_by("set_id", F.struct("agreement", "set_id")).alias("typical"))
-    signatures = members.select(*node, F.col("set_id").alias("typical"), F.col("signature").alias("centre"))
-    typical = stage(typical.join(signatures, [*node, "typical"]), "typical")
-    return (compare(typical).where(F.col("agreement") >= least).join(typical.drop("centre"), node)
-            .where("set_id != typical")
-            .select(F.least("set_id", "typical").alias("a"), F.greatest("set_id", "typical").alias("b")))
-
-
-def _last_group(rows: pd.DataFrame) -> int:
-    keys = rows[["tree", "token", "part"]].to_numpy()
-    return int(np.flatnonzero((keys != keys[-1]).any(axis=1))[-1]) + 1
-
-
-def _pairs_of(rows: pd.DataFrame, least: float) -> pd.DataFrame:
-    """Similar pairs within each node of ``rows``, which are sorted by node."""
-    keys = rows[["tree", "token", "part"]].to_numpy()
-    node = np.concatenate([[0], np.cumsum((keys[1:] != keys[:-1]).any(axis=1))])
+            yield from _pairs_of(pd.concat(held, ignore_index=True), least)
+
+    return (in_blocks(nodes, node_rows).select("node", *columns).repartition("node")
+            .sortWithinPartitions("node", "set_id").mapInPandas(pairs, "a binary, b binary").distinct())
+
+
+def compare_node(rows: np.ndarray, least: float, group: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of similar signatures: each with the best before it, or all of different groups."""
+    if group is not None and (group == group[0]).all():
+        return
+    tokens = np.ascontiguousarray(rows.astype(np.uint8).T)  # the low bits differ where tokens do, but for 1 in 256
+    for low in range(0, len(rows), 256):
+        high = min(low + 256, len(rows))
+        same = np.zeros((high - low, high), np.uint8)
+        for token in tokens:
+            same += token[low:high, None] == token[None, :high]
+        same[np.arange(high) >= np.arange(low, high)[:, None]] = 0
+        if group is None:
+            best = same.argmax(axis=1)
+            hit = np.flatnonzero(same[np.arange(high - low), best] >= least * N_TOKENS)
+            yield best[hit], hit + low
+        else:
+            b, a = np.nonzero((same >= least * N_TOKENS) & (group[low:high, None] != group[:high]))
+            yield a, b + low
+
+
+def _pairs_of(rows: pd.DataFrame, least: float) -> Iterator[pd.DataFrame]:
+    """Similar pairs within each node of ``rows``, which are sorted by node and set id."""
+    keys, ids = rows["node"].to_numpy(), rows["set_id"].to_numpy()
+    group = rows["group"].to_numpy() if "group" in rows else None
+    node = np.concatenate([[0], np.cumsum(keys[1:] != keys[:-1])])
     signatures = np.frombuffer(b"".join(rows["signature"]), np.uint32).reshape(-1, N_TOKENS)
     sizes = np.bincount(node)
     small = sizes[node] <= SMALL_NODE
-    found = []
     for step in range(1, SMALL_NODE):  # all small nodes at once: each row with the step-th after it
         at = np.flatnonzero(small[:-step] & (node[:-step] == node[step:]))
         if not len(at):
             break
         at = at[_agreement(signatures[at], signatures[at + step]) >= least]
-        found.append((at, at + step))
+        yield pd.DataFrame({"a": ids[at], "b": ids[at + step]})
     starts = np.concatenate([[0], np.cumsum(sizes)])
     for k in np.flatnonzero(sizes > SMALL_NODE):
         part = slice(starts[k], starts[k + 1])
-        found += [(a + starts[k], b + starts[k])
-                  for a, b in compare_node(signatures[part], int(keys[starts[k], 0]), least)]
-    ids = rows["set_id"].to_numpy()
-    a = np.concatenate([f[0] for f in found]) if found else np.zeros(0, int)
-    b = np.concatenate([f[1] for f in found]) if found else np.zeros(0, int)
-    swap = ids[a] > ids[b]
-    return pd.DataFrame({"a": ids[np.where(swap, b, a)], "b": ids[np.where(swap, a, b)]}).drop_duplicates()
+        for a, b in compare_node(signatures[part], least, None if group is None else group[part]):
+            yield pd.DataFrame({"a": ids[part][a], "b": ids[part][b]})
 
 
 def confirm_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -261,7 +238,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"),
         F.min("signature").alias("signature"), F.min("tokens").alias("tokens")), "shingle-classes")
     pairs = stage(candidate_pairs(classes, percent / 100), "pairs")
-    links = confirm_pairs(pairs, classes, docs, words, percent)
+    links = stage(confirm_pairs(pairs, classes, docs, words, percent), "links")
+    group = F.xxhash64(F.coalesce("component", "set_id")).alias("group")
+    groups = connected_components(links).withColumnRenamed("node", "set_id")
+    groups = stage(classes.join(groups, "set_id", "left").select("set_id", "signature", group), "groups")
+    pairs = stage(candidate_pairs(groups, percent / 100), "pairs")
+    if not pairs.isEmpty():
+        links = links.union(confirm_pairs(pairs, classes, docs, words, percent))
     groups = connected_components(links).withColumnRenamed("node", "set_id")
     groups = classes.select("set_id", "first_id").join(groups, "set_id", "left").select(
         "set_id", "first_id", F.coalesce("component", "set_id").alias("component"))

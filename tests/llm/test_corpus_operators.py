@@ -76,6 +76,30 @@ def test_large_node_is_dealt_out_and_stays_connected(spark):
     assert connected_components(pairs).select("component").distinct().count() == 1
 
 
+def pages_in_pairs(n: int, shared: int, own: int, changed: int = 1) -> list[tuple[int, str]]:
+    """Made-up pages that share a passage; pages 2i and 2i + 1 differ in ``changed`` words only."""
+    passage = some_words(4, shared)
+    rows = []
+    for i in range(n):
+        words = some_words(1000 + i, own)
+        near = ["new" if k % 7 == 3 and k < 7 * changed else w for k, w in enumerate(words)]
+        rows += [(2 * i, " ".join(passage + words)), (2 * i + 1, " ".join(passage + near))]
+    return rows
+
+
+def test_pairs_in_a_crowd_meet_whatever_the_node_size(spark):
+    docs = spark.createDataFrame(pages_in_pairs(200, 120, 60), "doc_id long, text string")
+    sets = shingle_sets(docs, 4).select("doc_id", "set_id", "signature", "tokens").cache()
+    ids = {bytes(r.set_id): r.doc_id for r in sets.collect()}
+    found = {tuple(sorted((ids[bytes(r.a)], ids[bytes(r.b)]))) for r in candidate_pairs(sets, 0.8, node_rows=30).collect()}
+    assert {(2 * i, 2 * i + 1) for i in range(200)} <= found
+
+
+def test_pages_of_one_template_are_grouped_by_their_own_words(spark):
+    docs = spark.createDataFrame(pages_in_pairs(400, 200, 44, changed=5), "doc_id long, text string")
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in near_duplicates(docs, words=4).collect())
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = connected_components(links.union(spark.createDataFrame([(100, 101), (101, 100), (7, 7)], "a long, b long")))
