@@ -202,7 +202,7 @@ def _matches(chunk: WordChunk, weights: np.ndarray, basis: np.ndarray, items: Be
     squares = weights[terms].astype(np.float64) ** 2
     total = np.concatenate([[0], np.cumsum(squares)])
     known = np.concatenate([[0], np.cumsum(np.where(items.known[terms], squares, 0))])
-    best: dict[tuple[int, int], tuple[float, int, int]] = {}
+    near_items: dict[tuple[int, int], list[tuple[float, int, int]]] = {}
     for length, members in groups:
         spans = _windows(chunk, length)
         if not len(spans):
@@ -217,14 +217,19 @@ def _matches(chunk: WordChunk, weights: np.ndarray, basis: np.ndarray, items: Be
             for window, item in zip(*np.nonzero(cosines >= rules.cosine)):
                 start, end = part[window]
                 key = (int(np.searchsorted(chunk.bounds, start, "right") - 1), int(members[item]))
-                best[key] = max(best.get(key, (-1.0, 0, 0)), (float(cosines[window, item]), int(start), int(end)))
-    for (text, item), (cosine, start, end) in sorted(best.items()):
-        words = items.words[item]
-        low = max(int(chunk.bounds[text]), start - len(words) // 2)
-        high = min(int(chunk.bounds[text + 1]), end + len(words) // 2)
-        near = chunk.words[low:high]
-        share = common_subsequence(words, near) / len(words)
-        answer = items.answers[item]
-        answered = share >= rules.reworded and common_subsequence(answer, near) == len(answer)
-        if share >= rules.copied or answered:
-            yield text, items.ids[item], min(1.0, cosine), share
+                near_items.setdefault(key, []).append((float(cosines[window, item]), int(start), int(end)))
+    for (text, item), windows in sorted(near_items.items()):
+        words, answer = items.words[item], items.answers[item]
+        best = (0.0, 0.0)
+        for cosine, start, end in sorted(windows, reverse=True):  # the nearest need not be the one that holds the item
+            low = max(int(chunk.bounds[text]), start - len(words) // 2)
+            high = min(int(chunk.bounds[text + 1]), end + len(words) // 2)
+            near = chunk.words[low:high]
+            share = common_subsequence(words, near) / len(words)
+            answered = share >= rules.reworded and common_subsequence(answer, near) == len(answer)
+            if share >= rules.copied or answered:
+                best = max(best, (share, cosine))
+            if share == 1:
+                break
+        if best[0]:
+            yield text, items.ids[item], min(1.0, best[1]), best[0]

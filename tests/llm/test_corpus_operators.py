@@ -187,6 +187,18 @@ def test_benchmark_items_copied_and_reworded(spark):
     assert common_subsequence(np.array([1, 2, 3, 4]), np.array([9, 1, 3, 9, 4])) == 3
 
 
+def test_benchmark_item_behind_a_nearer_window(spark):
+    """The texts are made up: the item's words in another order, and far from them the item with words changed."""
+    item = some_words(300, 40)
+    mixed = random.Random(1).sample(item, len(item))
+    changed = " ".join(w if i % 6 else f"other{i}" for i, w in enumerate(item))
+    text = f"{' '.join(mixed)} {' '.join(some_words(8, 300))} {changed}"
+    docs = [(1, text), (2, " ".join(mixed)), *((i, " ".join(some_words(i, 200))) for i in range(3, 9))]
+    found = find_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                       spark.createDataFrame([(1, " ".join(item)), (2, " ".join(some_words(301, 40)))], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 1)]
+
+
 def test_repeated_lines(spark, no_docs):
     line = "one two three four five six seven eight nine".split()
     texts = [" ".join(line), "short line\n" + "  ".join(line), " ".join(line[:4] + ["x"] + line[5:]),
