@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from carlot.llm.hashing import SequenceHashes, WordChunk, mix, word_chunks
 from carlot.sources.storage import stage
 
-MIN_WORDS = 8
+# One edit leaves at least four fifths of a line of this many words; shorter lines must repeat exactly.
+MIN_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -55,16 +56,20 @@ def _halves(hashes: SequenceHashes, lines: Lines) -> np.ndarray:
     return np.stack(out, axis=1).view(np.int64)
 
 
-def _long_lines(docs: DataFrame, min_words: int) -> DataFrame:
+def _all_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Every line with a word; those of at least ``min_words`` words have the hashes of their halves."""
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in word_chunks(batch["text"]):
-                lines, hashes = _lines(chunk, min_words), SequenceHashes(chunk.words)
+                lines, hashes = _lines(chunk, 1), SequenceHashes(chunk.words)
                 at = pa.array(chunk.first + lines.text)
+                long, halves = lines.b - lines.a >= min_words, _halves(hashes, lines)
+                ends = np.concatenate([[0], np.cumsum(long * halves.shape[1])])
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"].take(at), batch["text_key"].take(at), pa.array(lines.number.astype(np.int64)),
                     pa.array(hashes.run(lines.a, lines.b).view(np.int64)),
-                    pa.array(list(_halves(hashes, lines)), pa.list_(pa.int64())),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(halves[long].ravel())),
                 ], names=["doc_id", "text_key", "line_no", "line", "halves"])
 
     return docs.mapInArrow(read, "doc_id long, text_key long, line_no long, line long, halves array<long>")
@@ -125,11 +130,11 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Lines are ordered by doc_id (NULL first) and their number in the text, from 0. A line
     goes if an earlier line has the same words (``edits`` 0) or is one edit apart
     (``edits`` 1), whether or not that one goes too; the earliest such line is named. Lines
-    with fewer than ``min_words`` words stay. Rows that repeat a doc_id and text count as
+    with fewer than ``min_words`` words only go if they repeat one word for word. Rows that repeat a doc_id and text count as
     one document.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
-    found = stage(_long_lines(docs, min_words), "lines")
+    found = stage(_all_lines(docs, min_words), "lines")
     place = F.struct("doc_id", "line_no", "text_key")
     firsts = stage(found.groupBy("line").agg(F.min(place).alias("first"), F.min("halves").alias("halves")), "first-lines")
     halves = firsts.select("line", F.explode(F.array_distinct("halves")).alias("half"))

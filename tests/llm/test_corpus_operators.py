@@ -199,6 +199,12 @@ def test_benchmark_item_behind_a_nearer_window(spark):
     assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 1)]
 
 
+def test_short_lines_that_repeat(spark):
+    texts = ["All rights reserved.\n\nTop", "x\nAll  rights reserved.", "All rights deserved.", "Top"]
+    found = repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {(r.doc_id, r.line_no, r.edits, r.first_doc_id, r.first_line_no) for r in found.collect()} == {(1, 1, 0, 0, 0), (3, 0, 0, 0, 2)}
+
+
 def test_repeated_lines(spark, no_docs):
     line = "one two three four five six seven eight nine".split()
     texts = [" ".join(line), "short line\n" + "  ".join(line), " ".join(line[:4] + ["x"] + line[5:]),
