@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carlot.llm.decontaminate import find_items
+from carlot.llm.filter_audit import audit_filters
 from carlot.llm.host_quality import judge_documents
 from carlot.llm.language import identify, learn_profiles
 from carlot.llm.licenses import scan_licenses
@@ -94,3 +95,8 @@ def find_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def filter_urls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Verdict on every page's URL."""
     return judge_urls(read_table(spark, source_dir, "pages"), URL_RULES)
+
+
+def audit_quality_filters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each of five quality filters removes, per source, at every place of every order."""
+    return audit_filters(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
