@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from carlot.llm.clustering import cluster_vectors
 from carlot.llm.decontaminate import find_items
 from carlot.llm.filter_audit import audit_filters
 from carlot.llm.host_quality import judge_documents
@@ -17,6 +18,7 @@ from carlot.llm.mixing import mix_plan
 from carlot.llm.near_dedup import near_duplicates
 from carlot.llm.token_files import new_token_folder, read_token_files, write_token_files
 from carlot.llm.url_filter import UrlRule, judge_urls
+from carlot.sources.storage import stage
 
 # Token that closes every document.
 END_ID = 2
@@ -100,3 +102,16 @@ def filter_urls(spark: SparkSession, source_dir: str) -> DataFrame:
 def audit_quality_filters(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each of five quality filters removes, per source, at every place of every order."""
     return audit_filters(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
+
+
+def cluster_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cluster of every usable embedding, with the spread of its cluster and of all clusters."""
+    found, centroids = cluster_vectors(read_table(spark, source_dir, "embeddings"))
+    found = stage(found, "clustered")
+    clusters = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    # One row for each cluster.
+    clusters = clusters.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256")
+    clusters = clusters.join(centroids.select("cluster", digest), "cluster")
+    return found.join(clusters, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                                                  "centroid_sha256")
