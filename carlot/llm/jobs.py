@@ -17,6 +17,7 @@ from carlot.llm.line_dedup import repeated_lines
 from carlot.llm.mixing import mix_plan
 from carlot.llm.near_dedup import near_duplicates
 from carlot.llm.token_files import new_token_folder, read_token_files, write_token_files
+from carlot.llm.toxicity import learn_toxicity, toxicity
 from carlot.llm.url_filter import UrlRule, judge_urls
 from carlot.sources.storage import stage
 
@@ -115,3 +116,16 @@ def cluster_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     clusters = clusters.join(centroids.select("cluster", digest), "cluster")
     return found.join(clusters, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
                                                   "centroid_sha256")
+
+
+def kept_from_labels(doc_id: Column) -> Column:
+    """A fifth of the documents, whose toxicity labels are never learned from."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
+
+
+def score_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of those not held out."""
+    docs, labels = read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels")
+    model = learn_toxicity(docs, labels.where(~kept_from_labels(F.col("doc_id"))))
+    scored = docs.select("doc_id", kept_from_labels(F.col("doc_id")).alias("held_out"), toxicity("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
