@@ -39,7 +39,7 @@ class ToxicitySettings:
 
     max_labels: int = 20_000
     max_features: int = 4_096
-    least_documents: int = 3
+    least_documents: int = 5
     decay: float = 1e-4
     fairness: float = 10.0
     rounds: int = 400
