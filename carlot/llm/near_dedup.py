@@ -13,14 +13,15 @@ A pair at similarity 0.8 meets in one of them with probability 1 - 0.2**8 where
 branch again, and at least 1 - 0.25**8 however deep they do: a pair stays together on one of
 two tokens more often than not, so the chance to meet does not fade with depth.
 
-Pairs that look similar by signature are confirmed on the full shingle sets, and connected
-classes form a group. So that large groups do not cost a row for each of their pairs, the
-classes of larger nodes first meet their most similar one, and then only those of other groups.
+Within a node, signatures tell which classes may be alike. Such a party is then compared once on
+its full shingle sets, in however many trees it met. A node or party of n classes gives at most
+n - 1 links, enough to connect all that are alike, so output grows with the classes and not with
+their pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -35,8 +36,6 @@ from carlot.sources.storage import stage
 
 N_TOKENS = 64
 N_TREES = 8
-# Nodes up to this many classes give all their similar pairs at once.
-SMALL_NODE = 24
 # Classes of one node that are compared in one task; larger nodes branch or are compared in blocks.
 NODE_ROWS = 4_000
 # Signature agreement may fall this far below the threshold (over three standard errors).
@@ -45,7 +44,7 @@ SLACK = 0.18
 _FACTORS = np.random.default_rng(7).integers(0, 2**31, N_TOKENS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = np.random.default_rng(8).integers(0, 2**32, N_TOKENS, dtype=np.uint32)
 
-SET_SCHEMA = "doc_id long, text_key long, n_shingles long, set_id binary, signature binary, tokens array<long>"
+SET_SCHEMA = "doc_id long, text_key long, n_shingles long, set_id binary, signature binary"
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -73,19 +72,14 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"][rows], batch["text_key"][rows], pa.array(sizes, pa.int64()),
                     pa.array(ids, pa.binary()), pa.array([s.tobytes() for s in signature], pa.binary()),
-                    pa.array(list(signature[:, :N_TREES].astype(np.int64)), pa.list_(pa.int64())),
-                ], names=["doc_id", "text_key", "n_shingles", "set_id", "signature", "tokens"])
+                ], names=["doc_id", "text_key", "n_shingles", "set_id", "signature"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
                        "text").mapInArrow(sets, SET_SCHEMA)
 
 
-def _agreement(rows: np.ndarray, other: np.ndarray) -> np.ndarray:
-    return (rows == other).mean(axis=-1)
-
-
 def tree_nodes(classes: DataFrame, threshold: float, node_rows: int) -> DataFrame:
-    """Classes by the tree node they are compared in, with its size ``n``: the columns of ``classes``, ``node, n``."""
+    """Classes by the tree node they are compared in, with its size: ``set_id, node, n``."""
     branches = int(np.ceil(1.6 / threshold))
 
     def branch(parent: str, step: Column) -> Column:
@@ -93,8 +87,9 @@ def tree_nodes(classes: DataFrame, threshold: float, node_rows: int) -> DataFram
         at = (F.col("tree") + N_TREES * step + F.floor(step / (N_TOKENS // N_TREES))) % N_TOKENS
         return F.xxhash64(parent, step, F.substring("signature", (4 * at + 1).cast("int"), F.lit(4)))
 
+    signatures = classes.select("set_id", "signature")
     trees = F.explode(F.array(*map(F.lit, range(N_TREES))))
-    members = classes.withColumn("tree", trees).withColumn("node", branch("tree", F.lit(0)))
+    members = signatures.withColumn("tree", trees).withColumn("node", branch("tree", F.lit(0))).drop("signature")
     settled, step = [], 1
     while True:
         sizes = stage(members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"), "nodes")
@@ -103,8 +98,8 @@ def tree_nodes(classes: DataFrame, threshold: float, node_rows: int) -> DataFram
             settled.append(members.join(sizes, "node"))
             break
         steps = F.explode(F.array(*map(F.lit, range(step, step + branches))))
-        children = stage(members.join(large, "node").withColumn("step", steps)
-                         .withColumn("child", branch("node", F.col("step"))), "branches")
+        children = stage(members.join(large, "node").join(signatures, "set_id").withColumn("step", steps)
+                         .withColumn("child", branch("node", F.col("step"))).drop("signature"), "branches")
         pairs = children.groupBy("node", "n", "child").agg(F.count("*").cast("double").alias("m"))
         saves = F.sum(F.col("m") * F.col("m")) < F.col("n").cast("double") * F.col("n")
         split = stage(pairs.groupBy("node", "n").agg(saves.alias("saves")).where("saves").select("node"), "split")
@@ -124,106 +119,106 @@ def in_blocks(nodes: DataFrame, node_rows: int) -> DataFrame:
     return nodes.where(F.col("n") <= node_rows).unionByName(dealt.drop("own", "other"))
 
 
-def candidate_pairs(classes: DataFrame, threshold: float, node_rows: int = NODE_ROWS) -> DataFrame:
-    """Pairs ``(a, b)`` of set ids that meet in a tree node and look similar by signature.
+def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
+    """The groups of rows sorted by ``key``, one by one; a group may span several batches."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if held and held[0][key].iloc[0] != keys[a]:
+                yield held[0] if len(held) == 1 else pd.concat(held, ignore_index=True)
+                held = []
+            held.append(batch.iloc[a:b])
+    if held:
+        yield held[0] if len(held) == 1 else pd.concat(held, ignore_index=True)
+
 
-    Without a column ``group``, a class of a larger node only meets the most similar one before
-    it. With one, all similar pairs of different groups in larger nodes are given.
+def spanning_links(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """Links ``(i, others)`` that connect what ``linked`` connects; fewer than ``n`` in all.
+
+    ``linked(i, rest)`` marks the items of ``rest`` that are linked to item ``i``.
     """
-    least = threshold - SLACK
-    grouped = "group" in classes.columns
-    columns = ["set_id", "signature", *(["group"] if grouped else [])]
-    nodes = tree_nodes(classes.select(*columns), threshold, node_rows)
-    if grouped:
-        nodes = nodes.where(F.col("n") > SMALL_NODE)
-
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = []
-        for batch in batches:
-            held.append(batch)
-            last = batch["node"].iloc[-1]
-            if held[0]["node"].iloc[0] == last:
-                continue  # one node may span several batches
-            rows = pd.concat(held, ignore_index=True)
-            open_from = int(np.flatnonzero(rows["node"] != last)[-1]) + 1
-            yield from _pairs_of(rows.iloc[:open_from], least)
-            held = [rows.iloc[open_from:]]
-        if held:
-            yield from _pairs_of(pd.concat(held, ignore_index=True), least)
-
-    return (in_blocks(nodes, node_rows).select("node", *columns).repartition("node")
-            .sortWithinPartitions("node", "set_id").mapInPandas(pairs, "a binary, b binary").distinct())
-
-
-def compare_node(rows: np.ndarray, least: float, group: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Index pairs of similar signatures: each with the best before it, or all of different groups."""
-    if group is not None and (group == group[0]).all():
-        return
-    tokens = np.ascontiguousarray(rows.astype(np.uint8).T)  # the low bits differ where tokens do, but for 1 in 256
-    for low in range(0, len(rows), 256):
-        high = min(low + 256, len(rows))
-        same = np.zeros((high - low, high), np.uint8)
-        for token in tokens:
-            same += token[low:high, None] == token[None, :high]
-        same[np.arange(high) >= np.arange(low, high)[:, None]] = 0
-        if group is None:
-            best = same.argmax(axis=1)
-            hit = np.flatnonzero(same[np.arange(high - low), best] >= least * N_TOKENS)
-            yield best[hit], hit + low
-        else:
-            b, a = np.nonzero((same >= least * N_TOKENS) & (group[low:high, None] != group[:high]))
-            yield a, b + low
-
-
-def _pairs_of(rows: pd.DataFrame, least: float) -> Iterator[pd.DataFrame]:
-    """Similar pairs within each node of ``rows``, which are sorted by node and set id."""
-    keys, ids = rows["node"].to_numpy(), rows["set_id"].to_numpy()
-    group = rows["group"].to_numpy() if "group" in rows else None
-    node = np.concatenate([[0], np.cumsum(keys[1:] != keys[:-1])])
-    signatures = np.frombuffer(b"".join(rows["signature"]), np.uint32).reshape(-1, N_TOKENS)
-    sizes = np.bincount(node)
-    small = sizes[node] <= SMALL_NODE
-    for step in range(1, SMALL_NODE):  # all small nodes at once: each row with the step-th after it
-        at = np.flatnonzero(small[:-step] & (node[:-step] == node[step:]))
-        if not len(at):
-            break
-        at = at[_agreement(signatures[at], signatures[at + step]) >= least]
-        yield pd.DataFrame({"a": ids[at], "b": ids[at + step]})
-    starts = np.concatenate([[0], np.cumsum(sizes)])
-    for k in np.flatnonzero(sizes > SMALL_NODE):
-        part = slice(starts[k], starts[k + 1])
-        for a, b in compare_node(signatures[part], least, None if group is None else group[part]):
-            yield pd.DataFrame({"a": ids[part][a], "b": ids[part][b]})
-
-
-def confirm_pairs(pairs: DataFrame, classes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs whose full shingle sets share at least ``percent`` per cent of their union."""
-    ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    keys = classes.join(ends, "set_id").select("set_id", "text_key")
-    texts = (docs.select(F.xxhash64("text").alias("text_key"), "text").join(keys, "text_key")
-             .groupBy("set_id").agg(F.min("text").alias("text")))
-    texts = stage(texts, "pair-texts")
-
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rest, reached = np.arange(n), []
+    while len(rest):
+        if not reached:
+            reached, rest = [rest[0]], rest[1:]
+            continue
+        i = reached.pop()
+        hit = linked(i, rest)
+        if hit.any():
+            yield i, rest[hit]
+            reached += list(rest[hit])
+            rest = rest[~hit]
+
+
+def similar_parties(classes: DataFrame, threshold: float, node_rows: int = NODE_ROWS) -> DataFrame:
+    """Classes that may be alike, by signature: ``(party, set_id)``. Equal parties of several nodes are one."""
+    nodes = in_blocks(tree_nodes(classes, threshold, node_rows), node_rows)
+
+    def parties(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_groups(batches, "node"):
+            ids = rows["set_id"].to_numpy()
+            signatures = np.frombuffer(b"".join(rows["signature"]), np.uint32).reshape(-1, N_TOKENS)
+            party = np.arange(len(ids))
+            for i, others in spanning_links(len(ids), lambda i, rest: (
+                    (signatures[rest] == signatures[i]).sum(axis=1) >= (threshold - SLACK) * N_TOKENS)):
+                party[others] = party[i]
+            keys = np.frombuffer(b"".join(ids), np.uint64).reshape(len(ids), -1)[:, 0]
+            n, names = np.bincount(party), np.zeros(len(ids), np.uint64)
+            np.add.at(names, party, mix(keys))  # the same for the same members
+            held = np.flatnonzero(n[party] > 1)
+            if len(held):
+                yield pd.DataFrame({"party": names[party[held]].astype(np.int64), "set_id": ids[held]})
+
+    return (nodes.select("node", "set_id").join(classes.select("set_id", "signature"), "set_id").repartition("node")
+            .sortWithinPartitions("node").mapInPandas(parties, "party long, set_id binary").distinct())
+
+
+def full_sets(keys: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """Full shingle sets ``(set_id, shingles)`` of the classes in ``keys``: ``set_id, doc_id, text_key``."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = []
-            for column in ("text_a", "text_b"):
-                own = []
-                for chunk in word_chunks(batch[column], lower=True):
-                    values, bounds = shingles(chunk, words)
-                    own += [np.unique(values[i:j]) for i, j in zip(bounds[:-1], bounds[1:])]
-                sets.append(own)
-            common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets)], int)
-            total = np.array([len(x) + len(y) for x, y in zip(*sets)], int)
-            keep = pa.array(100 * common >= percent * (total - common))
-            yield batch.select(["a", "b"]).filter(keep)
-
-    return (pairs.join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(similar, "a binary, b binary"))
-
-
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+            for chunk in word_chunks(batch["text"], lower=True):
+                values, bounds = shingles(chunk, words)
+                found = [np.unique(values[i:j]).tobytes() for i, j in zip(bounds[:-1], bounds[1:])]
+                yield pa.RecordBatch.from_arrays([batch["set_id"][chunk.first:chunk.first + len(chunk)],
+                                                  pa.array(found, pa.binary())], names=["set_id", "shingles"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("_id"), F.xxhash64("text").alias("_key"), "text")
+    same = F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key"))
+    # A repeated row gives its set again.
+    return (texts.join(keys, same).select("set_id", "text").mapInArrow(sets, "set_id binary, shingles binary")
+            .dropDuplicates(["set_id"]))
+
+
+def party_links(parties: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` between classes of a party whose full sets share ``percent`` per cent of their union."""
+
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_groups(batches, "party"):
+            ids, own = rows["set_id"].to_numpy(), [np.frombuffer(x, np.uint64) for x in rows["shingles"]]
+            size = np.array([len(x) for x in own])
+            edges = np.concatenate([[0], np.cumsum(size)])
+            _, code, n = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
+            owner = np.repeat(np.arange(len(ids)), size)[np.argsort(code, kind="stable")]
+            first = np.cumsum(n) - n
+
+            def linked(i: int, rest: np.ndarray) -> np.ndarray:
+                codes = code[edges[i]:edges[i + 1]]
+                at = np.repeat(first[codes] - (np.cumsum(n[codes]) - n[codes]), n[codes]) + np.arange(n[codes].sum())
+                common = np.bincount(owner[at], minlength=len(ids))[rest]
+                return 100 * common >= percent * (size[i] + size[rest] - common)
+
+            for i, others in spanning_links(len(ids), linked):
+                yield pd.DataFrame({"a": [ids[i]] * len(others), "b": ids[others]})
+
+    return (parties.join(sets, "set_id").repartition("party").sortWithinPartitions("party")
+            .mapInPandas(links, "a binary, b binary"))
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, node_rows: int = NODE_ROWS) -> DataFrame:
     """Near-duplicate group of every document, from its columns ``doc_id`` and ``text``.
 
     Returns ``doc_id, text_key, n_shingles, component_id, kept``, one row per row of
@@ -231,20 +226,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Texts are compared by their distinct ``words``-word shingles, A-Z lower-cased; a text
     with fewer words counts as one shingle. A document without words is a group of its own,
     as is one with a NULL doc_id that is like no other. Rows that repeat a doc_id are
-    alike if their texts are, and all of them are marked.
+    alike if their texts are, and all of them are marked. ``node_rows`` is how many
+    classes one task compares with each other.
     """
     sets = stage(shingle_sets(docs, words), "shingle-sets")
+    first = F.min(F.struct("doc_id", "text_key"))
     classes = stage(sets.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"),
-        F.min("signature").alias("signature"), F.min("tokens").alias("tokens")), "shingle-classes")
-    pairs = stage(candidate_pairs(classes, percent / 100), "pairs")
-    links = stage(confirm_pairs(pairs, classes, docs, words, percent), "links")
-    group = F.xxhash64(F.coalesce("component", "set_id")).alias("group")
-    groups = connected_components(links).withColumnRenamed("node", "set_id")
-    groups = stage(classes.join(groups, "set_id", "left").select("set_id", "signature", group), "groups")
-    pairs = stage(candidate_pairs(groups, percent / 100), "pairs")
-    if not pairs.isEmpty():
-        links = links.union(confirm_pairs(pairs, classes, docs, words, percent))
+        F.min("doc_id").alias("first_id"), first.alias("text"), F.min("signature").alias("signature")), "shingle-classes")
+    parties = stage(similar_parties(classes, percent / 100, node_rows), "parties")
+    keys = parties.select("set_id").distinct().join(classes.select("set_id", "text.*"), "set_id")
+    links = party_links(parties, full_sets(stage(keys, "party-keys"), docs, words), percent)
     groups = connected_components(links).withColumnRenamed("node", "set_id")
     groups = classes.select("set_id", "first_id").join(groups, "set_id", "left").select(
         "set_id", "first_id", F.coalesce("component", "set_id").alias("component"))

@@ -20,7 +20,7 @@ from carlot.llm.language import UNKNOWN, identify, learn_profiles
 from carlot.llm.licenses import patience_align, scan_licenses
 from carlot.llm.line_dedup import repeated_lines
 from carlot.llm.mixing import MixSettings, mix_documents, mix_plan, permuted, share_by_weight
-from carlot.llm.near_dedup import candidate_pairs, near_duplicates, shingle_sets
+from carlot.llm.near_dedup import near_duplicates
 from carlot.llm.token_files import new_token_folder, read_token_files, write_token_files
 from carlot.llm.url_filter import UrlRule, judge_urls
 
@@ -71,9 +71,8 @@ def test_near_duplicates_match_brute_force(docs, no_docs):
 def test_large_node_is_dealt_out_and_stays_connected(spark):
     base = some_words(3, 300)
     rows = [(0, " ".join(base))] + [(i, " ".join(base[:i] + [f"new{i}"] + base[i + 1:])) for i in range(1, 200)]
-    sets = shingle_sets(spark.createDataFrame(rows, "doc_id long, text string"), 4)
-    pairs = candidate_pairs(sets.select("set_id", "signature", "tokens"), 0.8, node_rows=40)
-    assert connected_components(pairs).select("component").distinct().count() == 1
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert all(r.component_id == 0 for r in near_duplicates(docs, words=4, node_rows=40).collect())
 
 
 def pages_in_pairs(n: int, shared: int, own: int, changed: int = 1) -> list[tuple[int, str]]:
@@ -89,10 +88,8 @@ def pages_in_pairs(n: int, shared: int, own: int, changed: int = 1) -> list[tupl
 
 def test_pairs_in_a_crowd_meet_whatever_the_node_size(spark):
     docs = spark.createDataFrame(pages_in_pairs(200, 120, 60), "doc_id long, text string")
-    sets = shingle_sets(docs, 4).select("doc_id", "set_id", "signature", "tokens").cache()
-    ids = {bytes(r.set_id): r.doc_id for r in sets.collect()}
-    found = {tuple(sorted((ids[bytes(r.a)], ids[bytes(r.b)]))) for r in candidate_pairs(sets, 0.8, node_rows=30).collect()}
-    assert {(2 * i, 2 * i + 1) for i in range(200)} <= found
+    found = near_duplicates(docs, words=4, node_rows=30).collect()
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in found)
 
 
 def test_pages_of_one_template_are_grouped_by_their_own_words(spark):
