@@ -169,6 +169,8 @@ def mix_plan(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFram
     sized = stage(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "source",
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
+    # Tells equal rows apart.
+    sized = sized.withColumn("row_no", F.monotonically_increasing_id())
     sources = _source_targets(sized, settings)
     schema = "source string, source_no int, source_size long, target double, blocks long, slots long"
     table = docs.sparkSession.createDataFrame(list(sources.itertuples(index=False, name=None)), schema)
@@ -178,7 +180,7 @@ def mix_plan(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFram
     words = settings.block_words
     last = F.floor((F.col("position") + F.col("size") - 1) / words)
     blocks = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("position") / words), last))
-    row = ["source_no", "position", "doc_id", "text_key", "size", "source_size", "target"]
+    row = ["row_no", "source_no", "position", "doc_id", "text_key", "size", "source_size", "target"]
     pieces = placed.select(*row, F.explode_outer(blocks).alias("block"))
     start = F.greatest(F.lit(0), F.col("block") * words - F.col("position"))
     length = F.least("size", (F.col("block") + 1) * words - F.col("position")) - start
@@ -211,23 +213,25 @@ def mix_documents(docs: DataFrame, settings: MixSettings = MixSettings()) -> Dat
     Rows have the columns of ``docs``, with ``text`` cut to the words taken and ``n_chars``,
     if there, its length. Documents of which the mix takes nothing are absent.
     """
-    plan = mix_plan(docs, settings).where("taken > 0")
-    plan = plan.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "pieces",
-                       F.row_number().over(Window.partitionBy("doc_id", "text_key").orderBy("pieces")).alias("_nth"))
-    keyed = docs.withColumns({"_own_key": F.xxhash64("text"), "_own_id": F.col("doc_id").cast("long")})
-    same = Window.partitionBy("_own_id", "_own_key").orderBy("source")
-    keyed = keyed.withColumn("_own_nth", F.row_number().over(same))
-    chosen = keyed.join(plan, F.col("_own_id").eqNullSafe(F.col("_id")) & (F.col("_own_key") == F.col("_key"))
-                        & (F.col("_own_nth") == F.col("_nth")))
+    nth = F.row_number().over(Window.partitionBy("doc_id", "text_key").orderBy("pieces")).alias("nth")
+    plan = mix_plan(docs, settings).where("taken > 0").select("doc_id", "text_key", "pieces", nth).alias("plan")
+    # Whatever the columns of a document are called, they stay apart from the plan's.
+    keyed = docs.select(F.struct(*docs.columns).alias("document"), F.col("doc_id").cast("long").alias("doc_id"),
+                        F.xxhash64("text").alias("text_key"), "source")
+    same = Window.partitionBy("doc_id", "text_key").orderBy("source")
+    keyed = keyed.withColumn("nth", F.row_number().over(same)).alias("own")
+    chosen = keyed.join(plan, F.col("own.doc_id").eqNullSafe(F.col("plan.doc_id"))
+                        & (F.col("own.text_key") == F.col("plan.text_key")) & (F.col("own.nth") == F.col("plan.nth")))
     times = F.sequence(F.lit(1), F.array_max(F.transform("pieces", lambda p: p["times"])).cast("int"))
-    chosen = chosen.withColumn("_time", F.explode(times))
+    chosen = chosen.select("document", "pieces", F.explode(times).alias("time"))
 
     @F.pandas_udf("string")
     def cut(text: pd.Series, pieces: pd.Series, time: pd.Series) -> pd.Series:
         return pd.Series([cut_text(t, [(p["start"], p["length"], p["times"]) for p in ps], n)
                           for t, ps, n in zip(text, pieces, time)])
 
-    chosen = chosen.withColumn("text", cut("text", "pieces", "_time"))
-    if "n_chars" in docs.columns:
-        chosen = chosen.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return chosen.select(*docs.columns)
+    chosen = chosen.select("document", cut(F.col("document")["text"], "pieces", "time").alias("taken"))
+    values = {name: F.col("document")[name] for name in docs.columns} | {"text": F.col("taken")}
+    if "n_chars" in values:
+        values["n_chars"] = F.length("taken").cast(docs.schema["n_chars"].dataType)
+    return chosen.select(*(value.alias(name) for name, value in values.items()))

@@ -15,8 +15,10 @@ import uuid
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from functools import lru_cache
 from itertools import chain, count, islice, repeat
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -144,9 +146,35 @@ def _is_latin(word: str) -> bool:
     return max(word) < "\u0370" and unicodedata.is_normalized("NFC", word)
 
 
-@lru_cache(2)
-def _encoder(tokenizer_json: str) -> WordEncoder:
-    return WordEncoder(tokenizer_json)
+class EncoderShelf:
+    """Keeps a worker's encoder for its next task, but only for a while: then other work gets the memory."""
+
+    def __init__(self, seconds: float = 10):
+        self.seconds = seconds
+        self.kept: dict[str, WordEncoder] = {}
+        self.timer: Timer | None = None
+
+    @contextmanager
+    def encoder(self, tokenizer_json: str) -> Iterator[WordEncoder]:
+        if self.timer:
+            self.timer.cancel()
+        encoder = self.kept.pop(tokenizer_json, None) or WordEncoder(tokenizer_json)
+        self.kept.clear()
+        try:
+            yield encoder
+        finally:
+            self.kept[tokenizer_json] = encoder
+            self.timer = Timer(self.seconds, self.kept.clear)
+            self.timer.daemon = True
+            self.timer.start()
+
+
+_SHELF = EncoderShelf()
+
+
+def kept_encoder(tokenizer_json: str) -> AbstractContextManager[WordEncoder]:
+    """This worker's encoder, to be used in a ``with`` block."""
+    return _SHELF.encoder(tokenizer_json)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
@@ -159,15 +187,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = _encoder(tokenizer.value), TaskContext.get().partitionId(), 0
-        for ids, lengths, doc_ids in _chunks(batches, encoder, end_id):
-            words, offsets, escaped = simple8b.encode(ids)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([part], pa.int32()), pa.array([before], pa.int64()), pa.array([len(ids)], pa.int64()),
-                pa.array([doc_ids], pa.list_(pa.int64())), pa.array([lengths], pa.list_(pa.int64())),
-                *(pa.array([x.tobytes()], pa.binary()) for x in (words, offsets, escaped)),
-            ], names=["part", "before", "n_tokens", "doc_ids", "lengths", "words", "offsets", "escaped"])
-            before += len(ids)
+        part, before = TaskContext.get().partitionId(), 0
+        with kept_encoder(tokenizer.value) as encoder:
+            for ids, lengths, doc_ids in _chunks(batches, encoder, end_id):
+                words, offsets, escaped = simple8b.encode(ids)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([part], pa.int32()), pa.array([before], pa.int64()), pa.array([len(ids)], pa.int64()),
+                    pa.array([doc_ids], pa.list_(pa.int64())), pa.array([lengths], pa.list_(pa.int64())),
+                    *(pa.array([x.tobytes()], pa.binary()) for x in (words, offsets, escaped)),
+                ], names=["part", "before", "n_tokens", "doc_ids", "lengths", "words", "offsets", "escaped"])
+                before += len(ids)
 
     order = ["doc_id", "text_key"]
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")

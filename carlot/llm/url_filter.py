@@ -50,7 +50,8 @@ def character_runs(url: Column) -> Column:
     """Every character with the three before it; digits count as one, rare characters as another."""
     folded = F.regexp_replace(F.regexp_replace(F.lower(url), "[0-9]", "0"), r"(?s)[^a-z0:/.?=&#%_\-]", "~")
     padded = F.concat(F.lit("^" * (ORDER - 1)), folded)
-    return F.transform(F.sequence(F.lit(1), F.length(padded) - ORDER + 1), lambda i: F.substring(padded, i, F.lit(ORDER)))
+    runs = F.transform(F.sequence(F.lit(1), F.length(padded) - ORDER + 1), lambda i: F.substring(padded, i, F.lit(ORDER)))
+    return F.when(F.length(url) > 0, runs)
 
 
 def run_scores(runs: DataFrame) -> DataFrame:
@@ -85,8 +86,8 @@ def least_allowed(scored: DataFrame) -> float:
         F.count_if(F.col("verdict") == "allow").alias("allow"), F.count_if(F.col("verdict") == "block").alias("block"))
     # Mean log-likelihood differences span a few units, so there are some hundred bins.
     every, below = Window.partitionBy(), Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    wrong = (F.coalesce(F.sum("allow").over(below), F.lit(0)) / F.sum("allow").over(every)
-             + 1 - F.coalesce(F.sum("block").over(below), F.lit(0)) / F.sum("block").over(every))
+    wrong = (F.try_divide(F.coalesce(F.sum("allow").over(below), F.lit(0)), F.sum("allow").over(every))
+             + 1 - F.try_divide(F.coalesce(F.sum("block").over(below), F.lit(0)), F.sum("block").over(every)))
     best = (bins.select("bin", wrong.alias("wrong")).where("wrong IS NOT NULL")
             .orderBy("wrong", F.abs("bin"), "bin").first())
     return best["bin"] * step if best else 0.0

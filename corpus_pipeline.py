@@ -22,27 +22,33 @@ LEAST_LANGUAGE_SCORE = 0.2
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents in no known language: no letters, or unlike every profile."""
-    found = docs.withColumn("_found", identify("text", learn_profiles(docs)))
-    known = (F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(known).select(*docs.columns)
+    found = docs.select(F.struct(*docs.columns).alias("document"), identify("text", learn_profiles(docs)).alias("found"))
+    known = (F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)
+    return found.where(known).select("document.*")
 
 
-def _same_document(keys: DataFrame) -> tuple[DataFrame, Column]:
-    """Keys to join to documents, and the condition on ``doc_id`` and the text's hash."""
-    keys = keys.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    return keys, F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents as one column, beside the keys that the operators return: doc_id and the text's hash."""
+    return docs.select(F.struct(*docs.columns).alias("document"), F.col("doc_id").cast("long").alias("doc_id"),
+                       F.xxhash64("text").alias("text_key")).alias("docs")
+
+
+def _same(keys: str) -> Column:
+    """Whether documents have the keys of a table of that alias."""
+    return F.col("docs.doc_id").eqNullSafe(F.col(f"{keys}.doc_id")) & (F.col("docs.text_key") == F.col(f"{keys}.text_key"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the first document of every near-duplicate group, once."""
-    keys, same = _same_document(near_duplicates(docs).where("kept"))
-    return docs.join(keys.distinct(), same).dropDuplicates(["_id", "_key"]).select(*docs.columns)
+    kept = near_duplicates(docs).where("kept").select("doc_id", "text_key").distinct().alias("kept")
+    found = _keyed(docs).join(kept, _same("kept")).select("docs.*").dropDuplicates(["doc_id", "text_key"])
+    return found.select("document.*")
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    keys, same = _same_document(find_items(docs, read_table(spark, source_dir, "benchmark")))
-    return docs.join(keys, same, "left_anti")
+    items = find_items(docs, read_table(spark, source_dir, "benchmark")).select("doc_id", "text_key").alias("items")
+    return _keyed(docs).join(items, _same("items"), "left_anti").select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
