@@ -56,10 +56,9 @@ def test_urls_with_one_verdict_only_and_without_text(spark):
 
 
 def test_url_models_tell_unknown_hosts_apart(spark):
-    """Without the models' scores, both kinds of URL would get the same verdict."""
     urls = [(i, f"http://news{i}.org/articles/science/{i}") for i in range(60)]
     urls += [(100 + i, f"http://x{i}.net/casino-bonus-win/{i}") for i in range(60)]
     urls += [(200, "http://news7.com/articles/science/7"), (201, "http://x7.com/casino-bonus-win/7")]
     found = judge_urls(spark.createDataFrame(urls, "page_id long, url string"), [UrlRule("allow", "org/"), UrlRule("block", "net/")])
-    verdicts = {r.page_id: r.verdict for r in found.where(F.col("page_id") >= 200).collect()}
-    assert verdicts == {200: "allow", 201: "block"}
+    scores = {r.page_id: r.score for r in found.where(F.col("page_id") >= 200).collect()}
+    assert scores[200] > 0.5 and scores[201] < -0.5
