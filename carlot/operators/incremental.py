@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carlot.functions.expressions import EPOCH_1900, ntz
-from carlot.sources.storage import stage
+from carlot.sources.storage import Warehouse, stage
 
 # Stands for "still current" when a version has no later accepted version.
 OPEN_END = dt.datetime(9999, 12, 31)
@@ -69,6 +69,27 @@ def upsert(target: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(batch)
 
 
+def upsert_parts(warehouse: Warehouse, layer: str, name: str, batch: DataFrame, key: str, column: str,
+                 meta: dict | None = None) -> DataFrame:
+    """:func:`upsert` a stored table kept in parts by ``column``, rewriting only the parts concerned.
+
+    These are the parts of the batch's rows and of the rows that they replace, so a row that
+    moves to another part leaves its old one. Only keys are read of the other parts.
+    """
+    target = warehouse.read_or_none(layer, name)
+    if target is None or "parts" not in warehouse.latest(layer, name).meta:
+        return warehouse.write_parts(layer, name, upsert(target, batch, key), column, meta=meta)
+    batch = stage(batch, "batch")
+    keys = batch.select(key).distinct()
+    replaced = target.select(key, column).join(keys, key, "left_semi").select(column)
+    # Few values, such as months.
+    touched = [r[0] for r in replaced.union(batch.select(column)).distinct().collect()]
+    known = [value for value in touched if value is not None]
+    concerned = F.col(column).isin(known) | (F.col(column).isNull() if None in touched else F.lit(False))
+    return warehouse.write_parts(layer, name, upsert(target.where(concerned), batch, key), column,
+                                 touched=touched, meta=meta)
+
+
 @dataclass
 class Replay:
     """Outcome of replaying extracts through a high-water-mark filter."""

@@ -22,7 +22,8 @@ FACT_COLUMNS = [
     "data_inclusao", "data_atualizacao", "_source_modified_at",
 ]
 
-FACT_PARTITIONS = ["ano_mes_venda"]
+# Sales tables are kept in parts by month, so that a refresh rewrites few of them.
+SALE_MONTH = "ano_mes_venda"
 
 SALE_COLUMNS = ["id_vendas", "id_veiculos", "id_concessionarias", "id_vendedores",
                 "id_clientes", "valor_pago", "data_venda", "ano_mes_venda", "data_inclusao",

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from carlot.config import RunContext
 from carlot.functions import modified_since, ntz
 from carlot.operators.dedup import dedup_latest, version_order
-from carlot.operators.incremental import Replay, replay_high_water_mark, upsert, \
+from carlot.operators.incremental import Replay, replay_high_water_mark, upsert_parts, \
     watermark_filter
-from carlot.plans.fact import FACT_COLUMNS
+from carlot.plans.fact import FACT_COLUMNS, SALE_MONTH
 from carlot.plans.layers import Layers
 from carlot.plans.silver import MODIFIED, PROCESSED_AT, RUN_ID, SPECS, clean_rows, \
     latest_versions, output_columns
@@ -144,9 +144,8 @@ class IncrementalSales:
         batch = watermark_filter(raw_extract, silver, MODIFIED, _lookback(self.run),
                                  row_filter=modified_since)
         chosen = latest_versions(clean_rows(batch, SALES), SALES).select(*SILVER_COLUMNS)
-        return self.wh.write("silver", "silver_sales",
-                             upsert(silver, self._stamp(chosen), SALES.key),
-                             meta={"extract": extract.isoformat(), "run_id": self.run.run_id})
+        return upsert_parts(self.wh, "silver", "silver_sales", self._stamp(chosen), SALES.key, SALE_MONTH,
+                            meta={"extract": extract.isoformat(), "run_id": self.run.run_id})
 
     def fact_step(self, extract: dt.datetime) -> DataFrame:
         """Enrich silver rows past the fact's own high-water mark and upsert them; commit."""
@@ -154,8 +153,8 @@ class IncrementalSales:
         fact = self.wh.read_or_none("gold", "fact_sales")
         picked = watermark_filter(silver, fact, MODIFIED, _lookback(self.run))
         rows = self._stamp(self.layers.enrich(picked.select(*SILVER_COLUMNS)))
-        return self.wh.write("gold", "fact_sales", upsert(fact, rows, "id_vendas"),
-                             meta={"extract": extract.isoformat(), "run_id": self.run.run_id})
+        return upsert_parts(self.wh, "gold", "fact_sales", rows, "id_vendas", SALE_MONTH,
+                            meta={"extract": extract.isoformat(), "run_id": self.run.run_id})
 
     def process(self, raw_extract: DataFrame, extract: dt.datetime) -> None:
         """Apply one landed extract to silver sales, then to the fact."""

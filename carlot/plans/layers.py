@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from carlot.config import RunContext
 from carlot.plans import dimensions as D
 from carlot.plans import marts as M
-from carlot.plans.fact import FACT_COLUMNS, FACT_PARTITIONS, enrich_sales
+from carlot.plans.fact import FACT_COLUMNS, SALE_MONTH, enrich_sales
 from carlot.plans.silver import SPECS, build_silver, output_columns, stamp
 from carlot.sources.storage import Warehouse
 from carlot.sources.tables import lookups as load_lookups
@@ -67,11 +67,12 @@ class Layers:
 
     # -- materialisation ----------------------------------------------------
     def _keep(self, layer: str, name: str, df: DataFrame, columns: list[str], *,
-              stamped: bool = True, partition_by: list[str] | None = None) -> DataFrame:
+              stamped: bool = True, part_by: str | None = None) -> DataFrame:
         if self.warehouse is not None and (self.persist is None or name in self.persist):
             to_write = stamp(df, self.run) if stamped else df
-            stored = self.warehouse.write(layer, name, to_write, partition_by=partition_by,
-                                          meta={"run_id": self.run.run_id})
+            meta = {"run_id": self.run.run_id}
+            stored = (self.warehouse.write_parts(layer, name, to_write, part_by, meta=meta) if part_by
+                      else self.warehouse.write(layer, name, to_write, meta=meta))
             df = stored.select(*columns)
         self._cache[name] = df
         return df
@@ -129,7 +130,7 @@ class Layers:
         if "fact_sales" in self._cache:
             return self._cache["fact_sales"]
         df = self.enrich(self.silver("silver_sales"))
-        return self._keep("gold", "fact_sales", df, FACT_COLUMNS, partition_by=FACT_PARTITIONS)
+        return self._keep("gold", "fact_sales", df, FACT_COLUMNS, part_by=SALE_MONTH)
 
     def mart(self, name: str) -> DataFrame:
         if name in self._cache:

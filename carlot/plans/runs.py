@@ -25,10 +25,10 @@ from carlot.config import RunContext
 from carlot.functions import modified_since, ntz
 from carlot.operators import history as H
 from carlot.operators import quality as Q
-from carlot.operators.incremental import upsert, watermark_filter
+from carlot.operators.incremental import upsert, upsert_parts, watermark_filter
 from carlot.plans import audits as A
 from carlot.plans import checks as C
-from carlot.plans.fact import FACT_COLUMNS, FACT_PARTITIONS
+from carlot.plans.fact import FACT_COLUMNS, SALE_MONTH
 from carlot.plans.layers import DIMENSIONS, MARTS, Layers
 from carlot.plans.silver import MODIFIED, SPECS, build_silver, clean_rows, latest_versions, \
     output_columns, stamp, with_region
@@ -175,26 +175,34 @@ class WarehouseRun:
                                meta={"loads": sorted(applied | {a.isoformat() for a in new})})
         return StepResult("ok", stored.count(), f"{len(new)} band list(s) applied")
 
-    def _silver_table(self, name: str) -> DataFrame:
+    def _write_silver(self, name: str) -> None:
+        """Rebuild a silver table, or upsert what its source has that is newer."""
         spec = SPECS[name]
         raw = self.wh.read("bronze", spec.source)
         regions = self.wh.read("lookups", "regioes_estados")
-        previous = self.wh.read_or_none("silver", name)
+        previous, meta = self.wh.read_or_none("silver", name), {"run_id": self.run.run_id}
         if previous is None or self.full_refresh:
-            return stamp(build_silver(raw, spec, regions), self.run)
+            whole = stamp(build_silver(raw, spec, regions), self.run)
+            if name == "silver_sales":
+                self.wh.write_parts("silver", name, whole, SALE_MONTH, meta=meta)
+            else:
+                self.wh.write("silver", name, whole, meta=meta)
+            return
         batch = watermark_filter(raw, previous, MODIFIED, self._lookback(),
                                  row_filter=modified_since)
         chosen = latest_versions(clean_rows(batch, spec), spec)
         if name == "silver_states":
             chosen = with_region(chosen, regions)
         chosen = stamp(chosen.select(*output_columns(spec)), self.run)
-        return upsert(previous, chosen, spec.key)
+        if name == "silver_sales":
+            upsert_parts(self.wh, "silver", name, chosen, spec.key, SALE_MONTH, meta=meta)
+        else:
+            self.wh.write("silver", name, upsert(previous, chosen, spec.key), meta=meta)
 
     def _step_silver(self) -> StepResult:
         total = 0
         for name in self.silver_tables:
-            self.wh.write("silver", name, self._silver_table(name),
-                          meta={"run_id": self.run.run_id})
+            self._write_silver(name)
             total += self.wh.latest("silver", name).rows
         return StepResult("ok", total, ", ".join(self.silver_tables))
 
@@ -225,9 +233,8 @@ class WarehouseRun:
             picked = watermark_filter(lay.silver("silver_sales"), previous, MODIFIED,
                                       self._lookback())
             rows = stamp(lay.enrich(picked), self.run)
-            self.wh.write("gold", "fact_sales", upsert(previous, rows, "id_vendas"),
-                          partition_by=FACT_PARTITIONS,
-                          meta={"run_id": self.run.run_id})
+            upsert_parts(self.wh, "gold", "fact_sales", rows, "id_vendas", SALE_MONTH,
+                         meta={"run_id": self.run.run_id})
         return StepResult("ok", self.wh.latest("gold", "fact_sales").rows, "")
 
     def _step_marts(self) -> StepResult:

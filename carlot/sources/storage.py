@@ -7,6 +7,9 @@ becomes visible only once a one-line commit record is appended to the table's
 half-way leaves an uncommitted folder that nobody reads, and the retry simply
 writes another one. Nothing is ever deleted.
 
+A table kept in parts (one per month, say) writes only the parts that changed: its commit
+record names a folder for each part, and untouched parts keep the folder of an earlier version.
+
 The warehouse root lives in the shared folder named by ``spark.checkpoint.dir``
 so that every executor sees it and a lost executor loses nothing.
 """
@@ -35,6 +38,15 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+# Folder level below each part's that tells its versions apart.
+VERSION_COLUMN = "_version"
+
+
+def part_folder(column: str, value: object) -> str:
+    """Name of the folder that Spark writes a partition value to."""
+    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -119,7 +131,33 @@ class Warehouse:
 
     def _load(self, commit: Commit) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(commit.meta["schema"]))
-        return self.spark.read.schema(schema).parquet(commit.path).select(*schema.names)
+        if "parts" not in commit.meta:
+            return self.spark.read.schema(schema).parquet(commit.path).select(*schema.names)
+        if not commit.meta["parts"]:
+            return self.spark.createDataFrame([], schema)
+        folders = [f"{commit.path}/{part}/{VERSION_COLUMN}={version}" for part, version in commit.meta["parts"].items()]
+        return self.spark.read.schema(schema).option("basePath", commit.path).parquet(*folders).select(*schema.names)
+
+    def write_parts(self, layer: str, name: str, df: DataFrame, column: str, *,
+                    touched: list | None = None, meta: dict | None = None) -> DataFrame:
+        """Write the parts ``touched`` (values of ``column``, NULL included) anew and keep the others.
+
+        ``df`` holds all rows of the touched parts; a part without any leaves the table. With
+        ``touched`` None, ``df`` is the whole table. The commit record has one entry for each
+        part, so ``column`` should have few values, such as months.
+        """
+        previous = self.latest(layer, name)
+        number = 0 if previous is None else previous.version + 1
+        version, path = f"{number:06d}-{uuid.uuid4().hex[:8]}", f"{self.table_dir(layer, name)}/parts"
+        (df.withColumn(VERSION_COLUMN, F.lit(version)).hint("rebalance", F.col(column)).write.mode("append")
+         .option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(column, VERSION_COLUMN).parquet(path))
+        parts = {}
+        if touched is not None and previous is not None:
+            gone = {part_folder(column, value) for value in touched}
+            parts = {part: kept for part, kept in previous.meta["parts"].items() if part not in gone}
+        parts |= {part_folder(column, r[0]): version for r in df.select(column).distinct().collect()}
+        full_meta = {**(meta or {}), "schema": df.schema.json(), "parts": parts}
+        return self._load(self._commit(layer, name, number, path, full_meta))
 
     def write(self, layer: str, name: str, df: DataFrame, *, partition_by: list[str] | None = None,
               meta: dict | None = None) -> DataFrame:
@@ -139,17 +177,18 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        stored = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
-        rows = stored.count()
-        full_meta = {**(meta or {}), "schema": df.schema.json()}
+        return self._load(self._commit(layer, name, version, path, {**(meta or {}), "schema": df.schema.json()}))
+
+    def _commit(self, layer: str, name: str, version: int, path: str, meta: dict) -> Commit:
+        """Make written files the table's newest version."""
+        rows = self._load(Commit(version, path, 0, meta)).count()
         record = self.spark.createDataFrame(
-            [(version, path, dt.datetime.now().isoformat(), rows,
-              json.dumps(full_meta, default=str))],
+            [(version, path, dt.datetime.now().isoformat(), rows, json.dumps(meta, default=str))],
             COMMIT_SCHEMA,
         )
         record.coalesce(1).write.mode("append").json(self._log_dir(layer, name))
-        self._known[(layer, name)] = Commit(version, path, rows, full_meta)
-        return stored
+        self._known[(layer, name)] = Commit(version, path, rows, meta)
+        return self._known[(layer, name)]
 
     def publish_view(self, name: str, df: DataFrame) -> DataFrame:
         """Register ``df`` as a temporary view: evaluated afresh whenever it is read."""
