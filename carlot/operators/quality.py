@@ -139,6 +139,35 @@ def _status(falhas: Column, severity: Column) -> Column:
             .otherwise(F.lit("fail")))
 
 
+def _with_rules(df: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, list[Column]]:
+    """``df`` with what its relationship checks need, and for each check whether a row fails it."""
+    rules = []
+    for i, chk in enumerate(checks):
+        if chk.predicate is not None:
+            rules.append(chk.predicate())
+            continue
+        col, parent, field = chk.reference
+        keys = (parent.select(F.col(field).alias(f"_key{i}")).distinct()
+                .withColumn(f"_hit{i}", F.lit(True)))
+        df = df.join(keys, df[col] == keys[f"_key{i}"], "left")
+        rules.append(F.col(col).isNotNull() & F.col(f"_hit{i}").isNull())
+    return df, rules
+
+
+def with_failed_checks(df: DataFrame, checks: Sequence[Check], column: str = "verificacoes") -> DataFrame:
+    """``df`` with the names of the checks that each row fails, in the order given.
+
+    Checks of whole tables, such as uniqueness, have no failing rows of their own and raise.
+    """
+    for chk in checks:
+        if chk.predicate is None and chk.reference is None:
+            raise ValueError(f"{chk.name} does not judge single rows")
+    joined, rules = _with_rules(df, checks)
+    names = F.array_compact(F.array(*(F.when(rule & (chk.where() if chk.where else F.lit(True)), F.lit(chk.name))
+                                      for rule, chk in zip(rules, checks))))
+    return joined.select(*df.columns, names.alias(column))
+
+
 def run_checks(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check: tabela, verificacao, falhas, severidade, status.
 
@@ -160,17 +189,7 @@ def run_checks(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFra
                                         F.col("falhas").cast("bigint").alias("falhas"),
                                         F.lit(chk.severity).alias("severidade")))
     for (table, _), group in by_table.items():
-        df = group[0].scoped(tables[table])
-        rules = []
-        for i, chk in enumerate(group):
-            if chk.predicate is not None:
-                rules.append(chk.predicate())
-                continue
-            col, parent, field = chk.reference
-            keys = (parent.select(F.col(field).alias(f"_key{i}")).distinct()
-                    .withColumn(f"_hit{i}", F.lit(True)))
-            df = df.join(keys, df[col] == keys[f"_key{i}"], "left")
-            rules.append(F.col(col).isNotNull() & F.col(f"_hit{i}").isNull())
+        df, rules = _with_rules(group[0].scoped(tables[table]), group)
         counts = df.agg(*[F.count_if(rule).alias(f"_c{i}") for i, rule in enumerate(rules)])
         rows = F.explode(F.array(*[
             F.struct(F.lit(chk.name).alias("verificacao"),

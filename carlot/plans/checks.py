@@ -1,8 +1,7 @@
 """The warehouse's declared checks, layer by layer.
 
-Accepted-value lists for regions and price segments are taken from the
-lookups themselves, so the checks follow the lookups when they change instead
-of pinning a fixed list.
+Regions and price segments are compared with fixed lists: a new one must be agreed
+before it is loaded, even if a lookup has it.
 """
 
 from __future__ import annotations
@@ -22,6 +21,9 @@ RECONCILIATION_AUDITS = ("reconcile_customer_counts", "reconcile_sales_totals",
 # Audits whose findings fail the run.
 ERROR_AUDITS = ("orphan_sales_customer", "orphan_sales_dealership", "orphan_sales_vehicle",
                 "orphan_sales_seller", "reconcile_fact_to_mart")
+# Values that reports and dashboards know; a new one must be agreed before it is loaded.
+ACCEPTED_REGIONS = ("Litoral", "Serrana", "Planalto", "Campos", "Fronteira")
+ACCEPTED_SEGMENTS = ("Basico", "Medio", "Alto")
 DISCOUNT_CLASSES = ("com_desconto", "sem_desconto", "com_acrescimo")
 
 # Foreign keys of raw and clean sales: (column, parent table suffix, parent key).
@@ -31,11 +33,6 @@ SALE_REFERENCES = (("id_veiculos", "vehicles", "id_veiculos"),
                    ("id_clientes", "customers", "id_clientes"))
 
 
-def _values(df: DataFrame, col: str) -> list:
-    """Distinct values of a small lookup column (bounded by the lookup's size)."""
-    return [r[0] for r in df.select(col).distinct().collect() if r[0] is not None]
-
-
 def bronze_checks(raw: dict[str, DataFrame]) -> list[Q.Check]:
     """Checks on the raw extracts and the lookups (lookup keys must be unique)."""
     c: list[Q.Check] = [
@@ -59,6 +56,7 @@ def bronze_checks(raw: dict[str, DataFrame]) -> list[Q.Check]:
     c += [Q.unique("regioes_estados", "sigla"), Q.not_null("regioes_estados", "sigla"),
           Q.not_null("regioes_estados", "estado"), Q.not_null("regioes_estados", "regiao"),
           Q.not_null("regioes_estados", "ordem_regiao"),
+          Q.accepted_values("regioes_estados", "regiao", ACCEPTED_REGIONS),
           Q.unique("segmentos_veiculos", "segmento"),
           Q.not_null("segmentos_veiculos", "segmento"),
           Q.not_null("segmentos_veiculos", "valor_minimo"),
@@ -83,13 +81,11 @@ def silver_sales_checks(silver: dict[str, DataFrame], today: dt.date) -> list[Q.
     return c
 
 
-def silver_checks(silver: dict[str, DataFrame], lookups: dict[str, DataFrame],
-                  today: dt.date) -> list[Q.Check]:
+def silver_checks(silver: dict[str, DataFrame], today: dt.date) -> list[Q.Check]:
     """Checks on the seven silver tables."""
-    regions = _values(lookups["regioes_estados"], "regiao")
     c = [Q.unique("silver_states", "id_estados"), Q.not_null("silver_states", "id_estados"),
          Q.not_null("silver_states", "sigla"),
-         Q.accepted_values("silver_states", "regiao", regions),
+         Q.accepted_values("silver_states", "regiao", ACCEPTED_REGIONS),
          Q.not_null("silver_states", "data_atualizacao"),
          Q.not_before("silver_states", "data_atualizacao", "data_inclusao")]
     links = (("silver_cities", "id_cidades", "cidade", "id_estados", "silver_states"),
@@ -129,8 +125,7 @@ def fact_sales_checks(dims: dict[str, DataFrame],
     return c
 
 
-def gold_checks(dims: dict[str, DataFrame], lookups: dict[str, DataFrame],
-                settings: Settings = Settings()) -> list[Q.Check]:
+def gold_checks(dims: dict[str, DataFrame], settings: Settings = Settings()) -> list[Q.Check]:
     """Checks on dimensions, fact and marts (audits are added by :func:`audit_checks`)."""
     c: list[Q.Check] = []
     for dim, sk, key in (("dim_state", "sk_estado", "id_estados"),
@@ -140,15 +135,13 @@ def gold_checks(dims: dict[str, DataFrame], lookups: dict[str, DataFrame],
                          ("dim_seller", "sk_vendedor", "id_vendedores"),
                          ("dim_vehicle", "sk_veiculo", "id_veiculos")):
         c += [Q.unique(dim, sk), Q.not_null(dim, sk), Q.unique(dim, key), Q.not_null(dim, key)]
-    segments = _values(lookups["segmentos_veiculos"], "segmento")
-    regions = _values(lookups["regioes_estados"], "regiao")
     c += [Q.unique("dim_segment", "id_seguimento"), Q.not_null("dim_segment", "id_seguimento"),
           Q.unique("dim_segment", "segmento"), Q.not_null("dim_segment", "segmento"),
-          Q.accepted_values("dim_segment", "segmento", segments),
+          Q.accepted_values("dim_segment", "segmento", ACCEPTED_SEGMENTS),
           Q.unique("dim_region", "id_regiao"), Q.not_null("dim_region", "id_regiao"),
           Q.unique("dim_region", "regiao"), Q.not_null("dim_region", "regiao"),
-          Q.accepted_values("dim_region", "regiao", regions),
-          Q.accepted_values("dim_vehicle", "segmento_veiculo", segments)]
+          Q.accepted_values("dim_region", "regiao", ACCEPTED_REGIONS),
+          Q.accepted_values("dim_vehicle", "segmento_veiculo", ACCEPTED_SEGMENTS)]
     c += fact_sales_checks(dims, settings)
     share = ("mart_sales_by_dealership", "mart_sales_by_region")
     for mart, grain in MART_GRAINS.items():
@@ -177,11 +170,6 @@ def check_table(results: DataFrame) -> DataFrame:
     return results.select("verificacao", "falhas", "severidade", "status")
 
 
-# Values that reports and dashboards know; a new one must be agreed before it is loaded.
-ACCEPTED_REGIONS = ("Litoral", "Serrana", "Planalto", "Campos", "Fronteira")
-ACCEPTED_SEGMENTS = ("Basico", "Medio", "Alto")
-
-
 def accepted_value_report(tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
     """Rows outside the fixed lists for each ``(table, column)``; NULL passes."""
     rows = None

@@ -24,7 +24,7 @@ from carlot.plans import sales_analysis as S
 from carlot.plans.fact import FACT_COLUMNS
 from carlot.plans.layers import DIMENSIONS, Layers
 from carlot.plans.marts import MART_GRAINS
-from carlot.plans.runs import SALES_DOWNSTREAM, WarehouseRun, compare_tables
+from carlot.plans.runs import QUARANTINE_STEPS, SALES_DOWNSTREAM, WarehouseRun, compare_tables
 from carlot.plans.silver import SPECS
 from carlot.sources.bronze import ingest_bronze as ingest
 from carlot.sources.bronze import load_lookups as publish_lookups
@@ -240,8 +240,7 @@ def silver_check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = layers(spark, source_dir, "silver_check_suite", run=RunContext(today=today),
                  persist={"silver_sales"})
     silver = _silver_tables(lay)
-    lookups = {t: lay.lookup(t) for t in LOOKUP_TABLES}
-    return Q.run_checks(silver, C.silver_checks(silver, lookups, today))
+    return Q.run_checks(silver, C.silver_checks(silver, today))
 
 
 def gold_check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -252,8 +251,7 @@ def gold_check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     tables |= {"fact_sales": lay.fact()} | {m: lay.mart(m) for m in MART_GRAINS}
     audits = A.all_audits(lay)
     tables |= audits
-    lookups = {t: lay.lookup(t) for t in LOOKUP_TABLES}
-    checks = C.gold_checks(tables, lookups, lay.run.settings)
+    checks = C.gold_checks(tables, lay.run.settings)
     checks += [c for c in C.audit_checks() if c.table in audits]
     return Q.run_checks(tables, checks)
 
@@ -406,6 +404,18 @@ def daily_warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return WarehouseRun(spark, source_dir, wh, run).execute()
 
 
+def daily_run_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily job with failing sales set aside, so that every layer is reached: sales per month and verdict.
+
+    The warehouse keeps rejected sales with the checks each one fails, and the log of all steps,
+    the warning gate's verdict among them.
+    """
+    run = RunContext(today=extract_run_date(spark, source_dir))
+    wh = Warehouse.fresh(spark, "daily_run_with_quarantine")
+    WarehouseRun(spark, source_dir, wh, run, steps=QUARANTINE_STEPS, stop_on_error=False).execute()
+    return R.sales_by_verdict(wh.read("quarantine", "accepted_sales"), wh.read("quarantine", "rejected_sales"))
+
+
 def full_refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Forced rebuild of silver, fact and everything downstream over incremental state."""
     today = extract_run_date(spark, source_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carlot.functions import day_limit, ntz
@@ -97,3 +97,17 @@ def sales_by_band_at_sale_time(fact: DataFrame, band_history: DataFrame) -> Data
                             "segmento_na_venda")
             .agg(F.count(F.lit(1)).alias("quantidade_vendas"),
                  F.sum("valor_pago").alias("receita_total")))
+
+
+def sales_by_verdict(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Per month, how many clean sales were accepted and rejected, and their amounts."""
+    def side(sales: DataFrame, fine: bool) -> DataFrame:
+        return sales.select(F.col("ano_mes_venda").alias("ano_mes"), "valor_pago", F.lit(fine).alias("_fine"))
+
+    def amount(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("valor_pago"))), F.lit(0)).cast("decimal(20,2)")
+
+    fine = F.col("_fine")
+    return side(accepted, True).unionByName(side(rejected, False)).groupBy("ano_mes").agg(
+        F.count_if(fine).alias("vendas_aceitas"), amount(fine).alias("receita_aceita"),
+        F.count_if(~fine).alias("vendas_rejeitadas"), amount(~fine).alias("receita_rejeitada"))

@@ -33,11 +33,13 @@ from carlot.plans.layers import DIMENSIONS, MARTS, Layers
 from carlot.plans.silver import MODIFIED, SPECS, build_silver, clean_rows, latest_versions, \
     output_columns, stamp, with_region
 from carlot.sources.bronze import ingest_bronze, load_lookups
-from carlot.sources.storage import Warehouse
+from carlot.sources.storage import Warehouse, stage
 from carlot.sources.tables import CANONICAL_TABLES, LOOKUP_TABLES, read_source, typed_lookup
 
 STEPS = ("ingest", "lookups", "band_history", "silver", "silver_checks", "dimensions", "fact",
          "marts", "audits", "gold_checks", "warning_gate")
+# A run that sets failing sales aside and goes on with the others.
+QUARANTINE_STEPS = (*STEPS[:STEPS.index("silver") + 1], "quarantine", *STEPS[STEPS.index("silver") + 1:])
 # Steps that rebuild sales and what depends on them, leaving other silver tables alone.
 SALES_DOWNSTREAM = ("silver", "fact", "marts", "audits", "gold_checks")
 LOG_SCHEMA = "etapa string, status string, linhas bigint, detalhe string"
@@ -120,6 +122,8 @@ class WarehouseRun:
         lay = Layers(self.spark, self.source_dir, self.run, self.wh, from_bronze=True)
         for name, spec in SPECS.items():
             df = self.wh.read_or_none("silver", name)
+            if name == "silver_sales" and "quarantine" in self.steps:
+                df = self.wh.read_or_none("quarantine", "accepted_sales")
             if df is not None:
                 lay.put(name, df.select(*output_columns(spec)))
         for name in (*DIMENSIONS, "fact_sales", *MARTS):
@@ -149,7 +153,8 @@ class WarehouseRun:
         return StepResult("ok", sum(r.linhas for r in report), f"{len(report)} tables")
 
     def _step_lookups(self) -> StepResult:
-        published, report = load_lookups(self.spark, self.source_dir, self.wh, strict=True)
+        published, report = load_lookups(self.spark, self.source_dir, self.wh, strict=True,
+                                         accepted={("regioes_estados", "regiao"): C.ACCEPTED_REGIONS})
         return StepResult("ok", sum(r.linhas for r in report.collect()),
                           ", ".join(published))
 
@@ -206,13 +211,23 @@ class WarehouseRun:
             total += self.wh.latest("silver", name).rows
         return StepResult("ok", total, ", ".join(self.silver_tables))
 
+    def _step_quarantine(self) -> StepResult:
+        """Part clean sales into accepted ones, which later steps use, and rejected ones with their faults."""
+        silver = {n: self.wh.read("silver", n) for n in SPECS}
+        checks = [c for c in C.silver_sales_checks(silver, self.run.run_date()) if c.name != "unique:id_vendas"]
+        judged = stage(Q.with_failed_checks(silver["silver_sales"], checks), "judged-sales")
+        fine, meta = F.size("verificacoes") == 0, {"run_id": self.run.run_id}
+        self.wh.write_parts("quarantine", "accepted_sales", judged.where(fine).drop("verificacoes"), SALE_MONTH, meta=meta)
+        self.wh.write_parts("quarantine", "rejected_sales", judged.where(~fine), SALE_MONTH, meta=meta)
+        accepted, rejected = (self.wh.latest("quarantine", f"{t}_sales").rows for t in ("accepted", "rejected"))
+        return StepResult("ok", accepted, f"{rejected} sales rejected")
+
     def _step_silver_checks(self) -> StepResult:
         lay = self._stored_layers()
         silver = {n: lay.silver(n) for n in SPECS}
-        lookups = {t: lay.lookup(t) for t in LOOKUP_TABLES}
         today = self.run.run_date()
         results = self.wh.write("checks", "silver", Q.run_checks(
-            silver, C.silver_checks(silver, lookups, today)))
+            silver, C.silver_checks(silver, today)))
         return self._check_result(results.collect())
 
     def _step_dimensions(self) -> StepResult:
@@ -226,7 +241,8 @@ class WarehouseRun:
     def _step_fact(self) -> StepResult:
         lay = self._stored_layers()
         previous = self.wh.read_or_none("gold", "fact_sales")
-        if previous is None or self.full_refresh:
+        # A sale accepted before can be rejected now, so a fact without rejected sales is built anew.
+        if previous is None or self.full_refresh or "quarantine" in self.steps:
             lay.forget("fact_sales")
             lay.fact()
         else:
@@ -260,8 +276,7 @@ class WarehouseRun:
         tables |= {m: lay.mart(m) for m in MARTS}
         audits = self._audits()
         tables |= audits
-        lookups = {t: lay.lookup(t) for t in LOOKUP_TABLES}
-        checks = C.gold_checks(tables, lookups, self.run.settings)
+        checks = C.gold_checks(tables, self.run.settings)
         checks += [c for c in C.audit_checks() if c.table in audits]
         results = self.wh.write("checks", "gold", Q.run_checks(tables, checks))
         return self._check_result(results.collect())

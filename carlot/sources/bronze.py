@@ -75,14 +75,15 @@ def lookup_report(published: dict[str, DataFrame]) -> DataFrame:
 
 
 class InvalidLookup(ValueError):
-    """A lookup has NULL or repeated keys."""
+    """A lookup has NULL or repeated keys, or values that are not accepted."""
 
 
 def load_lookups(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
-                 strict: bool = True) -> tuple[dict[str, DataFrame], DataFrame]:
+                 strict: bool = True, accepted: dict[tuple[str, str], Sequence[str]] | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
     """Typed lookups (the band list reduced to its latest load) and their validation report.
 
-    With ``strict`` a NULL or repeated key raises. With a warehouse, each lookup is also
+    With ``strict`` a NULL or repeated key raises, and so does a value outside the ones
+    ``accepted`` for a lookup's column. With a warehouse, each lookup is also
     published as a table, once all have passed.
     """
     typed = {}
@@ -99,6 +100,10 @@ def load_lookups(spark: SparkSession, source_dir: str, warehouse: Warehouse | No
             raise InvalidLookup("invalid lookups: " + ", ".join(
                 f"{r.lookup} (rows={r.linhas}, repeated={r.chaves_repetidas}, "
                 f"null={r.chaves_nulas})" for r in bad))
+        for (name, column), values in (accepted or {}).items():
+            unknown = typed[name].where(F.col(column).isNotNull() & ~F.col(column).isin(*values))
+            if not unknown.isEmpty():
+                raise InvalidLookup(f"{name}.{column} has values that are not accepted")
         report = spark.createDataFrame(rows, report.schema)
     if warehouse is not None:
         typed = {name: warehouse.write("lookups", name, df) for name, df in typed.items()}
