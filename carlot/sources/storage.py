@@ -155,28 +155,29 @@ class Warehouse:
         if touched is not None and previous is not None:
             gone = {part_folder(column, value) for value in touched}
             parts = {part: kept for part, kept in previous.meta["parts"].items() if part not in gone}
-        parts |= {part_folder(column, r[0]): version for r in df.select(column).distinct().collect()}
+        parts |= {part_folder(column, value): version for value in self._written_parts(path, version, df.schema, column)}
         full_meta = {**(meta or {}), "schema": df.schema.json(), "parts": parts}
         return self._load(self._commit(layer, name, number, path, full_meta))
 
-    def write(self, layer: str, name: str, df: DataFrame, *, partition_by: list[str] | None = None,
-              meta: dict | None = None) -> DataFrame:
+    def _written_parts(self, path: str, version: str, schema: T.StructType, column: str) -> list:
+        """Parts that have rows in this version, as its files show."""
+        try:
+            written = (self.spark.read.schema(schema).option("basePath", path)
+                       .parquet(f"{path}/*/{VERSION_COLUMN}={version}"))
+        except AnalysisException:  # no folder was written, so there were no rows
+            return []
+        return [r[0] for r in written.select(column).distinct().collect()]
+
+    def write(self, layer: str, name: str, df: DataFrame, *, meta: dict | None = None) -> DataFrame:
         """Write ``df`` as the table's next version, commit it, and return it read back.
 
         Reading back cuts the lineage, so later layers start from stored files
-        rather than recomputing the plan that produced them. With ``partition_by``,
-        rows are first rebalanced on the partition columns: a partition's rows meet in few
-        tasks, and adaptive execution splits one that is large.
+        rather than recomputing the plan that produced them.
         """
         previous = self.latest(layer, name)
         version = 0 if previous is None else previous.version + 1
         path = f"{self.table_dir(layer, name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        if partition_by:
-            df = df.hint("rebalance", *(F.col(c) for c in partition_by))
-        writer = df.write.mode("errorifexists").option("maxRecordsPerFile", ROWS_PER_FILE)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        df.write.mode("errorifexists").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)
         return self._load(self._commit(layer, name, version, path, {**(meta or {}), "schema": df.schema.json()}))
 
     def _commit(self, layer: str, name: str, version: int, path: str, meta: dict) -> Commit:

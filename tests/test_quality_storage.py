@@ -82,11 +82,11 @@ def test_partitioned_write_spreads_each_month(spark):
     wh = Warehouse.fresh(spark, "test-partitioned")
     rows = [(i, f"2024-0{1 + i % 3}") for i in range(300)]
     df = spark.createDataFrame(rows, "id_vendas bigint, ano_mes_venda string").repartition(8)
-    stored = wh.write("gold", "fact", df, partition_by=["ano_mes_venda"])
+    stored = wh.write_parts("gold", "fact", df, "ano_mes_venda")
     assert stored.count() == 300 and stored.columns == ["id_vendas", "ano_mes_venda"]
     path = wh.latest("gold", "fact").path.replace("file:", "")
     for month in ("2024-01", "2024-02", "2024-03"):
-        assert len(glob.glob(f"{path}/ano_mes_venda={month}/*.parquet")) <= 2
+        assert len(glob.glob(f"{path}/ano_mes_venda={month}/*/*.parquet")) in (1, 2)
 
 
 def test_month_partitioned_fact_reads_back_the_same(spark, small_dir):
@@ -99,7 +99,7 @@ def test_month_partitioned_fact_reads_back_the_same(spark, small_dir):
     partitioned = Layers(spark, small_dir, RunContext(), wh, persist={"silver_sales", "fact_sales"})
     plain = Layers(spark, small_dir).fact()
     got = partitioned.fact()
-    assert glob.glob(wh.latest("gold", "fact_sales").path.replace("file:", "") + "/ano_mes_venda=2024-01/*.parquet")
+    assert glob.glob(wh.latest("gold", "fact_sales").path.replace("file:", "") + "/ano_mes_venda=2024-01/*/*.parquet")
     assert got.columns == plain.columns
     assert got.exceptAll(plain).isEmpty() and plain.exceptAll(got).isEmpty()
 
