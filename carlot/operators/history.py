@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carlot.functions import ntz
@@ -96,10 +98,7 @@ def states_by_landing(rows: DataFrame, key: Sequence[str], order: Sequence[Colum
     return states.select(*key, load_col, *[F.col(f"_best.{c}").alias(c) for c in columns])
 
 
-def versions_of_states(states: DataFrame, key: Sequence[str], tracked: Sequence[str], load_col: str) -> DataFrame:
-    """Dated versions of each key: a new one wherever ``tracked`` differs from the state before."""
-    by_key = Window.partitionBy(*key).orderBy(load_col)
-    compared = states.select("*", F.row_number().over(by_key).alias("_seq"),
-                             *[F.lag(c).over(by_key).alias(f"_prev_{c}") for c in tracked])
-    starts = compared.where((F.col("_seq") == 1) | _changed(tracked, "", "_prev_"))
-    return starts.select(*key, *tracked, F.col(load_col).alias(VALID_FROM), F.lead(load_col).over(by_key).alias(VALID_TO))
+def changed_since_last(tracked: Sequence[str], by_key: WindowSpec) -> Column:
+    """Whether a state is its key's first or differs in a ``tracked`` column from the one before."""
+    differs = [~F.col(c).eqNullSafe(F.lag(c).over(by_key)) for c in tracked]
+    return reduce(or_, differs, F.row_number().over(by_key) == 1)

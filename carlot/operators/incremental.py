@@ -26,7 +26,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,28 +60,30 @@ def watermark_filter(batch: DataFrame, target: DataFrame | None, modified: str,
     return batch.where(F.col(modified) >= ntz(bound))
 
 
-def upsert(target: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
+def upsert(target: DataFrame | None, batch: DataFrame, key: str | list[str]) -> DataFrame:
     """Delete target rows whose key is in the batch, then insert the batch."""
     if target is None:
         return batch
-    keys = batch.select(F.col(key).alias("_batch_key")).distinct()
-    kept = target.join(keys, target[key] == keys["_batch_key"], "left_anti")
+    keys = [key] if isinstance(key, str) else key
+    kept = target.join(batch.select(*keys).distinct(), keys, "left_anti").select(*target.columns)
     return kept.unionByName(batch)
 
 
-def upsert_parts(warehouse: Warehouse, layer: str, name: str, batch: DataFrame, key: str, column: str,
-                 meta: dict | None = None) -> DataFrame:
+def upsert_parts(warehouse: Warehouse, layer: str, name: str, batch: DataFrame, key: str | list[str], column: str,
+                 meta: dict | None = None, replaceable: Column | None = None) -> DataFrame:
     """:func:`upsert` a stored table kept in parts by ``column``, rewriting only the parts concerned.
 
     These are the parts of the batch's rows and of the rows that they replace, so a row that
-    moves to another part leaves its old one. Only keys are read of the other parts.
+    moves to another part leaves its old one. Only keys are read of the other parts, and none of
+    parts outside ``replaceable``, a condition that holds for every row the batch may replace.
     """
     target = warehouse.read_or_none(layer, name)
     if target is None or "parts" not in warehouse.latest(layer, name).meta:
         return warehouse.write_parts(layer, name, upsert(target, batch, key), column, meta=meta)
     batch = stage(batch, "batch")
-    keys = batch.select(key).distinct()
-    replaced = target.select(key, column).join(keys, key, "left_semi").select(column)
+    keys = [key] if isinstance(key, str) else key
+    candidates = target if replaceable is None else target.where(replaceable)
+    replaced = candidates.select(*keys, column).join(batch.select(*keys).distinct(), keys, "left_semi").select(column)
     # Few values, such as months.
     touched = [r[0] for r in replaced.union(batch.select(column)).distinct().collect()]
     known = [value for value in touched if value is not None]

@@ -17,6 +17,8 @@ from carlot.operators import history as H
 from carlot.operators import quality as Q
 from carlot.plans import audits as A
 from carlot.plans import checks as C
+from carlot.plans import copy_differences as D
+from carlot.plans import histories as P
 from carlot.plans import incremental as I
 from carlot.plans import marts as M
 from carlot.plans import reports as R
@@ -306,16 +308,65 @@ def duplicate_customer_candidates(spark: SparkSession, source_dir: str) -> DataF
         layers(spark, source_dir, persist={"silver_customers"}).silver("silver_customers"))
 
 
+def revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue change per region, split into volume, list prices and discounts."""
+    lay = layers(spark, source_dir, persist=set())
+    return S.revenue_change_drivers(lay.silver("silver_sales"), lay.silver("silver_vehicles"), lay.dim("dim_dealership"))
+
+
+def dealership_rolling_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, revenue and distinct customers per dealership over the last twelve months."""
+    lay = layers(spark, source_dir, persist={"silver_sales"})
+    return S.dealership_rolling_year(lay.silver("silver_sales"), lay.silver("silver_dealerships"))
+
+
+def customer_copy_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers behind a failed reconciliation of customer counts."""
+    lay = layers(spark, source_dir, persist={"silver_customers"})
+    copies = {"costumer": lay.raw("costumer")} | {
+        name: lay.legacy_copy(name) for name in ("stg_costumer", "concessionaria_clientes")}
+    return D.customer_copy_differences(lay.silver("silver_customers"), lay.silver("silver_dealerships"), copies)
+
+
+def sales_copy_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and purchases behind a failed reconciliation of sales totals."""
+    lay = layers(spark, source_dir, persist={"silver_sales"})
+    copies = A.sales_copies(lay)
+    return D.sales_copy_differences(lay.silver("silver_sales"), lay.silver("silver_customers"), lay.silver("silver_vehicles"),
+                                    copies["stg_vendas"], copies["lista_veiculos_compra_clientes"], lay.run.settings.tolerance)
+
+
+def _sales_versions(spark: SparkSession, source_dir: str, label: str):
+    """The stored history of clean sales, brought up to the latest extract."""
+    versions = P.sales_versions(Warehouse.fresh(spark, label))
+    versions.catch_up(P.landed_sales(read_source(spark, source_dir, "vendas")))
+    return versions
+
+
+def sales_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every clean sale, with the extracts between which it held."""
+    history = _sales_versions(spark, source_dir, "sales_history").read()
+    return history.select("id_vendas", *P.SALE_VALUES, "valid_from", "valid_to")
+
+
 def monthly_revenue_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dated versions of each month's sales and revenue, one per extract that restated them."""
-    history = S.monthly_revenue_history(read_source(spark, source_dir, "vendas"))
-    return Warehouse.fresh(spark, "monthly_revenue_history").write("snapshots", "monthly_revenue_history", history)
+    sales = _sales_versions(spark, source_dir, "monthly_revenue_history")
+    months = P.revenue_versions(sales.warehouse)
+    months.catch_up(P.revenue_changes(sales.read()))
+    return P.monthly_revenue(months.read())
+
+
+def month_close_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue of each month at its close and now, and what changed it since."""
+    return P.month_close_restatements(_sales_versions(spark, source_dir, "month_close_restatements").read())
 
 
 def dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dated versions of customers' and sellers' names and home dealerships."""
-    history = S.dimension_history(read_source(spark, source_dir, "cadastros_extratos"))
-    return Warehouse.fresh(spark, "dimension_history").write("snapshots", "dimension_history", history)
+    parties = P.party_versions(Warehouse.fresh(spark, "dimension_history"))
+    parties.catch_up(P.landed_parties(read_source(spark, source_dir, "cadastros_extratos")))
+    return parties.read().select("tipo", "id", "nome", "id_concessionarias", "valid_from", "valid_to")
 
 
 # -- sources, lookups and history ---------------------------------------------

@@ -1,16 +1,11 @@
-"""Analyses of clean sales and customers: commissions, discount outliers, retention,
-duplicate registrations, and how monthly revenue and names changed between extracts."""
+"""Analyses of clean sales and customers: commissions, discount outliers, retention and
+duplicate registrations."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carlot.functions import modified_at, normalize_text
-from carlot.operators.dedup import version_order
-from carlot.operators.history import VALID_FROM, VALID_TO, states_by_landing, versions_of_states
-from carlot.plans.silver import MODIFIED, SPECS, clean_rows
-
 # Quartile distances beyond which a discount rate is an outlier, and the rounding noise allowed.
 FENCE, NOISE = 1.5, 1e-9
 
@@ -66,11 +61,8 @@ def customer_cohort_retention(sales: DataFrame) -> DataFrame:
                .agg(F.count("*").alias("_n"), F.sum("valor_pago").alias("_paid")))
     first = F.min("ano_mes_venda").over(Window.partitionBy("id_clientes"))
 
-    def months(column: str):
-        return F.substring(column, 1, 4).cast("int") * 12 + F.substring(column, 6, 2).cast("int")
-
     cells = (monthly.withColumn("coorte", first)
-             .groupBy("coorte", (months("ano_mes_venda") - months("coorte")).alias("meses_desde_entrada"))
+             .groupBy("coorte", (month_number("ano_mes_venda") - month_number("coorte")).alias("meses_desde_entrada"))
              .agg(F.count("*").alias("clientes_ativos"), F.sum("_n").alias("quantidade_vendas"),
                   F.sum("_paid").cast("decimal(20,2)").alias("receita_total")))
     entered = F.max(F.when(F.col("meses_desde_entrada") == 0, F.col("clientes_ativos"))).over(
@@ -92,45 +84,68 @@ def duplicate_customer_candidates(customers: DataFrame) -> DataFrame:
         "id_clientes", "id_principal", "cliente", "id_concessionarias", "cadastros")
 
 
-def monthly_revenue_history(raw_sales: DataFrame) -> DataFrame:
-    """What each month's sales and revenue stood at after every extract, as dated versions.
+def month_number(month: str | Column) -> Column:
+    """Months since year 0 of a ``yyyy-MM`` text, so that differences count calendar months."""
+    return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int")
+
 
-    Every change of a sale's clean state takes it out of one month's figures and adds it to
-    another's, so months are kept by summing changes, without a rebuild per extract.
+def revenue_change_drivers(sales: DataFrame, vehicles: DataFrame, dealerships: DataFrame) -> DataFrame:
+    """Each region's monthly revenue change, split into effects of volume, list prices and discounts.
+
+    Volume changes revenue at the earlier revenue per sale, list prices at the earlier share paid of
+    the list price, and discounts are the rest. ``dealerships`` carries each one's region.
+    """
+    priced = vehicles.where("valor > 0").select("id_veiculos", F.col("valor").alias("_list"))
+    sums = {"_n": "bigint", "_list": "decimal(20,2)", "_paid": "decimal(20,2)"}
+    monthly = (sales.where("ano_mes_venda IS NOT NULL AND valor_pago IS NOT NULL").join(priced, "id_veiculos")
+               .groupBy(F.col("ano_mes_venda").alias("ano_mes"), "id_concessionarias")
+               .agg(F.count("*").alias("_n"), F.sum("_list").alias("_list"), F.sum("valor_pago").alias("_paid"))
+               .join(dealerships.select("id_concessionarias", "regiao"), "id_concessionarias", "left")
+               .groupBy("ano_mes", "regiao").agg(*[F.sum(c).cast(kind).alias(c) for c, kind in sums.items()]))
+    before = Window.partitionBy("regiao").orderBy("ano_mes")
+    n, listed, paid = (F.col(c).cast("double") for c in sums)
+    n0, listed0, paid0 = (F.lag(c).over(before).cast("double") for c in sums)
+    return monthly.select(
+        "ano_mes", "regiao", F.col("_n").alias("quantidade_vendas"), F.col("_paid").alias("receita_total"),
+        (F.col("_paid") - F.lag("_paid").over(before)).cast("decimal(21,2)").alias("variacao_receita"),
+        ((n - n0) * paid0 / n0).alias("efeito_volume"),
+        ((listed - n * listed0 / n0) * paid0 / listed0).alias("efeito_preco"),
+        (paid - listed * paid0 / listed0).alias("efeito_desconto"))
+
+
+def dealership_rolling_year(sales: DataFrame, dealerships: DataFrame) -> DataFrame:
+    """Sales, revenue and distinct customers of each dealership over the last twelve months.
+
+    A customer counts from a month of purchase until twelve months later or the next such month,
+    whichever comes first. Adding up these entries and exits gives exact distinct counts without
+    a copy of each purchase for every month that it counts in.
     """
-    spec = SPECS["silver_sales"]
-    rows = clean_rows(raw_sales, spec, keep=("_loaded_at",))
-    order = version_order(MODIFIED, "data_atualizacao", list(spec.tiebreak))
-    states = states_by_landing(rows, [spec.key], order, "_loaded_at", ["ano_mes_venda", "valor_pago"])
-    before = F.lag(F.struct("ano_mes_venda", "valor_pago")).over(
-        Window.partitionBy(spec.key).orderBy("_loaded_at"))
-    changes = states.withColumn("_before", before).select("_loaded_at", F.explode(F.array(
-        F.struct(F.lit(1).alias("sign"), F.col("ano_mes_venda").alias("ano_mes"), F.col("valor_pago").alias("paid")),
-        F.struct(F.when(F.col("_before").isNotNull(), -1).alias("sign"),
-                 F.col("_before.ano_mes_venda").alias("ano_mes"), F.col("_before.valor_pago").alias("paid")),
-    )).alias("c")).where("c.sign IS NOT NULL")
-    sign, paid = F.col("c.sign"), F.col("c.paid")
-    daily = changes.groupBy("c.ano_mes", "_loaded_at").agg(
-        F.sum(sign).alias("_sales"), F.sum(F.when(paid.isNotNull(), sign)).alias("_amounts"),
-        F.sum(F.when(sign > 0, paid).otherwise(-paid)).alias("_paid"))
-    so_far = Window.partitionBy("ano_mes").orderBy("_loaded_at").rowsBetween(Window.unboundedPreceding, 0)
-    totals = daily.select(
-        "ano_mes", "_loaded_at", F.sum("_sales").over(so_far).alias("quantidade_vendas"),
-        F.when(F.sum("_amounts").over(so_far) > 0, F.sum("_paid").over(so_far)).cast("decimal(20,2)")
-        .alias("receita_total"))
-    versions = versions_of_states(totals, ["ano_mes"], ["quantidade_vendas", "receita_total"], "_loaded_at")
-    return versions.where("quantidade_vendas > 0").select(
-        "ano_mes", VALID_FROM, VALID_TO, "quantidade_vendas", "receita_total")
-
-
-def dimension_history(extracts: DataFrame) -> DataFrame:
-    """Names and home dealerships of customers and sellers over time, from their daily extracts."""
-    key = F.when(F.col("tipo") == "cliente", F.col("id_clientes")).when(
-        F.col("tipo") == "vendedor", F.col("id_vendedores"))
-    rows = extracts.select("tipo", key.alias("id"), normalize_text("nome").alias("nome"), "id_concessionarias",
-                           "data_atualizacao", modified_at().alias(MODIFIED), "_loaded_at").where("id IS NOT NULL")
-    order = version_order(MODIFIED, "data_atualizacao", ["nome", "id_concessionarias"])
-    values = ["nome", "id_concessionarias"]
-    states = states_by_landing(rows, ["tipo", "id"], order, "_loaded_at", values)
-    return versions_of_states(states, ["tipo", "id"], values, "_loaded_at").select(
-        "tipo", "id", *values, VALID_FROM, VALID_TO)
+    shop, at = "id_concessionarias", month_number("ano_mes_venda")
+    dated = sales.where("ano_mes_venda IS NOT NULL").select(shop, "id_clientes", "valor_pago", "ano_mes_venda", at.alias("_at"))
+    months = sorted(r[0] for r in dated.select("ano_mes_venda").distinct().collect())  # a calendar's worth
+    monthly = dated.groupBy(shop, "_at").agg(F.count("*").alias("_n"), F.sum("valor_pago").alias("_paid"))
+    visits = dated.where("id_clientes IS NOT NULL").select(shop, "id_clientes", "_at").distinct()
+    again = F.lead("_at").over(Window.partitionBy(shop, "id_clientes").orderBy("_at"))
+    stays = visits.select(shop, "_at", F.least(again, F.col("_at") + 12).alias("_until"))
+    moves = stays.select(shop, F.explode(F.array(
+        F.struct(F.col("_at"), F.lit(1).alias("_move")),
+        F.struct(F.col("_until").alias("_at"), F.lit(-1).alias("_move")))).alias("m")).select(shop, "m.*")
+    calendar = F.array(*[F.lit(m) for m in months]) if months else F.array().cast("array<string>")
+    listed = monthly.groupBy(shop).agg(F.min("_at").alias("_first")).select(
+        shop, "_first", F.explode(calendar).alias("ano_mes")).where(month_number("ano_mes") >= F.col("_first"))
+    cells = (monthly.unionByName(moves.groupBy(shop, "_at").agg(F.sum("_move").alias("_move")), allowMissingColumns=True)
+             .unionByName(listed.select(shop, month_number("ano_mes").alias("_at"), "ano_mes"), allowMissingColumns=True)
+             .groupBy(shop, "_at").agg(F.max("ano_mes").alias("ano_mes"), F.sum("_n").alias("_n"),
+                                       F.sum("_paid").alias("_paid"), F.sum("_move").alias("_move")))
+    by_month = Window.partitionBy(shop).orderBy("_at")
+    year, year_before = by_month.rangeBetween(-11, 0), by_month.rangeBetween(-23, -12)
+    rolled = cells.select(
+        shop, "ano_mes", "_at", F.coalesce(F.sum("_n").over(year), F.lit(0)).alias("quantidade_12m"),
+        F.sum("_paid").over(year).cast("decimal(20,2)").alias("receita_12m"),
+        F.coalesce(F.sum("_move").over(by_month.rangeBetween(Window.unboundedPreceding, 0)), F.lit(0)).alias("clientes_12m"),
+        F.sum("_paid").over(year_before).cast("decimal(20,2)").alias("receita_12m_anterior")).where("ano_mes IS NOT NULL")
+    now, earlier = F.col("receita_12m").cast("double"), F.col("receita_12m_anterior").cast("double")
+    whole = F.col("_at") - 23 >= month_number(F.lit(months[0] if months else None))
+    return rolled.join(dealerships.select(shop, "concessionaria"), shop, "left").select(
+        "ano_mes", shop, "concessionaria", "quantidade_12m", "receita_12m", "clientes_12m", "receita_12m_anterior",
+        F.when(whole & (earlier != 0), (now - earlier) / earlier).alias("crescimento_anual"))
