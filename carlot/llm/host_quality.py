@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,15 +22,17 @@ WINDOW = 5
 
 @dataclass(frozen=True)
 class HostRules:
-    """Shares at which a document fails a rule, and rates at which a host is judged.
+    """Shares at which a document fails a rule, and how a host's record moves them.
 
-    All documents of a host that fails more often than ``rejected`` go. On one that fails
-    less often than ``trusted``, documents that fail only the softer rules stay.
+    Hosts whose rate of failing documents lies more than ``deviations`` standard deviations of the
+    fitted prior above the mean are held to the limits divided by ``leeway``, those as far below it to
+    the limits times ``leeway``. All documents of a host that fails more often than ``rejected`` go.
     """
 
     symbols_per_word: float = 0.1
     repeated_lines: float = 1 / 3
-    trusted: float = 0.01
+    deviations: float = 1.0
+    leeway: float = 2.0
     rejected: float = 0.7
 
 
@@ -92,24 +95,32 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     return mean * weight, (1 - mean) * weight
 
 
+def exceeds(rules: HostRules, leeway: Column) -> Column:
+    """Whether a document has too many symbols or repeated lines, with its limits times ``leeway``."""
+    return ((F.col("n_symbols") > rules.symbols_per_word * leeway * F.col("n_words"))
+            | (F.col("n_dup_lines") > rules.repeated_lines * leeway * F.col("n_lines")))
+
+
 def judge_documents(docs: DataFrame, rules: HostRules = HostRules()) -> DataFrame:
     """Which documents to keep, from columns ``doc_id``, ``text`` and ``source`` (the host).
 
     Returns one row per row of ``docs``: the counts of :func:`text_statistics` with
-    ``base_failed``, ``rule_failed``, ``host_rate`` and ``kept``. A document fails at the base
-    with under ten words or over a fifth of its words in repeated runs, and then always goes.
-    Documents with no source form one host.
+    ``base_failed``, ``rule_failed``, ``host_rate``, ``leeway`` and ``kept``. A document fails at the
+    base with under ten words or over a fifth of its words in repeated runs, and then always goes.
+    Documents with no source form one host. Where hosts do not differ, all have a leeway of 1.
     """
     counted = text_statistics(docs)
     base = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    soft = ((F.col("n_symbols") > rules.symbols_per_word * F.col("n_words"))
-            | (F.col("n_dup_lines") > rules.repeated_lines * F.col("n_lines")))
-    judged = stage(counted.withColumn("base_failed", base).withColumn("rule_failed", base | soft), "judged")
+    failed = base | exceeds(rules, F.lit(1.0))
+    judged = stage(counted.withColumn("base_failed", base).withColumn("rule_failed", failed), "judged")
     hosts = judged.groupBy("source").agg(F.count("*").alias("documents"),
                                          F.sum(F.col("rule_failed").cast("long")).alias("failures"))
     failures, passes = beta_prior(hosts)
-    rate = (F.col("failures") + failures) / (F.col("documents") + failures + passes)
-    hosts = hosts.select(F.col("source").alias("host"), rate.alias("host_rate"))
-    kept = ~F.col("base_failed") & (F.col("host_rate") <= rules.rejected) & (
-        ~F.col("rule_failed") | (F.col("host_rate") < rules.trusted))
+    weight = failures + passes
+    mean = failures / weight
+    margin = rules.deviations * sqrt(mean * (1 - mean) / (weight + 1))
+    rate = (F.col("failures") + failures) / (F.col("documents") + weight)
+    leeway = F.when(rate > mean + margin, 1 / rules.leeway).when(rate < mean - margin, rules.leeway).otherwise(1.0)
+    hosts = hosts.select(F.col("source").alias("host"), rate.alias("host_rate"), leeway.alias("leeway"))
+    kept = ~F.col("base_failed") & (F.col("host_rate") <= rules.rejected) & ~exceeds(rules, F.col("leeway"))
     return judged.join(hosts, F.col("source").eqNullSafe(F.col("host"))).drop("host").withColumn("kept", kept)

@@ -46,7 +46,7 @@ def judge_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality counts of every document, and whether it stays by its own and its source's record."""
     return judge_documents(read_table(spark, source_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-        "rule_failed", "host_rate")
+        "rule_failed", "host_rate", "leeway")
 
 
 def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,21 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Public licence notices and the short statements in common use.
-NOTICES = {
-    "MIT": """Released under the MIT License.""",
-    "MIT text": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software without
-        restriction, including without limitation the rights to use, copy, modify, merge, publish,
-        distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
-        Software is furnished to do so""",
-    "Apache-2.0": """Licensed under the Apache License, Version 2.0""",
-    "GPL-3.0": """This work is licensed under the GNU General Public License, version 3.""",
-    "CC-BY-NC-4.0": """Licensed under CC BY-NC 4.0.""",
-    "CC-BY-4.0": """This work is licensed under a Creative Commons Attribution 4.0 International License.""",
-    "BSD-2-Clause text": """Redistribution and use in source and binary forms, with or without modification,
-        are permitted provided that the following conditions are met""",
-}
+from carlot.llm.notices import common_notices
+
 TOKEN = re.compile(r"[^\W_]+")
 
 
@@ -44,10 +31,10 @@ class Notice:
     telling: dict[str, list[int]]
 
 
-def prepare(notices: dict[str, str], coverage: float) -> list[Notice]:
+def prepare(notices: list[tuple[str, str]], coverage: float) -> list[Notice]:
     """Pick each notice's longest words, one more than a text may lack."""
     out = []
-    for name, text in notices.items():
+    for name, text in notices:
         words = TOKEN.findall(text.lower())
         places = sorted(range(len(words)), key=lambda i: (-len(words[i]), i))
         needed = places[:int(len(words) * (1 - coverage)) + 1]
@@ -118,23 +105,24 @@ def scan_text(text: str, notices: list[Notice], coverage: float) -> list[tuple[s
             low = max(0, begin - slack)
             pairs = patience_align(notice.words, words[low:begin + size + slack])
             if len(pairs) >= coverage * size:
-                found.append((len(pairs) / size, notice.name, low + pairs[0][1], low + pairs[-1][1]))
+                found.append((len(pairs), len(pairs) / size, notice.name, low + pairs[0][1], low + pairs[-1][1]))
     taken: list[tuple[int, int]] = []
     out = []
-    for share, name, a, b in sorted(found, key=lambda f: (-f[0], f[2] - f[3], f[2], f[1])):
+    for _, share, name, a, b in sorted(found, key=lambda f: (-f[0], -f[1], f[3:], f[2])):
         if all(b < x or a > y for x, y in taken):
             taken.append((a, b))
             out.append((name, tokens[a][1], tokens[b][2], share))
     return sorted(out, key=lambda f: f[1])
 
 
-def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES, coverage: float = 0.85) -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None, coverage: float = 0.85) -> DataFrame:
     """Licence notices in every document: ``doc_id, license, start, end, coverage``.
 
     One row per notice found; ``start`` and ``end`` are character positions. Of notices that
-    overlap, the best covered and then the longest counts. NULL and empty texts have none.
+    overlap, the one with most words found counts. NULL and empty texts have none. ``notices`` are
+    pairs of a licence's name and a text that tells it, by default those in common use.
     """
-    known = prepare(notices, coverage)
+    known = prepare(common_notices() if notices is None else notices, coverage)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

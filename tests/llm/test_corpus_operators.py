@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 from itertools import combinations
 
@@ -158,6 +159,36 @@ def test_host_quality_of_odd_rows(docs, no_docs):
     assert judge_documents(no_docs).count() == 0
 
 
+def test_host_record_moves_the_limits(spark):
+    """The texts are made up: a quarter of one host's documents fail, half of the other's, none of the third's."""
+    def page(i: int, symbols: int) -> str:
+        return " ".join(some_words(i, 100) + ["#"] * symbols)
+
+    rows = [(1000 * h + i, page(i, 60 if i % 100 < share else 0), "abc"[h]) for h, share in enumerate((25, 50, 0)) for i in range(200)]
+    rows += [(9000 + h, page(7, 8), "abc"[h]) for h in range(3)] + [(9010 + h, page(8, 18), "abc"[h]) for h in range(3)]
+    found = {r.doc_id: r for r in judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert len({found[i][2:7] for i in (9000, 9001, 9002)}) == 1
+    assert [found[i].kept for i in (9000, 9001, 9002)] == [True, False, True]
+    assert [found[i].kept for i in (9010, 9011, 9012)] == [False, False, True]
+    assert all(found[i].kept for i in found if found[i].n_symbols == 0)
+
+
+def test_text_counts_match_brute_force(spark):
+    r = random.Random(8)
+    texts = ["".join(r.choice(["a", "b", "c", " ", " ", "\n", "#", "|", "\u00a0", "é"]) for _ in range(r.choice([0, 5, 60, 300])))
+             for _ in range(150)]
+    found = judge_documents(spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)],
+                                                  "doc_id int, text string, source string")).collect()
+    for row in found:
+        text = texts[row.doc_id]
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+        repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(5)}
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (
+            len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(repeated))
+
+
 def test_repeated_windows_count_their_words(spark):
     rows = spark.createDataFrame([(1, "a b c d e x a b c d e f", "s"), (2, "a a a a a a a", "s")], "doc_id int, text string, source string")
     assert {r.doc_id: r.n_repeat_words for r in judge_documents(rows).collect()} == {1: 10, 2: 7}
@@ -218,6 +249,30 @@ def test_licences(spark):
     assert patience_align("a b c d".split(), "x b y d".split()) == [(1, 1), (3, 3)]
 
 
+STATEMENTS = {
+    "MIT": "Licensed under the MIT License.",
+    "GPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+               "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+               "option) any later version.",
+    "GPL-2.0": "Distributed under the GNU General Public License, version 2",
+    "LGPL-3.0": "available under the GNU Lesser General Public License, version 3",
+    "MPL-2.0": "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of the MPL "
+               "was not distributed with this\n// file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "ISC": "released under the ISC license",
+    "Apache-2.0": "# SPDX-License-Identifier: Apache-2.0",
+    "CC-BY-SA-4.0": "This page is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+}
+
+
+def test_usual_statements_name_their_licence(spark):
+    filler = " ".join(some_words(3, 5_000))
+    plain = ["The software is free of charge, and any person may use it under the terms of our shop.",
+             "She was released under a general amnesty; the license of the driver expired.", filler]
+    texts = [f"{filler} {t}\n{filler}" for t in STATEMENTS.values()] + plain
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(STATEMENTS))
+
+
 def test_tool_calls(spark):
     """Calls, results and tools are made up for the test."""
     calls = [(1, 1, "a", "t", '{"b": 1, "a": "x"}', []), (1, 3, "b", "t", '{"a": 5}', ["a"]), (1, 5, "c", "u", "{", ["b", "gone"]),
