@@ -7,7 +7,7 @@ the fact's own high-water mark, committing each table per extract. The commit
 log records which extract each version covers, so a restart resumes at the
 first unprocessed extract.
 
-Backfills use :func:`replay_silver_sales` and :func:`replay_fact_sales`, which
+Backfills use :func:`catch_up_silver_sales`, :func:`replay_silver_sales` and :func:`replay_fact_sales`, which
 reach the same tables without a job chain per extract (see
 :func:`carlot.operators.incremental.replay_high_water_mark`).
 """
@@ -28,6 +28,7 @@ from carlot.plans.fact import FACT_COLUMNS, SALE_MONTH
 from carlot.plans.layers import Layers
 from carlot.plans.silver import MODIFIED, PROCESSED_AT, RUN_ID, SPECS, clean_rows, \
     latest_versions, output_columns
+from carlot.sources.storage import Warehouse
 
 SALES = SPECS["silver_sales"]
 EXTRACT = "_loaded_at"
@@ -51,6 +52,36 @@ def replay_silver_sales(raw_sales: DataFrame, run: RunContext) -> Replay:
                                   _lookback(run))
 
 
+def catch_up_silver_sales(warehouse: Warehouse, raw_sales: DataFrame, run: RunContext,
+                          extracts_per_commit: int = 1_500) -> DataFrame:
+    """Bring stored silver sales up to the latest extract, from the first one not applied yet.
+
+    The stored rows stand for one extract, landed when the table was last brought up to date: all of
+    them pass, and their newest modification is the mark from which the replay goes on. Each
+    step commits the rows it accepted with its last extract, so a stopped run loses one step at most,
+    and other rows keep the stamps of earlier runs.
+    """
+    layer, name = "silver", "silver_sales"
+    commit = warehouse.latest(layer, name)
+    done = None if commit is None else dt.datetime.fromisoformat(commit.meta["extract"])
+    at = F.col(EXTRACT)
+    landed = [r[0] for r in (raw_sales if done is None else raw_sales.where(at > ntz(done)))
+              .select(EXTRACT).distinct().orderBy(EXTRACT).collect()]
+    for i in range(0, len(landed), extracts_per_commit):
+        until = landed[min(i + extracts_per_commit, len(landed)) - 1]
+        new = raw_sales.where((at >= ntz(landed[i])) & (at <= ntz(until)))
+        offered, held = sale_versions(new), warehouse.read_or_none(layer, name)
+        if held is not None:
+            offered = offered.unionByName(held.select(*SILVER_COLUMNS, ntz(done).alias(EXTRACT)))
+        accepted = replay_high_water_mark(offered, SALES.key, EXTRACT, MODIFIED, _lookback(run)).latest
+        rows = stamp_by_extract(accepted.where(at >= ntz(landed[i])), run).drop(EXTRACT)
+        upsert_parts(warehouse, layer, name, rows, SALES.key, SALE_MONTH,
+                     meta={"extract": until.isoformat(), "run_id": run.run_id})
+        done = until
+    stored = warehouse.read_or_none(layer, name)
+    return silver_rows(sale_versions(raw_sales) if stored is None else stored)
+
+
 def replay_fact_sales(silver_replay: Replay, run: RunContext) -> Replay:
     """Which silver versions the fact picks up, replaying its own high-water mark.
 

@@ -417,12 +417,8 @@ def _replayed(spark: SparkSession, source_dir: str, label: str):
 
 def silver_sales_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver sales kept by replaying every daily extract through the lookback filter."""
-    lay, run, silver = _replayed(spark, source_dir, "silver_sales_incremental")
-    last = silver.watermarks[-1][0] if silver.watermarks else None
-    stored = lay.warehouse.write(
-        "silver", "silver_sales", I.stamp_by_extract(silver.latest, run),
-        meta={"extract": last.isoformat() if last else None, "run_id": run.run_id})
-    return I.silver_rows(stored)
+    return I.catch_up_silver_sales(Warehouse.fresh(spark, "silver_sales_incremental"),
+                                   read_source(spark, source_dir, "vendas"), RunContext())
 
 
 def fact_sales_incremental(spark: SparkSession, source_dir: str) -> DataFrame:

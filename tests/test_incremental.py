@@ -106,6 +106,26 @@ def test_replay_matches_brute_force(spark, seed):
     assert _rows(fact.latest) == set(want_fact.values())
 
 
+@pytest.mark.parametrize("seed", [0, 3, 5])
+def test_stored_silver_sales_go_on_from_the_last_extract(spark, seed):
+    rows = random_extracts(seed)
+    landed = sorted({r[9] for r in rows})
+    wh = Warehouse.fresh(spark, "resumed")
+    early = [r for r in rows if r[9] <= landed[2]]
+    first = RunContext()
+    I.catch_up_silver_sales(wh, spark.createDataFrame(early, SCHEMA), first)
+    resumed = Warehouse(spark, wh.root)  # a later run that knows only what is stored
+    raw = spark.createDataFrame(rows, SCHEMA)
+    assert _rows(I.catch_up_silver_sales(resumed, raw, RunContext(), extracts_per_commit=3)) == set(brute_force(rows)[0].values())
+    commits = resumed.commits("silver", "silver_sales")
+    assert [c.meta["extract"] for c in commits] == [landed[i].isoformat() for i in (2, 5, 7)]
+    kept = {r.id_vendas for r in resumed.read("silver", "silver_sales").where(f"_run_id = '{first.run_id}'").collect()}
+    before, after = brute_force(early)[0], brute_force(rows)[0]
+    assert {k for k in after if before.get(k) != after[k]}.isdisjoint(kept)
+    assert len(I.catch_up_silver_sales(resumed, raw, RunContext()).collect()) == len(after)
+    assert len(resumed.commits("silver", "silver_sales")) == 3
+
+
 def test_replay_when_the_high_water_mark_falls(spark):
     t = dt.datetime(2024, 1, 1, 10)
     e1, e2, e3 = (dt.datetime(2024, 1, 2, h) for h in (1, 2, 3))
