@@ -48,20 +48,6 @@ def with_share(df: DataFrame, period: str, measure: str, alias: str) -> DataFram
     return df.withColumn(alias, safe_divide(F.col(measure), total))
 
 
-def distributed_share(df: DataFrame, period: str, measure: str, alias: str) -> DataFrame:
-    """:func:`with_share` without gathering a period into one task.
-
-    The rows are stored once; one total per period is aggregated from them with partial
-    sums and joined back.
-    """
-    df = stage(df, "share")
-    totals = df.groupBy(period).agg(F.sum(measure).alias("_period_total"))
-    totals = totals.withColumnRenamed(period, "_period")
-    joined = df.join(F.broadcast(totals), df[period].eqNullSafe(totals["_period"]), "left")
-    return joined.withColumn(alias, safe_divide(F.col(measure), F.col("_period_total"))) \
-        .drop("_period", "_period_total")
-
-
 def with_rank(df: DataFrame, period: str, measure: str, alias: str) -> DataFrame:
     """Add the rank by ``measure`` descending within the period (NULLs first, gaps after ties).
 
@@ -72,7 +58,7 @@ def with_rank(df: DataFrame, period: str, measure: str, alias: str) -> DataFrame
 
 
 def distributed_rank(df: DataFrame, period: str, measure: str, alias: str,
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, share: str | None = None) -> DataFrame:
     """Rank within period without gathering a period into one task.
 
     Rows are range-partitioned on (period, measure descending, NULLs first), so
@@ -81,7 +67,8 @@ def distributed_rank(df: DataFrame, period: str, measure: str, alias: str,
     partition plus the number of rows of its period in earlier partitions; those
     offsets come from per-partition counts, at most one row per partition and
     period. The partitioned rows are stored once so both passes see the same
-    partitioning.
+    partitioning. With ``share``, a column of that name holds ``measure`` over its period's
+    total, as :func:`with_share` gives it.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -103,8 +90,12 @@ def distributed_rank(df: DataFrame, period: str, measure: str, alias: str,
         Window.partitionBy("_pid", period).orderBy(order)))
     joined = local.join(F.broadcast(off), (local["_pid"] == off["_opid"])
                         & local[period].eqNullSafe(off["_operiod"]), "left")
-    return joined.select(*df.columns,
-                         (F.col("_local") + F.col("_offset")).cast("bigint").alias(alias))
+    columns = [*df.columns, (F.col("_local") + F.col("_offset")).cast("bigint").alias(alias)]
+    if share is not None:
+        totals = ranged.groupBy(F.col(period).alias("_period")).agg(F.sum(measure).alias("_period_total"))
+        joined = joined.join(F.broadcast(totals), local[period].eqNullSafe(totals["_period"]), "left")
+        columns.append(safe_divide(F.col(measure), F.col("_period_total")).alias(share))
+    return joined.select(*columns)
 
 
 def top_one_per_group(df: DataFrame, group: str, label: str, key: Column) -> DataFrame:

@@ -3,7 +3,8 @@
 The fact stores natural keys, the vehicle's list price, type and segment, the
 selling dealership's geography, and discount measures. Joins are all left
 joins from the sales side, so no sale is lost to a missing dimension row.
-Adaptive execution broadcasts the sides that turn out small.
+What a sale takes from its vehicle and its dealership is joined first, so that
+sales meet two tables only.
 """
 
 from __future__ import annotations
@@ -40,21 +41,31 @@ def dealership_geography(dealerships: DataFrame, cities: DataFrame,
     ).select("id_concessionarias", "id_cidades", "id_estados", "regiao")
 
 
-def enrich_sales(sales: DataFrame, vehicles_dim: DataFrame, dealerships: DataFrame,
-                 cities: DataFrame, states: DataFrame, regions_dim: DataFrame,
-                 segments_dim: DataFrame) -> DataFrame:
-    """Turn clean sales into fact rows (no stamps)."""
-    vehicle = vehicles_dim.select("id_veiculos", "valor_tabela", "segmento_veiculo",
-                                  "tipo_padronizado")
+def vehicle_attributes(vehicles_dim: DataFrame, segments_dim: DataFrame) -> DataFrame:
+    """What a sale takes from its vehicle: list price, type and segment."""
+    vehicle = vehicles_dim.select("id_veiculos", "valor_tabela", "segmento_veiculo", "tipo_padronizado")
+    segment = segments_dim.select("id_seguimento", F.col("segmento").alias("_segmento"))
+    return vehicle.join(segment, vehicle["segmento_veiculo"] == segment["_segmento"], "left").drop("_segmento")
+
+
+def dealership_attributes(dealerships: DataFrame, cities: DataFrame, states: DataFrame,
+                          regions_dim: DataFrame) -> DataFrame:
+    """What a sale takes from its dealership: its geography."""
     geo = dealership_geography(dealerships, cities, states)
     region = regions_dim.select("id_regiao", F.col("regiao").alias("_regiao"))
-    segment = segments_dim.select("id_seguimento", F.col("segmento").alias("_segmento"))
+    return geo.join(region, geo["regiao"] == region["_regiao"], "left").drop("_regiao")
+
+
+def enrich_sales(sales: DataFrame, vehicles: DataFrame, dealerships: DataFrame) -> DataFrame:
+    """Turn clean sales into fact rows (no stamps).
 
+    ``vehicles`` and ``dealerships`` are the rows of :func:`vehicle_attributes` and
+    :func:`dealership_attributes`. Where they are stored tables, Spark knows their size and
+    broadcasts small ones, so that sales are not shuffled.
+    """
     s = sales.where(F.col("id_vendas").isNotNull()).select(*SALE_COLUMNS)
-    joined = (s.join(vehicle, "id_veiculos", "left")
-              .join(geo, "id_concessionarias", "left"))
-    joined = joined.join(region, joined["regiao"] == region["_regiao"], "left")
-    joined = joined.join(segment, joined["segmento_veiculo"] == segment["_segmento"], "left")
+    joined = (s.join(vehicles, "id_veiculos", "left")
+              .join(dealerships, "id_concessionarias", "left"))
     discount = F.col("valor_tabela") - F.col("valor_pago")
     return joined.select(
         "id_vendas", "id_veiculos", "id_vendedores", "id_clientes", "id_concessionarias",

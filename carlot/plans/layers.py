@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from carlot.config import RunContext
 from carlot.plans import dimensions as D
 from carlot.plans import marts as M
-from carlot.plans.fact import FACT_COLUMNS, SALE_MONTH, enrich_sales
+from carlot.plans.fact import FACT_COLUMNS, SALE_MONTH, dealership_attributes, enrich_sales, vehicle_attributes
 from carlot.plans.silver import SPECS, build_silver, output_columns, stamp
-from carlot.sources.storage import Warehouse
+from carlot.sources.storage import Warehouse, gather_parts, stage
 from carlot.sources.tables import lookups as load_lookups
 from carlot.sources.tables import read_source
 
@@ -44,6 +44,10 @@ class Layers:
         self.from_bronze = from_bronze
         self._cache: dict[str, DataFrame] = {}
         self._lookups: dict[str, DataFrame] | None = None
+        # What sales take from vehicles and dealerships, stored on first use.
+        self._attributes: tuple[DataFrame, DataFrame] | None = None
+        # Tables read from storage that keeps them in parts by month.
+        self._in_parts: set[str] = set()
 
     # -- inputs -------------------------------------------------------------
     def raw(self, name: str) -> DataFrame:
@@ -67,11 +71,11 @@ class Layers:
 
     # -- materialisation ----------------------------------------------------
     def _keep(self, layer: str, name: str, df: DataFrame, columns: list[str], *,
-              stamped: bool = True, part_by: str | None = None) -> DataFrame:
+              stamped: bool = True, part_by: str | None = None, gathered: bool = False) -> DataFrame:
         if self.warehouse is not None and (self.persist is None or name in self.persist):
             to_write = stamp(df, self.run) if stamped else df
             meta = {"run_id": self.run.run_id}
-            stored = (self.warehouse.write_parts(layer, name, to_write, part_by, meta=meta) if part_by
+            stored = (self.warehouse.write_parts(layer, name, to_write, part_by, gathered=gathered, meta=meta) if part_by
                       else self.warehouse.write(layer, name, to_write, meta=meta))
             df = stored.select(*columns)
         self._cache[name] = df
@@ -80,10 +84,18 @@ class Layers:
     def forget(self, name: str) -> None:
         """Drop ``name`` from this build, so the next request rebuilds it."""
         self._cache.pop(name, None)
+        self._in_parts.discard(name)
+        self._attributes = None
 
-    def put(self, name: str, df: DataFrame) -> None:
-        """Use ``df`` as table ``name`` for the rest of this build (e.g. an incremental result)."""
+    def put(self, name: str, df: DataFrame, in_parts: bool = False) -> None:
+        """Use ``df`` as table ``name`` for the rest of this build (e.g. an incremental result).
+
+        ``in_parts`` tells that it is read from a table kept in parts by month.
+        """
+        self.forget(name)
         self._cache[name] = df
+        if in_parts:
+            self._in_parts.add(name)
 
     # -- layers -------------------------------------------------------------
     def silver(self, name: str) -> DataFrame:
@@ -122,15 +134,20 @@ class Layers:
 
     def enrich(self, sales: DataFrame) -> DataFrame:
         """Fact rows for ``sales`` against the current dimensions."""
-        return enrich_sales(sales, self.dim("dim_vehicle"), self.silver("silver_dealerships"),
-                            self.silver("silver_cities"), self.silver("silver_states"),
-                            self.dim("dim_region"), self.dim("dim_segment"))
+        if self._attributes is None:
+            vehicles = vehicle_attributes(self.dim("dim_vehicle"), self.dim("dim_segment"))
+            dealerships = dealership_attributes(self.silver("silver_dealerships"), self.silver("silver_cities"),
+                                                self.silver("silver_states"), self.dim("dim_region"))
+            self._attributes = stage(vehicles, "vehicle-attributes"), stage(dealerships, "dealership-attributes")
+        return enrich_sales(sales, *self._attributes)
 
     def fact(self) -> DataFrame:
         if "fact_sales" in self._cache:
             return self._cache["fact_sales"]
-        df = self.enrich(self.silver("silver_sales"))
-        return self._keep("gold", "fact_sales", df, FACT_COLUMNS, part_by=SALE_MONTH)
+        sales = self.silver("silver_sales")
+        if "silver_sales" not in self._in_parts:
+            sales = gather_parts(sales, SALE_MONTH)  # before they get wider
+        return self._keep("gold", "fact_sales", self.enrich(sales), FACT_COLUMNS, part_by=SALE_MONTH, gathered=True)
 
     def mart(self, name: str) -> DataFrame:
         if name in self._cache:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carlot.functions import mean_of, safe_divide
-from carlot.operators.windows import distributed_rank, distributed_share, period_growth, top_one_per_group, with_rank, with_share
+from carlot.operators.windows import distributed_rank, period_growth, top_one_per_group, with_rank, with_share
 
 MONTH = "ano_mes"
 
@@ -235,11 +235,10 @@ def mart_sales_by_customer(fact: DataFrame, customers_dim: DataFrame) -> DataFra
                 F.count_distinct("id_vendedores").alias("vendedores_distintos")))
     attrs = customers_dim.select("id_clientes", "cliente",
                                  F.col("concessionaria").alias("concessionaria_origem"))
-    out = agg.join(attrs, "id_clientes", "left")
-    out = distributed_share(out, MONTH, "receita_total", "participacao_receita")
-    out = distributed_rank(out, MONTH, "receita_total", "ranking_cliente")
-    return out.select(
+    out = distributed_rank(agg, MONTH, "receita_total", "ranking_cliente", share="participacao_receita")
+    out = out.withColumn("crescimento_mensal", period_growth("id_clientes", MONTH, "receita_total"))
+    # Names come last: growth has brought each customer's rows together, and they need not move again.
+    return out.join(attrs, "id_clientes", "left").select(
         MONTH, "id_clientes", "cliente", "concessionaria_origem", "quantidade_vendas",
         "receita_total", _ticket(), "vendedores_distintos", "participacao_receita",
-        "ranking_cliente",
-        period_growth("id_clientes", MONTH, "receita_total").alias("crescimento_mensal"))
+        "ranking_cliente", "crescimento_mensal")

@@ -125,7 +125,7 @@ class WarehouseRun:
             if name == "silver_sales" and "quarantine" in self.steps:
                 df = self.wh.read_or_none("quarantine", "accepted_sales")
             if df is not None:
-                lay.put(name, df.select(*output_columns(spec)))
+                lay.put(name, df.select(*output_columns(spec)), in_parts=name == "silver_sales")
         for name in (*DIMENSIONS, "fact_sales", *MARTS):
             df = self.wh.read_or_none("gold", name)
             if df is not None:

@@ -72,6 +72,11 @@ def stage(df: DataFrame, label: str = "stage") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def gather_parts(df: DataFrame, column: str) -> DataFrame:
+    """Bring the rows of a part together, so that few tasks write files for it; a large part is spread."""
+    return df.hint("rebalance", F.col(column))
+
+
 @dataclass(frozen=True)
 class Commit:
     version: int
@@ -139,17 +144,19 @@ class Warehouse:
         return self.spark.read.schema(schema).option("basePath", commit.path).parquet(*folders).select(*schema.names)
 
     def write_parts(self, layer: str, name: str, df: DataFrame, column: str, *,
-                    touched: list | None = None, meta: dict | None = None) -> DataFrame:
+                    touched: list | None = None, gathered: bool = False, meta: dict | None = None) -> DataFrame:
         """Write the parts ``touched`` (values of ``column``, NULL included) anew and keep the others.
 
         ``df`` holds all rows of the touched parts; a part without any leaves the table. With
         ``touched`` None, ``df`` is the whole table. The commit record has one entry for each
-        part, so ``column`` should have few values, such as months.
+        part, so ``column`` should have few values, such as months. Rows that are ``gathered``
+        already, or read from a table kept in the same parts, are written where they are.
         """
         previous = self.latest(layer, name)
         number = 0 if previous is None else previous.version + 1
         version, path = f"{number:06d}-{uuid.uuid4().hex[:8]}", f"{self.table_dir(layer, name)}/parts"
-        (df.withColumn(VERSION_COLUMN, F.lit(version)).hint("rebalance", F.col(column)).write.mode("append")
+        rows = df if gathered else gather_parts(df, column)
+        (rows.withColumn(VERSION_COLUMN, F.lit(version)).write.mode("append")
          .option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(column, VERSION_COLUMN).parquet(path))
         parts = {}
         if touched is not None and previous is not None:
