@@ -110,15 +110,16 @@ def _holders_cover(holders: dict[dt.datetime, list[tuple[int, int]]], value: dt.
 
 def replay_high_water_mark(versions: DataFrame, key: str, extract: str, modified: str,
                            lookback: dt.timedelta,
-                           floor: dt.datetime = EPOCH_1900) -> Replay:
+                           floor: dt.datetime = EPOCH_1900, stored: bool = False) -> Replay:
     """Replay extracts in order through ``modified >= mark - lookback`` and keyed upserts.
 
     ``versions`` holds at most one row per (key, extract): the version each
-    extract offers for the key. The target starts empty.
+    extract offers for the key. The target starts empty. Versions that are read from
+    ``stored`` files are not written again.
     """
     spark = versions.sparkSession
     # Read four or more times below: computed once, stored in the shared folder.
-    versions = stage(versions, "replay-versions")
+    versions = versions if stored else stage(versions, "replay-versions")
     summary = (versions.groupBy(extract).agg(F.max(modified).alias("_m"))
                .orderBy(extract).collect())
     extracts = [r[0] for r in summary]

@@ -99,7 +99,8 @@ def replay_fact_sales(silver_replay: Replay, run: RunContext) -> Replay:
     all_extracts = [e for e, _ in silver_replay.watermarks]
     offers, handled = accepted, set()
     while True:  # every fall is handled once
-        replay = replay_high_water_mark(offers, SALES.key, EXTRACT, MODIFIED, lookback)
+        # What silver accepted is stored already.
+        replay = replay_high_water_mark(offers, SALES.key, EXTRACT, MODIFIED, lookback, stored=offers is accepted)
         pending = [(at, mark) for at, mark in replay.falls if at not in handled]
         if not pending:
             return replay

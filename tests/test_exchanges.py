@@ -50,3 +50,15 @@ def test_customer_mart_is_stored_once(spark, monkeypatch):
     assert {k: (r.cliente, r.participacao_receita, r.ranking_cliente, r.crescimento_mensal) for k, r in found.items()} == {
         ("2024-01", 1): ("Ana", 0.75, 1, None), ("2024-01", 2): (None, 0.25, 2, None), ("2024-02", 1): ("Ana", 1.0, 2, 1.0),
         (None, 1): ("Ana", 1.0, 1, (5 - 60) / 60), ("2024-02", None): (None, None, 1, None)}
+
+
+def test_replayed_fact_does_not_store_accepted_sales_again(spark, monkeypatch):
+    seen = labels_stored(monkeypatch, increments)
+    day = dt.datetime(2024, 1, 2)
+    row = (1, 1, 1, 1, 1, Decimal(5), day, day, day, day)
+    raw = spark.createDataFrame([row], "id_vendas long, id_veiculos long, id_concessionarias long, id_vendedores long, "
+                                "id_clientes long, valor_pago decimal(12,3), data_venda timestamp_ntz, "
+                                "data_inclusao timestamp_ntz, data_atualizacao timestamp_ntz, _loaded_at timestamp_ntz")
+    run = RunContext()
+    assert I.replay_fact_sales(I.replay_silver_sales(raw, run), run).latest.count() == 1
+    assert seen.count("replay-versions") == 1
