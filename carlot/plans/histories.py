@@ -112,13 +112,16 @@ def month_close_restatements(sales: DataFrame) -> DataFrame:
 
     paid = F.coalesce("valor_pago", F.lit(0))
     month, closing = F.col("ano_mes_venda"), close(F.col("ano_mes_venda"))
-    dated = sales.where(month.isNotNull())
-    at_close = dated.where((F.col(VALID_FROM) < closing) & (F.col(VALID_TO).isNull() | (F.col(VALID_TO) >= closing))).select(
-        SALES.key, month.alias("ano_mes"), paid.alias("_closed"))
-    first = sales.groupBy(SALES.key).agg(F.min(VALID_FROM).alias("_known"))
-    now = dated.where(F.col(VALID_TO).isNull()).join(first, SALES.key).select(
-        SALES.key, month.alias("ano_mes"), paid.alias("_now"), (F.col("_known") < closing).alias("_was_known"))
-    both = at_close.join(now, [SALES.key, "ano_mes"], "full")
+    # One exchange by sale serves the first extract of each and its rows per month.
+    known = F.min(VALID_FROM).over(Window.partitionBy(SALES.key))
+    dated = sales.select(SALES.key, month.alias("ano_mes"), closing.alias("_closing"), paid.alias("_paid"), VALID_FROM,
+                         VALID_TO, known.alias("_known")).where(F.col("ano_mes").isNotNull())
+    held = (F.col(VALID_FROM) < F.col("_closing")) & (F.col(VALID_TO).isNull() | (F.col(VALID_TO) >= F.col("_closing")))
+    # A sale has one version at most at a time, so each maximum is of one value.
+    both = dated.groupBy(SALES.key, "ano_mes").agg(
+        F.max(F.when(held, F.col("_paid"))).alias("_closed"),
+        F.max(F.when(F.col(VALID_TO).isNull(), F.col("_paid"))).alias("_now"),
+        F.max(F.col("_known") < F.col("_closing")).alias("_was_known")).where("_closed IS NOT NULL OR _now IS NOT NULL")
     then, today = F.col("_closed"), F.col("_now")
 
     def total(condition, value, name):

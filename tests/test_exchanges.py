@@ -62,3 +62,10 @@ def test_replayed_fact_does_not_store_accepted_sales_again(spark, monkeypatch):
     run = RunContext()
     assert I.replay_fact_sales(I.replay_silver_sales(raw, run), run).latest.count() == 1
     assert seen.count("replay-versions") == 1
+
+
+def test_restatements_shuffle_sales_once(spark):
+    versions = spark.createDataFrame([], "id_vendas long, ano_mes_venda string, valor_pago decimal(10,2), "
+                                     "valid_from timestamp_ntz, valid_to timestamp_ntz")
+    plan = plan_of(P.month_close_restatements(stage(versions)))
+    assert sum("hashpartitioning(id_vendas" in line for line in plan.splitlines()) == 1
