@@ -296,8 +296,22 @@ class WarehouseRun:
                           f"unexpected warnings: {detail}" if bad else "no unexpected warnings")
 
 
+def fingerprint(df: DataFrame) -> DataFrame:
+    """One row that depends on the rows and how often each occurs, not on their order: ``linhas`` and two sums of row hashes.
+
+    A column's NULL is hashed as a flag of its own, as a hash passes over NULL values.
+    """
+    values = [*df.columns, *[F.col(c).isNull() for c in df.columns]]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")).alias(f"_hash{seed}") for seed in (1, 2)]
+    return df.agg(F.count(F.lit(1)).alias("linhas"), *sums)
+
+
 def compare_tables(a: Warehouse, b: Warehouse, tables: Sequence[tuple[str, str]]) -> DataFrame:
-    """Per table: row counts in both warehouses and whether the business rows are equal."""
+    """Per table: row counts in both warehouses and whether the business rows are equal.
+
+    Each table is reduced to a :func:`fingerprint` where it lies, so no rows are shuffled. Its two
+    sums of 64-bit hashes agree for different rows by a chance of about 1 in 10**38.
+    """
     spark = a.spark
     out = []
     for layer, name in tables:
@@ -308,7 +322,7 @@ def compare_tables(a: Warehouse, b: Warehouse, tables: Sequence[tuple[str, str]]
             continue
         cols = [c for c in da.columns if c not in ("_run_id", "_processed_at")]
         da, db = da.select(*cols), db.select(*cols)
-        same = da.exceptAll(db).isEmpty() and db.exceptAll(da).isEmpty()
-        out.append((f"{layer}.{name}", da.count(), db.count(), same))
+        left, right = fingerprint(da).first(), fingerprint(db).first()
+        out.append((f"{layer}.{name}", left.linhas, right.linhas, left == right))
     return spark.createDataFrame(out, "tabela string, linhas_retomada bigint, "
                                       "linhas_continua bigint, iguais boolean")

@@ -69,3 +69,17 @@ def test_restatements_shuffle_sales_once(spark):
                                      "valid_from timestamp_ntz, valid_to timestamp_ntz")
     plan = plan_of(P.month_close_restatements(stage(versions)))
     assert sum("hashpartitioning(id_vendas" in line for line in plan.splitlines()) == 1
+
+
+def test_tables_are_compared_by_rows_and_their_number(spark, monkeypatch):
+    schema = "a int, b int"
+    tables = {"same": ([(1, None), (2, 3), (2, 3)], [(2, 3), (1, None), (2, 3)]), "null_moved": ([(1, None)], [(None, 1)]),
+              "repeats": ([(1, 1), (1, 1), (2, 2)], [(1, 1), (2, 2), (2, 2)]), "empty": ([], [])}
+    left, right = Warehouse.fresh(spark, "left"), Warehouse.fresh(spark, "right")
+    for name, (one, other) in tables.items():
+        left.write("x", name, spark.createDataFrame(one, schema))
+        right.write("x", name, spark.createDataFrame(other, schema))
+    monkeypatch.delattr("pyspark.sql.classic.dataframe.DataFrame.exceptAll")  # it would shuffle all rows of both
+    found = {r.tabela: (r.linhas_retomada, r.linhas_continua, r.iguais) for r in
+             compare_tables(left, right, [("x", name) for name in tables]).collect()}
+    assert found == {"x.same": (3, 3, True), "x.null_moved": (1, 1, False), "x.repeats": (3, 3, False), "x.empty": (0, 0, True)}
