@@ -247,8 +247,9 @@ def silver_check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every declared check on dimensions, fact and marts, plus the audits."""
+    # Many checks read each table, so all are stored.
     lay = layers(spark, source_dir, "gold_check_suite",
-                 persist={"silver_sales", "fact_sales"} | set(MART_GRAINS))
+                 persist={*SPECS, *DIMENSIONS, "fact_sales", *MART_GRAINS})
     tables = {name: lay.dim(name) for name in DIMENSIONS}
     tables |= {"fact_sales": lay.fact()} | {m: lay.mart(m) for m in MART_GRAINS}
     audits = A.all_audits(lay)
