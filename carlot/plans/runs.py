@@ -33,7 +33,7 @@ from carlot.plans.layers import DIMENSIONS, MARTS, Layers
 from carlot.plans.silver import MODIFIED, SPECS, build_silver, clean_rows, latest_versions, \
     output_columns, stamp, with_region
 from carlot.sources.bronze import ingest_bronze, load_lookups
-from carlot.sources.storage import Warehouse, stage
+from carlot.sources.storage import Warehouse
 from carlot.sources.tables import CANONICAL_TABLES, LOOKUP_TABLES, read_source, typed_lookup
 
 STEPS = ("ingest", "lookups", "band_history", "silver", "silver_checks", "dimensions", "fact",
@@ -215,10 +215,12 @@ class WarehouseRun:
         """Part clean sales into accepted ones, which later steps use, and rejected ones with their faults."""
         silver = {n: self.wh.read("silver", n) for n in SPECS}
         checks = [c for c in C.silver_sales_checks(silver, self.run.run_date()) if c.name != "unique:id_vendas"]
-        judged = stage(Q.with_failed_checks(silver["silver_sales"], checks), "judged-sales")
+        judged = Q.with_failed_checks(silver["silver_sales"], checks)
         fine, meta = F.size("verificacoes") == 0, {"run_id": self.run.run_id}
-        self.wh.write_parts("quarantine", "accepted_sales", judged.where(fine).drop("verificacoes"), SALE_MONTH, meta=meta)
-        self.wh.write_parts("quarantine", "rejected_sales", judged.where(~fine), SALE_MONTH, meta=meta)
+        # Sales are judged where they lie, by month.
+        self.wh.write_parts("quarantine", "accepted_sales", judged.where(fine).drop("verificacoes"), SALE_MONTH,
+                            gathered=True, meta=meta)
+        self.wh.write_parts("quarantine", "rejected_sales", judged.where(~fine), SALE_MONTH, gathered=True, meta=meta)
         accepted, rejected = (self.wh.latest("quarantine", f"{t}_sales").rows for t in ("accepted", "rejected"))
         return StepResult("ok", accepted, f"{rejected} sales rejected")
 

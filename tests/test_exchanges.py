@@ -71,6 +71,17 @@ def test_restatements_shuffle_sales_once(spark):
     assert sum("hashpartitioning(id_vendas" in line for line in plan.splitlines()) == 1
 
 
+def test_judged_sales_stay_where_they_are(spark):
+    sales = stage(spark.createDataFrame([(1, 1, 1), (2, 9, 1), (3, None, 8), (4, 9, 8)], "id long, customer long, seller long"))
+    known = spark.range(1, 4).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    judged = Q.with_failed_checks(sales, [Q.not_null("sales", "customer"), Q.relationships("sales", "customer", known, "id"),
+                                          Q.relationships("sales", "seller", known, "id")])
+    assert "hashpartitioning" not in plan_of(judged)
+    assert {r.id: r.verificacoes for r in judged.collect()} == {
+        1: [], 2: ["relationships:customer"], 3: ["not_null:customer", "relationships:seller"],
+        4: ["relationships:customer", "relationships:seller"]}
+
+
 def test_tables_are_compared_by_rows_and_their_number(spark, monkeypatch):
     schema = "a int, b int"
     tables = {"same": ([(1, None), (2, 3), (2, 3)], [(2, 3), (1, None), (2, 3)]), "null_moved": ([(1, None)], [(None, 1)]),
