@@ -38,6 +38,8 @@ N_TOKENS = 64
 N_TREES = 8
 # Classes of one node that are compared in one task; larger nodes branch or are compared in blocks.
 NODE_ROWS = 4_000
+# Bits of the bitmap that sorts out texts to compare in full: 4 MB, which every task can hold.
+BITMAP_BITS = 2**25
 # Signature agreement may fall this far below the threshold (over three standard errors).
 SLACK = 0.18
 
@@ -175,6 +177,24 @@ def similar_parties(classes: DataFrame, threshold: float, node_rows: int = NODE_
             .sortWithinPartitions("node").mapInPandas(parties, "party long, set_id binary").distinct())
 
 
+def with_keys(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose ``_key`` is among ``text_key`` of ``keys``, and a few others.
+
+    They are found where they lie, by a bitmap of hashes whose size does not depend on the keys'
+    number, so that a join shuffles no other text.
+    """
+    def place(key: str) -> Column:
+        return F.pmod(F.col(key), F.lit(BITMAP_BITS)) + 1
+
+    bitmap = keys.groupBy(F.bitmap_bucket_number(place("text_key")).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place("text_key"))).alias("_bits"))
+    bit = F.bitmap_bit_position(place("_key")).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.call_function("shiftright", byte, bit % 8).bitwiseAND(F.lit(1)) == 1
+    found = texts.join(F.broadcast(bitmap), F.bitmap_bucket_number(place("_key")) == F.col("_bucket"))
+    return found.where(is_set).select(*texts.columns)
+
+
 def full_sets(keys: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     """Full shingle sets ``(set_id, shingles)`` of the classes in ``keys``: ``set_id, doc_id, text_key``."""
 
@@ -189,7 +209,7 @@ def full_sets(keys: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("_id"), F.xxhash64("text").alias("_key"), "text")
     same = F.col("_id").eqNullSafe(F.col("doc_id")) & (F.col("_key") == F.col("text_key"))
     # A repeated row gives its set again.
-    return (texts.join(keys, same).select("set_id", "text").mapInArrow(sets, "set_id binary, shingles binary")
+    return (with_keys(texts, keys).join(keys, same).select("set_id", "text").mapInArrow(sets, "set_id binary, shingles binary")
             .dropDuplicates(["set_id"]))
 
 

@@ -21,7 +21,7 @@ from carlot.llm.language import UNKNOWN, identify, learn_profiles
 from carlot.llm.licenses import patience_align, scan_licenses
 from carlot.llm.line_dedup import repeated_lines
 from carlot.llm.mixing import MixSettings, mix_documents, mix_plan, permuted, share_by_weight
-from carlot.llm.near_dedup import near_duplicates
+from carlot.llm.near_dedup import near_duplicates, with_keys
 from carlot.llm.token_files import new_token_folder, read_token_files, write_token_files
 from carlot.llm.url_filter import UrlRule, judge_urls
 
@@ -98,6 +98,14 @@ def test_pages_of_one_template_are_grouped_by_their_own_words(spark):
     assert all(r.component_id == r.doc_id // 2 * 2 for r in near_duplicates(docs, words=4).collect())
 
 
+def test_only_texts_to_compare_are_joined(spark):
+    texts = spark.range(20_000).select("id", F.xxhash64("id").alias("_key"))
+    keys = texts.where("id % 100 = 0").select(F.col("_key").alias("text_key"))
+    found = {r["id"] for r in with_keys(texts, keys).collect()}
+    assert found >= set(range(0, 20_000, 100)) and len(found) < 250
+    assert with_keys(texts, keys.limit(0)).count() == 0
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = connected_components(links.union(spark.createDataFrame([(100, 101), (101, 100), (7, 7)], "a long, b long")))
