@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text hashed at once; working memory is about 40 times this.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STEP_INVERSE = np.uint64(pow(int(_STEP), -1, 2**64))
@@ -34,6 +34,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def release_memory() -> None:
+    """Give back what Arrow keeps of earlier batches: a worker lives on, and other work needs it."""
+    pa.default_memory_pool().release_unused()
+
+
 @dataclass
 class WordChunk:
     """Words of consecutive texts: ``words[bounds[i]:bounds[i + 1]]`` belong to text ``first + i``.
@@ -82,6 +87,7 @@ def word_chunks(texts: pa.Array, lower: bool = False) -> Iterator[WordChunk]:
         data = raw[offsets[low]:offsets[high]]
         yield _hash_words(low, data, offsets[low:high + 1] - offsets[low], lower)
         low = high
+    release_memory()
 
 
 def _hash_words(first: int, data: np.ndarray, edges: np.ndarray, lower: bool) -> WordChunk:

@@ -17,10 +17,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carlot.llm.hashing import release_memory
+
 PROFILE_LENGTH = 300
 UNKNOWN = "und"
 # Characters handled at once, and n-grams a task counts before it hands them on.
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 250_000
 HELD_GRAMS = 1_000_000
 
 _BITS = np.uint64(20)
@@ -47,6 +49,7 @@ def _gram_chunks(texts: pd.Series) -> Iterator[tuple[int, list[tuple[np.ndarray,
         if size >= CHUNK_CHARS or i == len(texts) - 1:
             yield low, _grams(texts[low:i + 1])
             low, size = i + 1, 0
+    release_memory()
 
 
 def _grams(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -18,14 +18,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carlot.llm.hashing import release_memory
 from carlot.sources.storage import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents that share one running word count; a source's larger steps are counted between them.
 RUN_DOCUMENTS = 5_000
+# Texts that a task cuts at once.
+CUT_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -172,9 +176,11 @@ def mix_plan(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFram
     # Tells equal rows apart.
     sized = sized.withColumn("row_no", F.monotonically_increasing_id())
     sources = _source_targets(sized, settings)
-    schema = "source string, source_no int, source_size long, target double, blocks long, slots long"
-    table = docs.sparkSession.createDataFrame(list(sources.itertuples(index=False, name=None)), schema)
-    table = table.select(F.col("source").alias("name"), "source_no", "source_size", "target")
+    schema = pa.schema({"name": pa.string(), "source_no": pa.int32(), "source_size": pa.int64(), "target": pa.float64()})
+    columns = [sources[c].tolist() for c in ("source", "source_no", "source_size", "target")]
+    # Spark takes an Arrow table as it is; for rows it would start further Python workers, which stay.
+    table = docs.sparkSession.createDataFrame(pa.Table.from_arrays(
+        [pa.array(values, field.type) for values, field in zip(columns, schema)], schema=schema))
     placed = _placed(sized.join(table, F.col("source").eqNullSafe(F.col("name"))).drop("name"))
 
     words = settings.block_words
@@ -207,6 +213,17 @@ def cut_text(text: str, pieces: list, time: int) -> str:
     return "\n".join(text[words[a][0]:words[b - 1][1]] for a, b in runs)
 
 
+def cut_texts(text: pa.Array, pieces: pa.Array, time: pa.Array) -> pa.Array:
+    """:func:`cut_text` of every row; only a few rows at once become Python objects."""
+    cut = [pa.array([], pa.string())]
+    for low in range(0, len(text), CUT_ROWS):
+        rows = zip(*(column.slice(low, CUT_ROWS).to_pylist() for column in (text, pieces, time)))
+        cut.append(pa.array([cut_text(t, [(p["start"], p["length"], p["times"]) for p in ps], n) for t, ps, n in rows],
+                            pa.string()))
+    release_memory()
+    return pa.concat_arrays(cut)
+
+
 def mix_documents(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
     """The mix as documents: one row for each time that any words of a document are taken.
 
@@ -225,10 +242,9 @@ def mix_documents(docs: DataFrame, settings: MixSettings = MixSettings()) -> Dat
     times = F.sequence(F.lit(1), F.array_max(F.transform("pieces", lambda p: p["times"])).cast("int"))
     chosen = chosen.select("document", "pieces", F.explode(times).alias("time"))
 
-    @F.pandas_udf("string")
-    def cut(text: pd.Series, pieces: pd.Series, time: pd.Series) -> pd.Series:
-        return pd.Series([cut_text(t, [(p["start"], p["length"], p["times"]) for p in ps], n)
-                          for t, ps, n in zip(text, pieces, time)])
+    @F.arrow_udf("string")
+    def cut(text: pa.Array, pieces: pa.Array, time: pa.Array) -> pa.Array:
+        return cut_texts(text, pieces, time)
 
     chosen = chosen.select("document", cut(F.col("document")["text"], "pieces", "time").alias("taken"))
     values = {name: F.col("document")[name] for name in docs.columns} | {"text": F.col("taken")}

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carlot.llm import simple8b
+from carlot.llm.hashing import release_memory
 from carlot.sources.storage import shared_root
 
 # Tokens per chunk, before the document that passes this number ends.
@@ -217,6 +218,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], encoder: WordEncoder,
             if sum(map(len, ids)) >= CHUNK_TOKENS:
                 yield np.concatenate(ids), lengths, doc_ids
                 ids, lengths, doc_ids = [], [], []
+        release_memory()
     if ids:
         yield np.concatenate(ids), lengths, doc_ids
 

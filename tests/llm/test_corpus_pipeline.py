@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from carlot.llm.mixing import mix_plan
+from carlot.llm.mixing import cut_text, cut_texts, mix_plan
 from carlot.llm.url_filter import UrlRule, judge_urls
 
 PROSE = ("the old house by the river was sold to a family from the city who wanted to live near the water and "
@@ -62,3 +64,18 @@ def test_url_models_tell_unknown_hosts_apart(spark):
     found = judge_urls(spark.createDataFrame(urls, "page_id long, url string"), [UrlRule("allow", "org/"), UrlRule("block", "net/")])
     scores = {r.page_id: r.score for r in found.where(F.col("page_id") >= 200).collect()}
     assert scores[200] > 0.5 and scores[201] < -0.5
+
+
+def test_cutting_many_texts_holds_few_of_them_at_once():
+    text = " ".join(made_up_prose(i) for i in range(5))
+    pieces = [{"start": 64 * k, "length": 64, "times": 1 + k % 2} for k in range(6)]
+    kind = pa.list_(pa.struct({"start": pa.int64(), "length": pa.int64(), "times": pa.int64()}))
+    columns = pa.array([text] * 3_000), pa.array([pieces] * 3_000, kind), pa.array([1, 2, 2] * 1_000)
+    tracemalloc.start()
+    found = cut_texts(*columns)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    plain = [(p["start"], p["length"], p["times"]) for p in pieces]
+    assert found.to_pylist() == [cut_text(text, plain, n) for n in (1, 2, 2)] * 1_000
+    assert peak < 0.5 * 3_000 * len(text)
+    assert cut_texts(*(column[:0] for column in columns)).to_pylist() == []
