@@ -33,8 +33,8 @@ from carlot.sources.storage import shared_root
 # Tokens per chunk, before the document that passes this number ends.
 CHUNK_TOKENS = 1 << 18
 # Distinct words whose tokens a worker remembers before it drops the later ones; each takes
-# about 180 bytes.
-KNOWN_WORDS = 2_000_000
+# about 200 bytes, in every worker.
+KNOWN_WORDS = 800_000
 
 # Byte-level vocabularies write bytes as letters: printable ones of Latin-1 as themselves, the others as these.
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import random
 import tracemalloc
+from itertools import islice, product
+from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from carlot.llm.jobs import tokenizer_path
 from carlot.llm.mixing import cut_text, cut_texts, mix_plan
+from carlot.llm.token_files import WordEncoder
 from carlot.llm.url_filter import UrlRule, judge_urls
 
 PROSE = ("the old house by the river was sold to a family from the city who wanted to live near the water and "
@@ -79,3 +83,15 @@ def test_cutting_many_texts_holds_few_of_them_at_once():
     assert found.to_pylist() == [cut_text(text, plain, n) for n in (1, 2, 2)] * 1_000
     assert peak < 0.5 * 3_000 * len(text)
     assert cut_texts(*(column[:0] for column in columns)).to_pylist() == []
+
+
+def test_encoder_forgets_words_before_they_fill_a_worker():
+    with open(tokenizer_path(), encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    # Made-up words for the test, more than a worker should remember.
+    words = " ".join(map("".join, islice(product(ascii_lowercase, repeat=5), 850_000)))
+    encoder.encode([words.encode()], 2)
+    text = f"Common words, {words[:60]} and {words[-60:]}"
+    ids, lengths = encoder.encode([text.encode()], 2)
+    assert len(encoder.known) < 500_000
+    assert ids.tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 2] and lengths.tolist() == [len(ids)]
