@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 def dedup_latest(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
     """Keep the first row of each key under ``order`` (a total order breaks ties).
 
-    ``row_number() == 1`` next to the window lets Spark plan a per-partition
-    group limit before the sort, so only one row per key survives each task.
+    Rows are brought together by key before they are sorted. Otherwise Spark sorts each
+    task's share of the input first, to drop older versions early; that holds a whole file
+    split in memory, uncompressed, and drops little where keys repeat seldom.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    ranked = df.withColumn("_version_rank", F.row_number().over(
+    ranked = df.repartition(*keys).withColumn("_version_rank", F.row_number().over(
         Window.partitionBy(*keys).orderBy(*order)))
     return ranked.filter(F.col("_version_rank") == 1).drop("_version_rank")
 

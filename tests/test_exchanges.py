@@ -11,6 +11,7 @@ from carlot.config import RunContext
 from carlot.operators import incremental as increments
 from carlot.operators import quality as Q
 from carlot.operators import windows
+from carlot.operators.dedup import dedup_latest
 from carlot.plans import histories as P
 from carlot.plans import incremental as I
 from carlot.plans import marts as M
@@ -39,6 +40,14 @@ def test_sales_are_not_shuffled_to_meet_vehicles_and_dealerships(spark, small_di
     assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
 
 
+def test_versions_are_sorted_only_once_they_are_together(spark):
+    rows = stage(spark.createDataFrame([(1, 1), (1, 3), (None, 2), (2, 5), (1, 2), (None, 4)], "k int, m int"))
+    latest = dedup_latest(rows, "k", [F.col("m").desc()])
+    tree = plan_of(latest).split("\n(1) ")[0]  # the operators, last one first
+    assert tree.count("Exchange") == 1 and "Sort" not in tree[tree.index("Exchange"):]
+    assert {(r.k, r.m) for r in latest.collect()} == {(1, 3), (2, 5), (None, 4)}
+
+
 def test_customer_mart_is_stored_once(spark, monkeypatch):
     seen = labels_stored(monkeypatch, windows)
     rows = [("2024-01", 1, 7, 30), ("2024-01", 2, 7, 10), ("2024-02", 1, 8, 60), (None, 1, 7, 5), ("2024-02", None, 7, None)]
