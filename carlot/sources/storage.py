@@ -28,6 +28,8 @@ from pyspark.sql import types as T
 
 # Upper bound on rows per written file, so no single file grows with the data.
 ROWS_PER_FILE = 5_000_000
+# How tables' files are packed: each run writes sales several times, and zstd takes less disk than Spark's default.
+FILE_OPTIONS = {"maxRecordsPerFile": ROWS_PER_FILE, "compression": "zstd"}
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -157,7 +159,7 @@ class Warehouse:
         version, path = f"{number:06d}-{uuid.uuid4().hex[:8]}", f"{self.table_dir(layer, name)}/parts"
         rows = df if gathered else gather_parts(df, column)
         (rows.withColumn(VERSION_COLUMN, F.lit(version)).write.mode("append")
-         .option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(column, VERSION_COLUMN).parquet(path))
+         .options(**FILE_OPTIONS).partitionBy(column, VERSION_COLUMN).parquet(path))
         parts = {}
         if touched is not None and previous is not None:
             gone = {part_folder(column, value) for value in touched}
@@ -184,7 +186,7 @@ class Warehouse:
         previous = self.latest(layer, name)
         version = 0 if previous is None else previous.version + 1
         path = f"{self.table_dir(layer, name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(path)
+        df.write.mode("errorifexists").options(**FILE_OPTIONS).parquet(path)
         return self._load(self._commit(layer, name, version, path, {**(meta or {}), "schema": df.schema.json()}))
 
     def _commit(self, layer: str, name: str, version: int, path: str, meta: dict) -> Commit:

@@ -61,6 +61,15 @@ def test_versions_are_committed_and_read_back(spark):
     assert fresh.commits("l", "t")[0].meta["note"] == "first"
 
 
+def test_tables_are_packed_with_zstd(spark):
+    wh = Warehouse.fresh(spark, "test-packed")
+    rows = spark.range(6).selectExpr("id", "id % 2 AS month")
+    for stored in (wh.write("x", "whole", rows), wh.write_parts("x", "parts", rows, "month")):
+        files = stored.inputFiles()
+        assert files and all(".zstd." in f for f in files)
+        assert sorted(map(tuple, stored.collect())) == [(i, i % 2) for i in range(6)]
+
+
 def test_scoped_check_and_csv_lookup(spark, tmp_path):
     from carlot.sources.tables import read_lookup_csv
     df = spark.createDataFrame([(1, None), (2, 5), (3, -1)], "id int, v int")
