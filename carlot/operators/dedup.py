@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dedup_latest(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
+def dedup_latest(df: DataFrame, key: str | list[str], order: list[Column], together: bool = False) -> DataFrame:
     """Keep the first row of each key under ``order`` (a total order breaks ties).
 
     Rows are brought together by key before they are sorted. Otherwise Spark sorts each
     task's share of the input first, to drop older versions early; that holds a whole file
-    split in memory, uncompressed, and drops little where keys repeat seldom.
+    split in memory, uncompressed, and drops little where keys repeat seldom. Rows that are
+    ``together`` already, as in a table kept in buckets by key, stay where they are.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    ranked = df.repartition(*keys).withColumn("_version_rank", F.row_number().over(
+    ranked = (df if together else df.repartition(*keys)).withColumn("_version_rank", F.row_number().over(
         Window.partitionBy(*keys).orderBy(*order)))
     return ranked.filter(F.col("_version_rank") == 1).drop("_version_rank")
 

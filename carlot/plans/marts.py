@@ -46,7 +46,9 @@ def _monthly(fact: DataFrame) -> DataFrame:
 
 def mart_sales_by_seller(fact: DataFrame, sellers_dim: DataFrame, dealerships_dim: DataFrame) -> DataFrame:
     """Per month and seller; geography is the seller's home dealership."""
-    agg = (_monthly(fact).groupBy(MONTH, "id_vendedores")
+    # A seller's month is brought together once; else its customers are shuffled first, and then their counts.
+    sales = _monthly(fact).repartition(MONTH, "id_vendedores")
+    agg = (sales.groupBy(MONTH, "id_vendedores")
            .agg(_count_rows(), _revenue(), *_discount_parts(),
                 F.count_distinct("id_clientes").alias("clientes_unicos")))
     home = (sellers_dim.select("id_vendedores", F.col("nome").alias("vendedor"),
@@ -54,18 +56,20 @@ def mart_sales_by_seller(fact: DataFrame, sellers_dim: DataFrame, dealerships_di
             .join(dealerships_dim.select("id_concessionarias", "concessionaria", "estado",
                                          "sigla"), "id_concessionarias", "left")
             .drop("id_concessionarias"))
-    out = with_rank(agg.join(home, "id_vendedores", "left"), MONTH, "receita_total",
-                    "ranking_vendedor")
-    return out.select(
+    out = (with_rank(agg, MONTH, "receita_total", "ranking_vendedor")
+           .withColumn("crescimento_mensal", period_growth("id_vendedores", MONTH, "receita_total")))
+    # Names come last, so that they are not moved to rank months and compare them.
+    return out.join(home, "id_vendedores", "left").select(
         MONTH, "id_vendedores", "vendedor", "concessionaria", "estado", "sigla",
         "quantidade_vendas", "receita_total", _ticket(), _avg_discount(), "clientes_unicos",
-        "ranking_vendedor",
-        period_growth("id_vendedores", MONTH, "receita_total").alias("crescimento_mensal"))
+        "ranking_vendedor", "crescimento_mensal")
 
 
 def mart_sales_by_dealership(fact: DataFrame, dealerships_dim: DataFrame) -> DataFrame:
     """Per month and selling dealership, with its geography."""
-    agg = (_monthly(fact).groupBy(MONTH, "id_concessionarias")
+    # As for sellers: one shuffle of sales, where two distinct counts would take two rows of each.
+    sales = _monthly(fact).repartition(MONTH, "id_concessionarias")
+    agg = (sales.groupBy(MONTH, "id_concessionarias")
            .agg(_count_rows(), _revenue(), *_discount_parts(),
                 F.count_distinct("id_clientes").alias("clientes_unicos"),
                 F.count_distinct("id_vendedores").alias("vendedores_ativos")))
@@ -114,11 +118,9 @@ def mart_discount_by_seller(fact: DataFrame, sellers_dim: DataFrame) -> DataFram
                 F.count_if(cls == "com_acrescimo").alias("quantidade_com_acrescimo")))
     attrs = sellers_dim.select("id_vendedores", F.col("nome").alias("vendedor"),
                                "concessionaria")
-    out = (agg.join(attrs, "id_vendedores", "left")
-           .withColumn("percentual_desconto_medio",
-                       safe_divide("desconto_total", "valor_tabela_total")))
+    out = agg.withColumn("percentual_desconto_medio", safe_divide("desconto_total", "valor_tabela_total"))
     out = with_rank(out, MONTH, "percentual_desconto_medio", "ranking_desconto")
-    return out.select(
+    return out.join(attrs, "id_vendedores", "left").select(
         MONTH, "id_vendedores", "vendedor", "concessionaria", "segmento_veiculo",
         "quantidade_vendas", "valor_tabela_total", "receita_total", "desconto_total",
         "percentual_desconto_medio", "quantidade_com_desconto", "quantidade_sem_desconto",

@@ -30,8 +30,8 @@ from carlot.plans import audits as A
 from carlot.plans import checks as C
 from carlot.plans.fact import FACT_COLUMNS, SALE_MONTH
 from carlot.plans.layers import DIMENSIONS, MARTS, Layers
-from carlot.plans.silver import MODIFIED, SPECS, build_silver, clean_rows, latest_versions, \
-    output_columns, stamp, with_region
+from carlot.plans.silver import MODIFIED, SPECS, build_silver, clean_rows, gather_sales, \
+    latest_versions, output_columns, stamp, with_region
 from carlot.sources.bronze import ingest_bronze, load_lookups
 from carlot.sources.storage import Warehouse
 from carlot.sources.tables import CANONICAL_TABLES, LOOKUP_TABLES, read_source, typed_lookup
@@ -187,11 +187,11 @@ class WarehouseRun:
         regions = self.wh.read("lookups", "regioes_estados")
         previous, meta = self.wh.read_or_none("silver", name), {"run_id": self.run.run_id}
         if previous is None or self.full_refresh:
-            whole = stamp(build_silver(raw, spec, regions), self.run)
+            whole = build_silver(raw, spec, regions, self.wh.in_buckets("bronze", spec.source, spec.key))
             if name == "silver_sales":
-                self.wh.write_parts("silver", name, whole, SALE_MONTH, meta=meta)
+                self.wh.write_parts("silver", name, stamp(gather_sales(whole), self.run), SALE_MONTH, gathered=True, meta=meta)
             else:
-                self.wh.write("silver", name, whole, meta=meta)
+                self.wh.write("silver", name, stamp(whole, self.run), meta=meta)
             return
         batch = watermark_filter(raw, previous, MODIFIED, self._lookback(),
                                  row_filter=modified_since)

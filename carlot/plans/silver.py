@@ -25,6 +25,7 @@ from carlot.functions import (
     standardize_type,
 )
 from carlot.operators.dedup import dedup_latest, version_order
+from carlot.sources.storage import gather_parts
 
 MODIFIED = "_source_modified_at"
 TIMESTAMPS = ("data_inclusao", "data_atualizacao", MODIFIED)
@@ -114,10 +115,10 @@ def clean_rows(raw: DataFrame, spec: SilverSpec, keep: tuple[str, ...] = ()) ->
                     *[F.col(c) for c in keep]))
 
 
-def latest_versions(cleaned: DataFrame, spec: SilverSpec) -> DataFrame:
+def latest_versions(cleaned: DataFrame, spec: SilverSpec, together: bool = False) -> DataFrame:
     """One row per key: the newest version under the table's total order."""
     return dedup_latest(cleaned, spec.key,
-                        version_order(MODIFIED, "data_atualizacao", list(spec.tiebreak)))
+                        version_order(MODIFIED, "data_atualizacao", list(spec.tiebreak)), together)
 
 
 def with_region(states: DataFrame, regions: DataFrame) -> DataFrame:
@@ -134,9 +135,18 @@ def output_columns(spec: SilverSpec) -> list[str]:
     return cols + list(TIMESTAMPS)
 
 
-def build_silver(raw: DataFrame, spec: SilverSpec, regions: DataFrame | None = None) -> DataFrame:
-    """Full rebuild of one silver table from every landed row of its source."""
-    latest = latest_versions(clean_rows(raw, spec), spec)
+def gather_sales(sales: DataFrame) -> DataFrame:
+    """Clean sales with those of a month together; their modification time is worked out anew, not moved."""
+    moved = gather_parts(sales.drop(MODIFIED), "ano_mes_venda")
+    return moved.withColumn(MODIFIED, modified_at("data_inclusao", "data_atualizacao")).select(*sales.columns)
+
+
+def build_silver(raw: DataFrame, spec: SilverSpec, regions: DataFrame | None = None, together: bool = False) -> DataFrame:
+    """Full rebuild of one silver table from every landed row of its source.
+
+    ``together`` tells that ``raw`` is read from a table kept in buckets by the table's key.
+    """
+    latest = latest_versions(clean_rows(raw, spec), spec, together)
     if spec.name == "silver_states":
         if regions is None:
             raise ValueError("silver_states needs the region lookup")

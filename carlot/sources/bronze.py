@@ -29,6 +29,8 @@ from carlot.sources.tables import (
 )
 
 LOADED_AT = "_loaded_at"
+# The large extracts are kept in buckets by their key, so that versions of a row meet without a shuffle.
+BUCKETS_BY = {"vendas": "id_vendas", "clientes": "id_clientes"}
 
 
 def stamp_loaded_at(df: DataFrame, at: dt.datetime) -> DataFrame:
@@ -52,7 +54,7 @@ def ingest_bronze(spark: SparkSession, source_dir: str | None, warehouse: Wareho
     report = []
     for name in tables:
         source = read(name)
-        warehouse.write("bronze", name, stamp_loaded_at(source, at),
+        warehouse.write("bronze", name, stamp_loaded_at(source, at), buckets_by=BUCKETS_BY.get(name),
                         meta={"loaded_at": at.isoformat()})
         report.append((name.lower(), warehouse.latest("bronze", name).rows))
     return spark.createDataFrame(report, "tabela string, linhas bigint")

@@ -29,7 +29,8 @@ from pyspark.sql import types as T
 # Upper bound on rows per written file, so no single file grows with the data.
 ROWS_PER_FILE = 5_000_000
 # How tables' files are packed: each run writes sales several times, and zstd takes less disk than Spark's default.
-FILE_OPTIONS = {"maxRecordsPerFile": ROWS_PER_FILE, "compression": "zstd"}
+# The second version of Parquet's pages stores ids and times as differences, which takes less again.
+FILE_OPTIONS = {"maxRecordsPerFile": ROWS_PER_FILE, "compression": "zstd", "parquet.writer.version": "v2"}
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
@@ -138,6 +139,8 @@ class Warehouse:
 
     def _load(self, commit: Commit) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(commit.meta["schema"]))
+        if self._bucket_table(commit):
+            return self.spark.table(self._bucket_table(commit)).select(*schema.names)
         if "parts" not in commit.meta:
             return self.spark.read.schema(schema).parquet(commit.path).select(*schema.names)
         if not commit.meta["parts"]:
@@ -177,17 +180,36 @@ class Warehouse:
             return []
         return [r[0] for r in written.select(column).distinct().collect()]
 
-    def write(self, layer: str, name: str, df: DataFrame, *, meta: dict | None = None) -> DataFrame:
+    def _bucket_table(self, commit: Commit) -> str | None:
+        """Name under which this session knows the version's buckets; other sessions read its plain files."""
+        table = commit.meta.get("bucket_table")
+        return table if table and self.spark.catalog.tableExists(table) else None
+
+    def in_buckets(self, layer: str, name: str, column: str) -> bool:
+        """Whether Spark finds all rows with the same ``column`` in one task when it reads the table."""
+        commit = self.latest(layer, name)
+        return commit is not None and commit.meta.get("buckets_by") == column and self._bucket_table(commit) is not None
+
+    def write(self, layer: str, name: str, df: DataFrame, *, buckets_by: str | None = None,
+              meta: dict | None = None) -> DataFrame:
         """Write ``df`` as the table's next version, commit it, and return it read back.
 
         Reading back cuts the lineage, so later layers start from stored files
-        rather than recomputing the plan that produced them.
+        rather than recomputing the plan that produced them. With ``buckets_by``, each task
+        deals its rows to buckets by that column, as many as a shuffle has partitions, so that
+        they can be grouped by it later without a shuffle.
         """
         previous = self.latest(layer, name)
         version = 0 if previous is None else previous.version + 1
         path = f"{self.table_dir(layer, name)}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").options(**FILE_OPTIONS).parquet(path)
-        return self._load(self._commit(layer, name, version, path, {**(meta or {}), "schema": df.schema.json()}))
+        full_meta, writer = {**(meta or {}), "schema": df.schema.json()}, df.write.mode("errorifexists").options(**FILE_OPTIONS)
+        if buckets_by is None:
+            writer.parquet(path)
+        else:
+            table, buckets = f"carlot_{uuid.uuid4().hex}", int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            writer.format("parquet").bucketBy(buckets, buckets_by).option("path", path).saveAsTable(table)
+            full_meta |= {"buckets_by": buckets_by, "bucket_table": table}
+        return self._load(self._commit(layer, name, version, path, full_meta))
 
     def _commit(self, layer: str, name: str, version: int, path: str, meta: dict) -> Commit:
         """Make written files the table's newest version."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -48,6 +49,52 @@ def test_versions_are_sorted_only_once_they_are_together(spark):
     assert {(r.k, r.m) for r in latest.collect()} == {(1, 3), (2, 5), (None, 4)}
 
 
+def test_versions_in_buckets_are_not_shuffled(spark):
+    rows = [(1, 1), (1, 3), (None, 2), (2, 5), (1, 2), (None, 4)]
+    wh = Warehouse.fresh(spark, "buckets")
+    stored = wh.write("bronze", "sales", spark.createDataFrame(rows, "k int, m int").repartition(3), buckets_by="k")
+    assert wh.in_buckets("bronze", "sales", "k") and not wh.in_buckets("bronze", "sales", "m")
+    latest = dedup_latest(stored, "k", [F.col("m").desc()], together=True)
+    assert "Exchange" not in plan_of(latest)
+    assert sorted(latest.collect(), key=str) == sorted([(1, 3), (2, 5), (None, 4)], key=str)
+    # A session that does not know the buckets reads the same files.
+    spark.sql(f"DROP TABLE {wh.latest('bronze', 'sales').meta['bucket_table']}")
+    assert not wh.in_buckets("bronze", "sales", "k")
+    assert sorted(map(tuple, wh.read("bronze", "sales").collect()), key=str) == sorted(rows, key=str)
+
+
+def test_empty_table_in_buckets(spark):
+    wh = Warehouse.fresh(spark, "buckets")
+    assert wh.write("bronze", "sales", spark.createDataFrame([], "k int, m int"), buckets_by="k").collect() == []
+
+
+def test_references_are_checked_by_one_column(spark):
+    sales = stage(spark.createDataFrame([(1, 1, 5), (2, 9, 5), (3, None, 0), (4, 9, 0)], "id long, customer long, paid int"))
+    known = stage(spark.createDataFrame([(1,), (1,), (3,)], "id long"))
+    checks = [Q.not_null("sales", "customer"), Q.relationships("sales", "customer", known, "id"), Q.positive("sales", "paid")]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a parent too large to broadcast
+    try:
+        result = Q.run_checks({"sales": sales}, checks)
+        moved = re.findall(r"Exchange\nInput \[(\d+)\].*\nArguments: hashpartitioning\(customer", plan_of(result))
+        assert moved == ["1"]
+        assert [(r.verificacao, r.falhas) for r in result.collect()] == [
+            ("not_null:customer", 1), ("relationships:customer", 2), ("positive_value:paid", 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_seller_mart_brings_sales_together_once(spark):
+    fact = stage(spark.createDataFrame([("2024-01", 1, 7, 30, 1), ("2024-01", 1, 7, 10, 1), ("2024-02", 1, 8, 60, 0), (None, None, 7, 5, 0)],
+                                       "ano_mes_venda string, id_vendedores long, id_clientes long, valor_pago int, valor_desconto int"))
+    sellers = spark.createDataFrame([(1, "Ana", 3)], "id_vendedores long, nome string, id_concessionarias long")
+    places = spark.createDataFrame([(3, "Centro", "Sul", "SU")], "id_concessionarias long, concessionaria string, estado string, sigla string")
+    mart = M.mart_sales_by_seller(fact, sellers, places)
+    assert not re.findall(r"Arguments: hashpartitioning\([^)]*id_clientes", plan_of(mart))
+    assert {(r.ano_mes, r.vendedor, r.clientes_unicos, r.ranking_vendedor, r.crescimento_mensal) for r in mart.collect()} == {
+        ("2024-01", "Ana", 1, 1, None), ("2024-02", "Ana", 1, 1, 0.5), (None, None, 1, 1, None)}
+
+
 def test_customer_mart_is_stored_once(spark, monkeypatch):
     seen = labels_stored(monkeypatch, windows)
     rows = [("2024-01", 1, 7, 30), ("2024-01", 2, 7, 10), ("2024-02", 1, 8, 60), (None, 1, 7, 5), ("2024-02", None, 7, None)]
